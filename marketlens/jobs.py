@@ -342,3 +342,117 @@ paid_price_stats_per_category = _breakdown("paid_price_stats_per_category")
 approx_distinct_apps_per_category = _breakdown("approx_distinct_apps_per_category")
 approx_size_quantiles_per_category = _breakdown("approx_size_quantiles_per_category")
 latest_listing_per_app = _breakdown("latest_listing_per_app", strict=True)
+
+
+# Export lines ---------------------------------------------------------------------
+
+
+def read_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse export lines; accepted rows land as the raw table, the rest in quarantine."""
+    from marketlens.session import shared_dir
+    from marketlens.sources.csv_lines import land_listing_csv
+    from marketlens.sources.tables import listing_lines
+
+    raw_path, _ = land_listing_csv(listing_lines(spark, data_dir), shared_dir(spark, "read_listing_csv"))
+    return spark.read.parquet(raw_path)
+
+
+def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: header validity and accepted, skipped and rejected lines."""
+    from marketlens.sources.csv_lines import csv_file_validation as run
+    from marketlens.sources.tables import listing_lines
+
+    return run(listing_lines(spark, data_dir))
+
+
+# Listing feed ---------------------------------------------------------------------
+
+
+def _feed_tables(spark: SparkSession, data_dir: str):
+    from marketlens.session import shared_dir
+    from marketlens.streaming.feed_stream import FeedTables, feed_stream, run_feed_ingest
+
+    root = shared_dir(spark, "listing_feed")
+    tables = FeedTables(f"{root}/tables")
+    run_feed_ingest(feed_stream(spark, data_dir, "listing_feed.parquet"), tables, f"{root}/checkpoint")
+    return tables
+
+
+def ingest_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, drop redeliveries and quarantine, land valid events."""
+    from marketlens.streaming.feed_stream import read_events
+
+    return read_events(spark, _feed_tables(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed events quarantined by the streaming job for lack of a package or capture time."""
+    from marketlens.streaming.feed_stream import read_quarantine
+
+    return read_quarantine(spark, _feed_tables(spark, data_dir))
+
+
+def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listing per package, merged from the feed by the streaming job."""
+    from marketlens.streaming.feed_stream import read_current_listings
+
+    return read_current_listings(spark, _feed_tables(spark, data_dir))
+
+
+def listing_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of every package observation, kept by the streaming job."""
+    from marketlens.streaming.feed_stream import read_intervals
+
+    return read_intervals(spark, _feed_tables(spark, data_dir))
+
+
+def feed_live_installs_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs per category over the current listings, as last updated by the stream."""
+    from marketlens.streaming.feed_stream import read_live_report
+
+    return read_live_report(spark, _feed_tables(spark, data_dir))
+
+
+def feed_windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly per-category counts emitted by a watermarked streaming aggregation."""
+    from marketlens.session import shared_dir
+    from marketlens.streaming.feed_stream import feed_stream, windowed_counts_with_watermark
+
+    root = shared_dir(spark, "feed_windows")
+    counts = windowed_counts_with_watermark(feed_stream(spark, data_dir, "listing_feed.parquet"))
+    query = (
+        counts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{root}/counts")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/counts")
+
+
+def _feed_batch(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        from marketlens.sources.tables import listing_feed
+        from marketlens.streaming import feed
+
+        events = feed.valid_events(listing_feed(spark, data_dir))
+        return getattr(feed, name)(events)
+
+    job.__name__ = name
+    job.__doc__ = f"Run ``streaming.feed.{name}`` over the distinct valid feed events."
+    return job
+
+
+feed_daily_category_counts = _feed_batch("feed_daily_category_counts")
+feed_version_changes = _feed_batch("feed_version_changes")
+feed_late_arrivals = _feed_batch("feed_late_arrivals")
+
+
+def feed_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: deliveries, distinct events and redelivered events."""
+    from marketlens.sources.tables import listing_feed
+    from marketlens.streaming.feed import feed_duplicate_deliveries as run
+
+    return run(listing_feed(spark, data_dir))

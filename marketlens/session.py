@@ -8,6 +8,7 @@ its own: callers that run without that setting (tests, notebooks) set it first.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,21 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, or raise if unset."""
+    """Return the shared checkpoint folder of the session.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``); only a
+    local-mode session without the setting gets a fresh folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
