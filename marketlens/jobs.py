@@ -456,3 +456,20 @@ def feed_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.streaming.feed import feed_duplicate_deliveries as run
 
     return run(listing_feed(spark, data_dir))
+
+
+# Graphs ------------------------------------------------------------------------------
+
+
+def app_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of app names one edit apart, over the raw listings."""
+    from marketlens.plans.graphs import app_name_clusters as run
+
+    return run(raw_listings(spark, data_dir))
+
+
+def genre_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of genres in the weighted co-occurrence graph of cleaned listings."""
+    from marketlens.plans.graphs import genre_rank as run
+
+    return run(_clean(spark, data_dir))
