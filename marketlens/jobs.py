@@ -473,3 +473,45 @@ def genre_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.plans.graphs import genre_rank as run
 
     return run(_clean(spark, data_dir))
+
+
+# Models ---------------------------------------------------------------------------
+
+
+def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating model test error next to the per-category mean baseline."""
+    from marketlens.plans.models import rating_regression as run
+
+    return run(_clean(spark, data_dir))
+
+
+def paid_app_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid-listing classifier test log loss next to the constant-rate baseline."""
+    from marketlens.plans.models import paid_app_classifier as run
+
+    return run(_clean(spark, data_dir))
+
+
+def listing_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means segments of cleaned listings with their sizes and centres."""
+    from marketlens.plans.models import listing_segments_kmeans as run
+
+    return run(_clean(spark, data_dir))
+
+
+# Sampling and publishing -------------------------------------------------------------
+
+
+def stratified_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% sample of cleaned listings, the same fraction of every category."""
+    from marketlens.operators.sampling import stratified_sample
+
+    return stratified_sample(_clean(spark, data_dir), "category", fraction=0.1, seed=42)
+
+
+def publish_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write cleaned listings partitioned by year to the shared folder; rows per year."""
+    from marketlens.plans.publish import publish_clean_listings as run
+    from marketlens.session import shared_dir
+
+    return run(_clean(spark, data_dir), f"{shared_dir(spark, 'published')}/clean_listings")
