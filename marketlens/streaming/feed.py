@@ -16,8 +16,12 @@ from marketlens.schema import RAW_COLUMNS
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per event id (redeliveries are identical copies)."""
-    return feed.dropDuplicates(["event_id"])
+    """One row per event id.
+
+    A redelivery repeats the whole row, so whole-row ``distinct`` keeps one
+    row per event id; it plans as a hash aggregate with map-side combining.
+    """
+    return feed.distinct()
 
 
 def is_valid_event() -> F.Column:
