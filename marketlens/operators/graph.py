@@ -76,7 +76,7 @@ def connected_components(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
+    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label")

@@ -32,21 +32,22 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    On a cluster the folder must be set (``spark.checkpoint.dir``); only a
-    local-mode session without the setting gets a fresh folder of its own.
+    Spark sets the context's checkpoint folder from ``spark.checkpoint.dir``
+    at start-up.  On a cluster that setting is required; only a local-mode
+    session without it gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = context.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+                )
+            root = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
