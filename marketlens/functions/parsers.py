@@ -36,7 +36,7 @@ MONTHS = [
 MONTH_ABBREVIATIONS = [m[:3] for m in MONTHS]
 
 # Characters removed by trimming: the code points U+0000 to U+0020.
-CONTROL_AND_SPACE = r"[\x{0000}-\x{0020}]"
+CONTROL_AND_SPACE_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -49,18 +49,20 @@ def _strip_ws(c: Column) -> Column:
 
 def trim_controls(c: Column | str) -> Column:
     """Remove leading and trailing characters U+0000 to U+0020 (NULL stays NULL)."""
-    pattern = rf"^{CONTROL_AND_SPACE}+|{CONTROL_AND_SPACE}+\z"
-    return F.regexp_replace(_col(c), pattern, "")
+    return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE_CHARS))
 
 
 def parse_rating(c: Column | str) -> Column:
-    """Rating text to double: decimal notation with optional sign and exponent, or NaN."""
+    """Rating text to double: decimal notation with optional sign and exponent, or NaN.
+
+    The guard admits only plain decimal notation with surrounding white
+    space, which the cast itself trims.
+    """
     c = _col(c)
-    text = _strip_ws(c)
     number = rf"^\s*[+-]?{_UNSIGNED_DECIMAL}(?:[eE][+-]?[0-9]+)?\s*\z"
     return (
-        F.when(c.rlike(number), text.try_cast("double"))
-        .when(text == F.lit("NaN"), F.lit(float("nan")))
+        F.when(c.rlike(number), c.try_cast("double"))
+        .when(_strip_ws(c) == F.lit("NaN"), F.lit(float("nan")))
         .otherwise(F.lit(None).cast("double"))
     )
 
@@ -68,7 +70,7 @@ def parse_rating(c: Column | str) -> Column:
 def parse_reviews(c: Column | str) -> Column:
     """Review count text to bigint: an optionally signed integer that fits 64 bits."""
     c = _col(c)
-    return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*\z"), _strip_ws(c).try_cast("bigint")).otherwise(
+    return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*\z"), c.try_cast("bigint")).otherwise(
         F.lit(None).cast("bigint")
     )
 
@@ -76,16 +78,15 @@ def parse_reviews(c: Column | str) -> Column:
 def parse_size(c: Column | str) -> Column:
     """Download size to kilobytes: ``<number>M`` times 1024, ``<number>k`` as is."""
     c = _col(c)
-    pattern = rf"^({_UNSIGNED_DECIMAL})([Mk])\z"
-    number = F.regexp_extract(c, pattern, 1).try_cast("decimal(32,12)")
-    unit = F.regexp_extract(c, pattern, 2)
-    kb = F.when(unit == F.lit("M"), number * F.lit(1024)).when(unit == F.lit("k"), number)
-    return kb.try_cast("decimal(18,3)")
+    number = F.regexp_extract(c, rf"^({_UNSIGNED_DECIMAL})[Mk]\z", 1)
+    value = number.try_cast("decimal(32,12)")
+    kb = F.when(F.endswith(c, F.lit("M")), value * F.lit(1024)).otherwise(value)
+    return F.when(number != F.lit(""), kb.try_cast("decimal(18,3)"))
 
 
 def parse_installs(c: Column | str) -> Column:
     """Install bucket to its lower bound: commas and plus signs removed, then a bigint."""
-    digits = F.regexp_replace(_col(c), r"[,+]", "")
+    digits = F.translate(_col(c), ",+", "")
     return F.when(digits.rlike(r"^-?[0-9]+\z"), digits.try_cast("bigint")).otherwise(
         F.lit(None).cast("bigint")
     )
@@ -93,7 +94,7 @@ def parse_installs(c: Column | str) -> Column:
 
 def parse_price(c: Column | str) -> Column:
     """Price to decimal(12,2): dollar signs removed, rounded half up to cents."""
-    amount = F.regexp_replace(_col(c), r"\$", "")
+    amount = F.replace(_col(c), F.lit("$"), F.lit(""))
     return F.when(
         amount.rlike(rf"^{_UNSIGNED_DECIMAL}\z"), amount.try_cast("decimal(12,2)")
     ).otherwise(F.lit(None).cast("decimal(12,2)"))
@@ -111,7 +112,7 @@ def update_year(c: Column | str) -> Column:
     The date itself is not validated, so ``February 30, 2018`` gives 2018.
     """
     part = F.split_part(_col(c), F.lit(","), F.lit(2))
-    return F.when(part.rlike(r"^\s*[+-]?[0-9]+\s*\z"), _strip_ws(part).try_cast("int")).otherwise(
+    return F.when(part.rlike(r"^\s*[+-]?[0-9]+\s*\z"), part.try_cast("int")).otherwise(
         F.lit(None).cast("int")
     )
 
@@ -120,23 +121,15 @@ def update_date(c: Column | str) -> Column:
     """Last-update text to a real date: ``January 7, 2018``, ``Jan 07, 2018``.
 
     The month is an English name, full or three letters; the day has one or
-    two digits; the year four.  Impossible dates give NULL instead of rolling
-    over into the next month.
+    two digits; the year four.  The guard fixes that exact shape (and case);
+    the strict date parser then rejects impossible dates such as February 30
+    instead of rolling them over into the next month.
     """
     c = _col(c)
     names = "|".join(MONTHS + MONTH_ABBREVIATIONS)
-    pattern = rf"^({names}) ([0-9]{{1,2}}), ([0-9]{{4}})\z"
-    name = F.regexp_extract(c, pattern, 1)
-    full = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), name)
-    short = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), name)
-    month = F.greatest(full, short)
-    iso = F.format_string(
-        "%s-%02d-%s",
-        F.regexp_extract(c, pattern, 3),
-        month.cast("int"),
-        F.lpad(F.regexp_extract(c, pattern, 2), 2, "0"),
-    )
-    return F.when(c.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
+    pattern = rf"^(?:{names}) [0-9]{{1,2}}, [0-9]{{4}}\z"
+    parsed = F.coalesce(F.try_to_date(c, "MMMM d, yyyy"), F.try_to_date(c, "MMM d, yyyy"))
+    return F.when(c.rlike(pattern), parsed)
 
 
 def free_flag(c: Column | str) -> Column:

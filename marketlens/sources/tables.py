@@ -37,9 +37,23 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which would then parse every row alone.  Large inputs already scan as
+    many splits as the cluster has cores and pass through unchanged, so this
+    adds a shuffle only where the data is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def raw_listings(spark: SparkSession, base: str) -> DataFrame:
     """The raw listing table: thirteen nullable strings."""
-    return load_table(spark, base, "app_listings")
+    return spread_small_scan(load_table(spark, base, "app_listings"))
 
 
 def junk_values(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +68,7 @@ def listing_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_lines(spark: SparkSession, base: str) -> DataFrame:
     """Raw export files, one row per line."""
-    return load_table(spark, base, "listing_lines")
+    return spread_small_scan(load_table(spark, base, "listing_lines"))
 
 
 def read_listings(

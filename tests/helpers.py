@@ -24,9 +24,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}"))
+        return ("f", v)
     if isinstance(v, Decimal):
-        return ("f", round(float(v), 6))
+        return ("f", float(v))
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
@@ -40,13 +40,16 @@ def _norm(v):
     return ("s", v)
 
 
-def _key(row):
-    return tuple((type(x[0]).__name__ == "str" and x[0], str(x)) for x in row)
+def _sort_key(row):
+    return tuple(
+        (x[0], f"{x[1]:.4e}") if x[0] == "f" else (x[0], str(x[1:])) for x in row
+    )
 
 
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple(str(x) for x in r))
+def _close(x, y) -> bool:
+    if x[0] == "f" and y[0] == "f":
+        return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
@@ -57,8 +60,10 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     a = [tuple(_norm(v) for v in r) for r in actual]
     e = [tuple(_norm(v) for v in r) for r in expected]
     if not ordered:
-        a = sorted(a, key=lambda r: tuple(str(x) for x in r))
-        e = sorted(e, key=lambda r: tuple(str(x) for x in r))
+        a = sorted(a, key=_sort_key)
+        e = sorted(e, key=_sort_key)
     assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i} differs:\n  spark  {x}\n  duckdb {y}"
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), (
+            f"row {i} differs:\n  spark  {x}\n  duckdb {y}"
+        )
