@@ -17,30 +17,30 @@ SQL_FUNCTIONS = {
         "s STRING",
         "DOUBLE",
         r"""CASE WHEN s RLIKE r'^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z'
-                 THEN try_cast(regexp_replace(s, r'^\s+|\s+\z', '') AS DOUBLE)
+                 THEN try_cast(s AS DOUBLE)
                  WHEN regexp_replace(s, r'^\s+|\s+\z', '') = 'NaN' THEN CAST('NaN' AS DOUBLE)
             END""",
     ),
     "parse_reviews": (
         "s STRING",
         "BIGINT",
-        r"""CASE WHEN s RLIKE r'^\s*[+-]?[0-9]+\s*\z'
-                 THEN try_cast(regexp_replace(s, r'^\s+|\s+\z', '') AS BIGINT) END""",
+        r"""CASE WHEN s RLIKE r'^\s*[+-]?[0-9]+\s*\z' THEN try_cast(s AS BIGINT) END""",
     ),
     "parse_size": (
         "s STRING",
         "DECIMAL(18,3)",
-        r"""try_cast(
-              CASE regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))([Mk])\z', 2)
-                WHEN 'M' THEN try_cast(regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))([Mk])\z', 1) AS DECIMAL(32,12)) * 1024
-                WHEN 'k' THEN try_cast(regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))([Mk])\z', 1) AS DECIMAL(32,12))
-              END AS DECIMAL(18,3))""",
+        r"""CASE WHEN regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))[Mk]\z', 1) <> '' THEN
+              try_cast(
+                try_cast(regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))[Mk]\z', 1) AS DECIMAL(32,12))
+                * CASE WHEN endswith(s, 'M') THEN 1024 ELSE 1 END
+              AS DECIMAL(18,3))
+            END""",
     ),
     "parse_installs": (
         "s STRING",
         "BIGINT",
-        r"""CASE WHEN regexp_replace(s, r'[,+]', '') RLIKE r'^-?[0-9]+\z'
-                 THEN try_cast(regexp_replace(s, r'[,+]', '') AS BIGINT) END""",
+        r"""CASE WHEN translate(s, ',+', '') RLIKE r'^-?[0-9]+\z'
+                 THEN try_cast(translate(s, ',+', '') AS BIGINT) END""",
     ),
     "parse_price": (
         "s STRING",
@@ -57,7 +57,7 @@ SQL_FUNCTIONS = {
         "s STRING",
         "INT",
         r"""CASE WHEN split_part(s, ',', 2) RLIKE r'^\s*[+-]?[0-9]+\s*\z'
-                 THEN try_cast(regexp_replace(split_part(s, ',', 2), r'^\s+|\s+\z', '') AS INT) END""",
+                 THEN try_cast(split_part(s, ',', 2) AS INT) END""",
     ),
     "free_flag": ("s STRING", "BOOLEAN", "s <> 'Paid'"),
 }

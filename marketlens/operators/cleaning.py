@@ -61,6 +61,22 @@ def parse_listing_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def keep_complete(parsed: DataFrame, required: list[str]) -> DataFrame:
+    """Keep rows whose ``required`` columns are all non-NULL, parsing each value once.
+
+    A plain filter on parsed columns is pushed below the projection that
+    parses them, so every parser would run twice (once to test, once to
+    output).  Emitting each row as a zero- or one-element array and
+    exploding it keeps test and output in one projection, where common
+    subexpressions are evaluated once.
+    """
+    keep = F.lit(True)
+    for c in required:
+        keep = keep & F.col(c).isNotNull()
+    row = F.struct(*[F.col(c) for c in parsed.columns])
+    return parsed.select(F.inline(F.when(keep, F.array(row)).otherwise(F.array())))
+
+
 def clean_listings(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
     """Default cleaning: drop junk rows, parse fields, drop unreadable rows.
 
@@ -69,7 +85,7 @@ def clean_listings(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
     count stays as NULL.  ``category`` is the raw genres text, unsplit.
     """
     kept = drop_sentinels(raw, junk)
-    return parse_listing_columns(kept).dropna(subset=["size_kb", "installs", "price", "year"])
+    return keep_complete(parse_listing_columns(kept), ["size_kb", "installs", "price", "year"])
 
 
 def clean_listings_strict(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
@@ -99,11 +115,8 @@ def clean_listings_strict(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFra
         F.col("current_ver").alias("version"),
         P.free_flag("type").alias("is_free"),
     )
-    return (
-        parsed.dropna(subset=["size_kb", "installs", "price", "updated_on"])
-        .withColumn("year", F.year("updated_on"))
-        .select(*STRICT_COLUMNS)
-    )
+    parsed = parsed.withColumn("year", F.year("updated_on")).select(*STRICT_COLUMNS)
+    return keep_complete(parsed, ["size_kb", "installs", "price", "updated_on"])
 
 
 # Reasons for dropping a row, in the order the checks run.
