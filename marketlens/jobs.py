@@ -19,12 +19,27 @@ from marketlens.plans import reports
 from marketlens.sources.tables import junk_values, raw_listings
 
 
+_JUNK_SPECS: dict[tuple[str, str, bool], object] = {}
+
+
+def _junk(spark: SparkSession, data_dir: str, strict: bool = False):
+    """The junk list of ``data_dir``, read once per application.
+
+    The junk list is a small fixed reference table, so the jobs of one
+    application share its literal form instead of re-reading it per query.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, strict)
+    if key not in _JUNK_SPECS:
+        _JUNK_SPECS[key] = junk_spec(junk_values(spark, data_dir), strict=strict)
+    return _JUNK_SPECS[key]
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return cleaning.clean_listings(raw_listings(spark, data_dir), _junk(spark, data_dir))
 
 
 def _strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings_strict(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return cleaning.clean_listings_strict(raw_listings(spark, data_dir), _junk(spark, data_dir, strict=True))
 
 
 # Cleaning and column jobs -------------------------------------------------
@@ -42,7 +57,7 @@ def clean_listings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows whose checked columns are present and hold no junk value."""
-    return cleaning.drop_sentinels(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return cleaning.drop_sentinels(raw_listings(spark, data_dir), _junk(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +72,7 @@ def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the default cleaning drops, with the first failed check."""
-    return cleaning.quarantine_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return cleaning.quarantine_listings(raw_listings(spark, data_dir), _junk(spark, data_dir))
 
 
 def _column_job(spark: SparkSession, data_dir: str, source: str, name: str, expr) -> DataFrame:
@@ -192,7 +207,7 @@ def clean_listings_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning in SQL: view ``df`` in, view ``apps`` out."""
     from marketlens.plans.sql_reports import clean_listings_sql as clean_sql, publish_views
 
-    publish_views(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    publish_views(raw_listings(spark, data_dir), _junk(spark, data_dir))
     return clean_sql(spark)
 
 
@@ -216,7 +231,7 @@ def normalize_fields_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sql_apps(spark: SparkSession, data_dir: str) -> None:
     from marketlens.plans.sql_reports import clean_listings_sql as clean_sql, publish_views
 
-    publish_views(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    publish_views(raw_listings(spark, data_dir), _junk(spark, data_dir))
     clean_sql(spark)
 
 
@@ -243,7 +258,7 @@ def listing_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default program: clean once, all twelve reports, as one table."""
     from marketlens.plans.suite import report_table, run_report_suite
 
-    _, results = run_report_suite(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    _, results = run_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir))
     return report_table(results)
 
 
@@ -251,7 +266,7 @@ def listing_report_suite_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL program: views, SQL functions and twelve unlimited SQL reports."""
     from marketlens.plans.suite import report_table, run_sql_report_suite
 
-    _, results = run_sql_report_suite(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    _, results = run_sql_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir))
     return report_table(results)
 
 
@@ -259,7 +274,7 @@ def listing_report_suite_strict(spark: SparkSession, data_dir: str) -> DataFrame
     """The strict program: strict cleaning and its reports, as one table."""
     from marketlens.plans.suite import report_table, run_strict_report_suite
 
-    _, results = run_strict_report_suite(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    _, results = run_strict_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir, strict=True))
     return report_table(results)
 
 
@@ -291,7 +306,7 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values that are not junk yet fail to parse."""
     from marketlens.operators.profiling import parse_failures as run
 
-    return run(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return run(raw_listings(spark, data_dir), _junk(spark, data_dir))
 
 
 def exact_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,13 +383,26 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Listing feed ---------------------------------------------------------------------
 
 
+_FEED_RUNS: dict[tuple[str, str], object] = {}
+
+
 def _feed_tables(spark: SparkSession, data_dir: str):
+    """Run the streaming feed job over ``data_dir`` once per application.
+
+    The events, quarantine, current listings, history and live report are
+    all tables of that one job, so the queries reading them share its run;
+    the job's checkpoint lets a rerun pick up only files that arrived since.
+    """
     from marketlens.session import shared_dir
     from marketlens.streaming.feed_stream import FeedTables, feed_stream, run_feed_ingest
 
-    root = shared_dir(spark, "listing_feed")
-    tables = FeedTables(f"{root}/tables")
-    run_feed_ingest(feed_stream(spark, data_dir, "listing_feed.parquet"), tables, f"{root}/checkpoint")
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _FEED_RUNS:
+        root = shared_dir(spark, "listing_feed")
+        tables = FeedTables(f"{root}/tables")
+        _FEED_RUNS[key] = (tables, f"{root}/checkpoint")
+    tables, checkpoint = _FEED_RUNS[key]
+    run_feed_ingest(feed_stream(spark, data_dir, "listing_feed.parquet"), tables, checkpoint)
     return tables
 
 

@@ -26,6 +26,8 @@ def drop_sentinels(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
     Comparison is exact: case-sensitive and untrimmed.  Repeated rows stay.
     """
     spec = _spec(junk, strict=False)
+    if spec.inline is not None:
+        return raw.where(_clean_predicate(spec))
     flagged = with_junk_flags(raw, spec)
     keep = F.lit(True)
     for c in CHECKED_COLUMNS:
@@ -33,6 +35,19 @@ def drop_sentinels(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
     return flagged.where(keep).select(*raw.columns)
 
 
+def _clean_predicate(spec: JunkSpec, source: dict | None = None) -> F.Column:
+    """Every checked column present and off its junk list (inline junk lists only)."""
+    keep = None
+    for c in CHECKED_COLUMNS:
+        value = (source or {}).get(c, F.col(c))
+        part = value.isNotNull()
+        values = spec.inline.get(c, ())
+        if values:
+            part = part & ~value.isin(list(values))
+        keep = part if keep is None else keep & part
+    return keep
+
+
 def drop_incomplete(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Keep rows with a value in every listed column (default: all thirteen)."""
     return raw.dropna(how="any", subset=columns or RAW_COLUMNS)
@@ -97,11 +112,15 @@ def clean_listings_strict(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFra
     """
     spec = _spec(junk, strict=True)
     trimmed = trim_strings(drop_incomplete(raw))
-    flagged = with_junk_flags(trimmed, spec)
-    keep = F.lit(True)
-    for c in junk_flag_columns():
-        keep = keep & ~F.col(c)
-    parsed = flagged.where(keep).select(
+    if spec.inline is not None:
+        kept = trimmed.where(_clean_predicate(spec))
+    else:
+        flagged = with_junk_flags(trimmed, spec)
+        keep = F.lit(True)
+        for c in junk_flag_columns():
+            keep = keep & ~F.col(c)
+        kept = flagged.where(keep)
+    parsed = kept.select(
         F.col("app"),
         P.parse_rating("rating").alias("rating"),
         P.parse_reviews("reviews").alias("reviews"),

@@ -86,7 +86,7 @@ REPORT_SQL = {
 }
 
 
-def publish_views(raw: DataFrame, junk: DataFrame) -> DataFrame:
+def publish_views(raw: DataFrame, junk) -> DataFrame:
     """Register the parsers and publish the filtered raw rows as view ``df``."""
     spark = raw.sparkSession
     register_functions(spark)
