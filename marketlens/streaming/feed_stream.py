@@ -10,7 +10,12 @@ after a restart) and hands each micro-batch to ``foreachBatch``, which writes:
 * ``current_log/batch=<id>``: each touched package's latest event of the batch;
 * ``intervals/batch=<id>``: the validity intervals of the touched packages,
   recomputed from the event log so a late event re-closes older intervals;
-* ``live_report/batch=<id>``: installs per category over the current listings.
+* ``live_report/batch=<id>``: installs per category over the current listings,
+  updated incrementally: the previous version plus, for each touched
+  package, its new current state minus its state before the batch.
+
+The event and change logs are partitioned by a hash bucket of the package,
+so the per-batch reads for touched packages prune to their buckets.
 
 Each folder is written with ``overwrite``: if a micro-batch is replayed after
 a failure it rewrites the same folder with the same rows, so the sink is
@@ -61,16 +66,27 @@ class FeedTables:
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
 
-def _read(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+# Number of hash buckets that partition the event and change logs by package.
+PACKAGE_BUCKETS = 64
+
+
+def package_bucket(buckets: int = PACKAGE_BUCKETS) -> F.Column:
+    """Hash bucket of the package, the partition column of the logs."""
+    return F.pmod(F.xxhash64("package"), F.lit(buckets)).cast("int")
+
+
+def _read(spark: SparkSession, path: str, upto: int | None = None, before: int | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     if upto is not None:
         df = df.where(F.col("batch") <= F.lit(upto))
+    if before is not None:
+        df = df.where(F.col("batch") < F.lit(before))
     return df
 
 
 def read_events(spark: SparkSession, tables: FeedTables, upto: int | None = None) -> DataFrame:
     """All valid, distinct events landed so far."""
-    return _read(spark, tables.path("events"), upto).drop("batch")
+    return _read(spark, tables.path("events"), upto).drop("batch", "bucket")
 
 
 def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
@@ -80,8 +96,11 @@ def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 def read_current_listings(spark: SparkSession, tables: FeedTables, upto: int | None = None) -> DataFrame:
     """Current listings: each package's latest event if it is an upsert."""
-    log = _read(spark, tables.path("current_log"), upto).drop("batch")
-    latest = latest_per_package(log)
+    log = _read(spark, tables.path("current_log"), upto).drop("batch", "bucket")
+    return _current(latest_per_package(log))
+
+
+def _current(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("op") == F.lit("upsert")).select(
         "package", "event_id", "captured_at", *RAW_COLUMNS
     )
@@ -97,34 +116,87 @@ def read_intervals(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return newest.select("_v.package", "event_id", *[f"_v.{c}" for c in cols[1:]])
 
 
+# Running sums kept per category by the live report.
+_REPORT_SCHEMA = "category string, packages bigint, installs_sum bigint, installs_known bigint"
+
+
 def read_live_report(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The latest version of the installs-per-category report."""
     report = _read(spark, tables.path("live_report"))
     last = report.select(F.max("batch")).scalar()
-    return report.where(F.col("batch") == last).drop("batch")
+    latest = report.where(F.col("batch") == last)
+    return latest.select(
+        "category",
+        "packages",
+        F.when(F.col("installs_known") > 0, F.col("installs_sum")).alias("total_installs"),
+    )
+
 
+def _report_terms(current: DataFrame, sign: int) -> DataFrame:
+    from marketlens.functions.parsers import parse_installs
 
-def _process_batch(tables: FeedTables, history_bucket: str):
+    installs = parse_installs("installs")
+    return current.select(
+        F.col("genres").alias("category"),
+        F.lit(sign).cast("bigint").alias("packages"),
+        (F.coalesce(installs, F.lit(0)) * F.lit(sign)).alias("installs_sum"),
+        (installs.isNotNull().cast("bigint") * F.lit(sign)).alias("installs_known"),
+    )
+
+
+def _previous_report(spark: SparkSession, tables: FeedTables, batch_id: int) -> DataFrame:
+    try:
+        versions = _read(spark, tables.path("live_report"), before=batch_id)
+        last = versions.select(F.max("batch")).first()[0]
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
+        last = None
+    if last is None:
+        return spark.createDataFrame([], _REPORT_SCHEMA)
+    return versions.where(F.col("batch") == F.lit(last)).select(
+        "category", "packages", "installs_sum", "installs_known"
+    )
+
+
+def _process_batch(tables: FeedTables, history_bucket: str, buckets: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            valid = batch.where(is_valid_event())
-            valid.write.mode("overwrite").parquet(tables.path("events", batch_id))
+            valid = batch.where(is_valid_event()).withColumn("bucket", package_bucket(buckets))
+            valid.write.mode("overwrite").partitionBy("bucket").parquet(tables.path("events", batch_id))
             batch.where(~is_valid_event()).select(
                 "event_id", "ingested_at", quarantine_reason().alias("reason")
             ).write.mode("overwrite").parquet(tables.path("quarantine", batch_id))
-            latest_per_package(valid).write.mode("overwrite").parquet(
-                tables.path("current_log", batch_id)
-            )
-            touched = valid.select("package").distinct()
-            history = read_events(spark, tables, upto=batch_id).join(touched, "package", "left_semi")
+            latest_per_package(valid).withColumn("bucket", package_bucket(buckets)).write.mode(
+                "overwrite"
+            ).partitionBy("bucket").parquet(tables.path("current_log", batch_id))
+
+            touched = valid.select("package", "bucket").distinct()
+            events = _read(spark, tables.path("events"), upto=batch_id)
+            history = events.join(touched, ["package", "bucket"], "left_semi").drop("batch", "bucket")
             history_intervals(history, bucket=history_bucket).write.mode("overwrite").parquet(
                 tables.path("intervals", batch_id)
             )
-            live_installs_per_category(read_current_listings(spark, tables, upto=batch_id)).write.mode(
-                "overwrite"
-            ).parquet(tables.path("live_report", batch_id))
+
+            log = _read(spark, tables.path("current_log"), upto=batch_id)
+            log = log.join(touched, ["package", "bucket"], "left_semi")
+            before = _current(latest_per_package(log.where(F.col("batch") < F.lit(batch_id))))
+            after = _current(latest_per_package(log))
+            delta = _report_terms(after, 1).unionByName(_report_terms(before, -1))
+            merged = (
+                _previous_report(spark, tables, batch_id)
+                .unionByName(delta)
+                .groupBy("category")
+                .agg(
+                    F.sum("packages").alias("packages"),
+                    F.sum("installs_sum").alias("installs_sum"),
+                    F.sum("installs_known").alias("installs_known"),
+                )
+                .where(F.col("packages") > 0)
+            )
+            merged.write.mode("overwrite").parquet(tables.path("live_report", batch_id))
         finally:
             batch.unpersist()
 
@@ -139,6 +211,7 @@ def start_feed_ingest(
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
     history_bucket: str = "day",
+    buckets: int = PACKAGE_BUCKETS,
 ) -> StreamingQuery:
     """Start the feed job; returns the running query.
 
@@ -153,7 +226,7 @@ def start_feed_ingest(
     else:
         deduped = stream.dropDuplicates(["event_id"])
     writer = (
-        deduped.writeStream.foreachBatch(_process_batch(tables, history_bucket))
+        deduped.writeStream.foreachBatch(_process_batch(tables, history_bucket, buckets))
         .option("checkpointLocation", checkpoint)
     )
     if processing_time:
