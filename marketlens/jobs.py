@@ -543,3 +543,7 @@ def publish_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.session import shared_dir
 
     return run(_clean(spark, data_dir), f"{shared_dir(spark, 'published')}/clean_listings")
+
+
+category_rating_drift = _breakdown("category_rating_drift")
+feed_category_moves = _feed_batch("feed_category_moves")

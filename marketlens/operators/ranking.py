@@ -94,3 +94,40 @@ def group_leaders(
     if ties:
         return leaders_with_ties(totals, group, item, total)
     return single_leaders(totals, group, item, total)
+
+
+def ranked_totals(
+    df: DataFrame,
+    key: str,
+    measure: Column,
+    name: str,
+    limit: int | None,
+    nulls_last_measure: bool = True,
+) -> DataFrame:
+    """One row per ``key`` with the aggregate ``measure`` as ``name``, largest first.
+
+    Ties are broken by the key (ascending, NULL last), so a limit always cuts
+    at the same rows.
+    """
+    totals = df.groupBy(key).agg(measure.alias(name))
+    first = F.desc_nulls_last(name) if nulls_last_measure else F.desc(name)
+    return top_k(totals, [first, F.asc_nulls_last(key)], limit)
+
+
+def summary_stats(df: DataFrame, value: str, stats: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Named statistics of ``value`` overall or per ``by`` group, in one pass.
+
+    ``stats`` names any of: count, sum, avg, min, max, stddev_pop,
+    stddev_samp.  Means are exact sums divided by counts, as doubles.
+    """
+    exprs = {
+        "count": F.count(F.lit(1)),
+        "sum": F.sum(value),
+        "avg": exact_mean(value),
+        "min": F.min(value),
+        "max": F.max(value),
+        "stddev_pop": F.stddev_pop(F.col(value).cast("double")),
+        "stddev_samp": F.stddev_samp(F.col(value).cast("double")),
+    }
+    aggs = [exprs[s].alias(f"{s}_{value}") for s in stats]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)

@@ -250,3 +250,33 @@ def latest_listing_per_app(strict_apps: DataFrame) -> DataFrame:
     return strict_apps.join(latest, ["app", "updated_on"], "left_semi").distinct().select(
         *strict_apps.columns
     )
+
+
+def category_rating_drift(apps: DataFrame) -> DataFrame:
+    """Mean rating per (category, update year) next to the category's mean a year earlier.
+
+    Over rated listings (not NULL or NaN); ``change`` is NULL when the
+    category has no rated listing in the previous calendar year.
+    """
+    rated = apps.where(F.col("rating").isNotNull() & ~F.isnan("rating"))
+    means = rated.groupBy("category", "year").agg(
+        F.count(F.lit(1)).alias("rated_count"), F.avg("rating").alias("avg_rating")
+    )
+    previous = means.select(
+        F.col("category").alias("_pc"),
+        (F.col("year") + 1).alias("_py"),
+        F.col("avg_rating").alias("prev_avg_rating"),
+    )
+    joined = means.join(
+        previous,
+        means["category"].eqNullSafe(previous["_pc"]) & (means["year"] == previous["_py"]),
+        "left",
+    )
+    return joined.select(
+        "category",
+        "year",
+        "rated_count",
+        "avg_rating",
+        "prev_avg_rating",
+        (F.col("avg_rating") - F.col("prev_avg_rating")).alias("change"),
+    )

@@ -95,6 +95,12 @@ def publish_views(raw: DataFrame, junk) -> DataFrame:
     return filtered
 
 
+def register_views(raw: DataFrame, apps: DataFrame) -> None:
+    """Publish filtered raw rows as view ``df`` and cleaned rows as view ``apps``."""
+    raw.createOrReplaceTempView("df")
+    apps.createOrReplaceTempView("apps")
+
+
 def clean_listings_sql(spark: SparkSession, view: str = "df", publish_as: str = "apps") -> DataFrame:
     """The default cleaning as SQL over ``view``, published as ``publish_as``."""
     apps = spark.sql(CLEAN_LISTINGS_SQL.replace("FROM df", f"FROM {view}"))

@@ -154,3 +154,25 @@ def live_installs_per_category(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("packages"),
         F.sum(parse_installs("installs")).alias("total_installs"),
     )
+
+
+def feed_category_moves(events: DataFrame, bucket: str = "day") -> DataFrame:
+    """Per package: upserts and how often its genres text changed between consecutive upserts.
+
+    Consecutive upserts are ordered by (captured_at, event_id); NULL equals
+    NULL and differs from any text.  ``last_category`` is the genres text of
+    the package's latest upsert.
+    """
+    upserts = events.where(F.col("op") == F.lit("upsert")).select(
+        "package", "event_id", "captured_at", "genres"
+    )
+    linked = with_neighbors(
+        upserts, key="package", time_col="captured_at", tiebreak="event_id", prev_cols=["genres"], bucket=bucket
+    )
+    moved = F.col("has_prev") & ~F.col("genres").eqNullSafe(F.col("prev_genres"))
+    latest = F.max(F.struct("captured_at", "event_id", "genres"))
+    return linked.groupBy("package").agg(
+        F.count(F.lit(1)).alias("upserts"),
+        F.count_if(moved).alias("category_moves"),
+        latest["genres"].alias("last_category"),
+    )
