@@ -254,28 +254,43 @@ def top_categories_per_year_ranked(spark: SparkSession, data_dir: str) -> DataFr
 # Programs ----------------------------------------------------------------------
 
 
+def _report_program(apps: DataFrame, results: dict) -> DataFrame:
+    """Compute the program's reports from the persisted cleaned table, then release it.
+
+    The combined report table is small; it is checkpointed into the shared
+    folder so the returned DataFrame no longer depends on the cache.
+    """
+    from marketlens.plans.suite import report_table
+    from marketlens.session import checkpoint_root
+
+    checkpoint_root(apps.sparkSession)
+    try:
+        return report_table(results).checkpoint()
+    finally:
+        apps.unpersist()
+
+
 def listing_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default program: clean once, all twelve reports, as one table."""
-    from marketlens.plans.suite import report_table, run_report_suite
+    from marketlens.plans.suite import run_report_suite
 
-    _, results = run_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir))
-    return report_table(results)
+    return _report_program(*run_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir)))
 
 
 def listing_report_suite_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL program: views, SQL functions and twelve unlimited SQL reports."""
-    from marketlens.plans.suite import report_table, run_sql_report_suite
+    from marketlens.plans.suite import run_sql_report_suite
 
-    _, results = run_sql_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir))
-    return report_table(results)
+    return _report_program(*run_sql_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir)))
 
 
 def listing_report_suite_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict program: strict cleaning and its reports, as one table."""
-    from marketlens.plans.suite import report_table, run_strict_report_suite
+    from marketlens.plans.suite import run_strict_report_suite
 
-    _, results = run_strict_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir, strict=True))
-    return report_table(results)
+    return _report_program(
+        *run_strict_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir, strict=True))
+    )
 
 
 # Profiles ----------------------------------------------------------------------

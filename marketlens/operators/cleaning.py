@@ -198,7 +198,8 @@ def impute_missing_ratings(raw: DataFrame) -> DataFrame:
 
     A rating is valid when it reads as a number from 1 to 5.  Invalid ones
     take the mean of valid ratings with the same genres text, else the mean
-    of all valid ratings (a scalar subquery), else NULL.
+    of all valid ratings, else NULL.  Both means come from one aggregation
+    per category; the overall mean is a scalar subquery over those sums.
     """
     rated = raw.select(
         "app", F.col("genres").alias("category"), P.parse_rating("rating").alias("_value")
@@ -207,9 +208,11 @@ def impute_missing_ratings(raw: DataFrame) -> DataFrame:
         F.col("_value").isNotNull() & ~F.isnan("_value") & F.col("_value").between(1.0, 5.0),
     )
     valid = F.when(F.col("_valid"), F.col("_value"))
-    means = rated.groupBy("category").agg(F.avg(valid).alias("_category_mean"))
-    means = means.withColumnRenamed("category", "_c")
-    overall = rated.select(F.avg(valid)).scalar()
+    sums = rated.groupBy("category").agg(F.sum(valid).alias("_sum"), F.count(valid).alias("_n"))
+    overall = sums.select(F.try_divide(F.sum("_sum"), F.sum("_n"))).scalar()
+    means = sums.select(
+        F.col("category").alias("_c"), F.try_divide(F.col("_sum"), F.col("_n")).alias("_category_mean")
+    )
     joined = rated.join(means, rated["category"].eqNullSafe(means["_c"]), "left")
     return joined.select(
         "app",

@@ -103,28 +103,48 @@ def content_rating_by_year_pivot(apps: DataFrame) -> DataFrame:
 
 
 def category_dashboard(apps: DataFrame) -> DataFrame:
-    """Per category: listings, installs, reviews, size statistics and the leading app."""
-    stats = apps.groupBy("category").agg(
-        F.count(F.lit(1)).alias("app_count"),
-        F.sum("installs").alias("total_installs"),
-        F.sum("reviews").alias("total_reviews"),
-        exact_mean("size_kb").alias("avg_size_kb"),
-        F.min("size_kb").alias("min_size_kb"),
-        F.max("size_kb").alias("max_size_kb"),
+    """Per category: listings, installs, reviews, size statistics and the leading app.
+
+    One scan: rows are first reduced per (category, app) with partial
+    aggregation, and both the category statistics and the leading app are
+    computed from that reduced table.
+    """
+    per_app = apps.groupBy("category", "app").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("installs").alias("_installs"),
+        F.sum("reviews").alias("_reviews"),
+        F.sum("size_kb").alias("_size_sum"),
+        F.count("size_kb").alias("_size_n"),
+        F.min("size_kb").alias("_size_min"),
+        F.max("size_kb").alias("_size_max"),
     )
-    leaders = group_leaders(apps, "category", "app", "installs", "top_app_installs", ties=False)
-    leaders = leaders.withColumnRenamed("category", "_category").withColumnRenamed("app", "top_app")
-    joined = stats.join(leaders, stats["category"].eqNullSafe(leaders["_category"]), "left")
-    return joined.select(
+    leader = F.min(
+        F.struct(
+            (-F.col("_installs")).alias("neg_total"),
+            F.col("app").isNull().alias("app_is_null"),
+            F.col("app").alias("app"),
+            F.col("_installs").alias("total"),
+        )
+    )
+    stats = per_app.groupBy("category").agg(
+        F.sum("_n").alias("app_count"),
+        F.sum("_installs").alias("total_installs"),
+        F.sum("_reviews").alias("total_reviews"),
+        ratio(F.sum("_size_sum"), F.sum("_size_n")).alias("avg_size_kb"),
+        F.min("_size_min").alias("min_size_kb"),
+        F.max("_size_max").alias("max_size_kb"),
+        leader.alias("_lead"),
+    )
+    return stats.select(
         "category",
-        "app_count",
+        F.col("app_count").cast("bigint").alias("app_count"),
         "total_installs",
         "total_reviews",
         "avg_size_kb",
         "min_size_kb",
         "max_size_kb",
-        "top_app",
-        "top_app_installs",
+        F.col("_lead.app").alias("top_app"),
+        F.col("_lead.total").alias("top_app_installs"),
     )
 
 
