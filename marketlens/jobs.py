@@ -257,17 +257,19 @@ def top_categories_per_year_ranked(spark: SparkSession, data_dir: str) -> DataFr
 def _report_program(apps: DataFrame, results: dict) -> DataFrame:
     """Compute the program's reports from the persisted cleaned table, then release it.
 
-    The combined report table is small; it is checkpointed into the shared
-    folder so the returned DataFrame no longer depends on the cache.
+    The combined report table is small; it is written once as a table in the
+    shared folder, so the returned DataFrame no longer depends on the cache.
     """
     from marketlens.plans.suite import report_table
-    from marketlens.session import checkpoint_root
+    from marketlens.session import shared_dir
 
-    checkpoint_root(apps.sparkSession)
+    spark = apps.sparkSession
+    path = f"{shared_dir(spark, 'report_program')}/reports"
     try:
-        return report_table(results).checkpoint()
+        report_table(results).write.parquet(path)
     finally:
         apps.unpersist()
+    return spark.read.parquet(path)
 
 
 def listing_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:

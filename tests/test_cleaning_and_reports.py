@@ -113,7 +113,8 @@ def test_trim_is_idempotent(spark, data_root):
 def test_report_laws(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/sf0.01/app_listings.parquet")
     junk = spark.read.parquet(f"{data_root}/sf0.01/junk_values.parquet")
-    apps, results = run_report_suite(raw, junk)
+    apps = cleaning.clean_listings(raw, junk)
+    grain, results = run_report_suite(raw, junk)
     try:
         n = apps.count()
         assert reports.apps_per_content_rating(apps, limit=None).agg(F.sum("app_count")).first()[0] == n
@@ -121,7 +122,7 @@ def test_report_laws(spark, data_root):
         assert results["apps_per_year"].agg(F.sum("app_count")).first()[0] == n
         assert set(results) == set(report_suite(apps))
     finally:
-        apps.unpersist()
+        grain.unpersist()
 
 
 def test_results_survive_repartitioning(spark, data_root):
@@ -136,3 +137,32 @@ def test_strict_suite_builds(spark, hand):
     _, _, _, strict = hand
     results = strict_report_suite(strict)
     assert results["paid_price_stats_strict"].first().app_count == 2
+
+
+def test_grain_program_equals_row_reports(spark, data_root):
+    from marketlens.plans.suite import report_suite
+    from tests.helpers import assert_same_rows, spark_rows
+
+    for folder in ("sf0.01", "odd"):
+        raw = spark.read.parquet(f"{data_root}/{folder}/app_listings.parquet")
+        junk = spark.read.parquet(f"{data_root}/{folder}/junk_values.parquet")
+        rows = report_suite(cleaning.clean_listings(raw, junk))
+        grain, fast = run_report_suite(raw, junk)
+        try:
+            for name, df in rows.items():
+                assert fast[name].dtypes == df.dtypes, name
+                assert_same_rows(spark_rows(fast[name]), spark_rows(df), ordered=name != "top_apps_per_category")
+        finally:
+            grain.unpersist()
+
+
+def test_grain_program_without_paid_rows(spark):
+    from tests.fixtures import row_with
+
+    raw = raw_frame(spark, [row_with(), row_with(app="Other")])
+    grain, fast = run_report_suite(raw, junk_frame(spark))
+    try:
+        stats = fast["paid_price_stats"].collect()
+        assert len(stats) == 1 and stats[0].app_count == 0 and stats[0].stddev_price is None
+    finally:
+        grain.unpersist()
