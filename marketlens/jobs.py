@@ -25,7 +25,7 @@ _JUNK_SPECS: dict[tuple[str, str, bool], object] = {}
 def _junk(spark: SparkSession, data_dir: str, strict: bool = False):
     """The junk list of ``data_dir``, read once per application.
 
-    The junk list is a small fixed reference table, so the jobs of one
+    The junk list is a small fixed lookup table, so the jobs of one
     application share its literal form instead of re-reading it per query.
     """
     key = (spark.sparkContext.applicationId, data_dir, strict)

@@ -1,4 +1,4 @@
-"""Strict CSV line parsing against a character-by-character reference, and file round trips."""
+"""Strict CSV line parsing against an independent character-by-character parser, and file round trips."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def expected_rows(lines: pd.DataFrame):
     return sorted(out, key=lambda r: (r[0], r[1]))
 
 
-def test_accepted_rows_match_reference_parser(spark, data_root):
+def test_accepted_rows_match_independent_parser(spark, data_root):
     for folder in ("sf0.01", "odd"):
         lines = spark.read.parquet(f"{data_root}/{folder}/listing_lines.parquet")
         expected = expected_rows(lines.toPandas())
