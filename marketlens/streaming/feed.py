@@ -15,6 +15,11 @@ from marketlens.operators.sequences import with_neighbors
 from marketlens.schema import RAW_COLUMNS
 
 
+def utc_date(c: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def distinct_events(feed: DataFrame) -> DataFrame:
     """One row per event id.
 
@@ -94,7 +99,7 @@ def feed_daily_category_counts(events: DataFrame) -> DataFrame:
     """Per capture day (UTC) and genres text: upsert events and distinct packages."""
     upserts = events.where(F.col("op") == F.lit("upsert"))
     return upserts.groupBy(
-        F.to_date("captured_at").alias("day"), F.col("genres").alias("category")
+        utc_date("captured_at").alias("day"), F.col("genres").alias("category")
     ).agg(F.count(F.lit(1)).alias("events"), F.count_distinct("package").alias("packages"))
 
 
@@ -122,7 +127,7 @@ def feed_version_changes(events: DataFrame, bucket: str = "day") -> DataFrame:
 
 def feed_duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Per arrival day: rows delivered, distinct events, events delivered more than once."""
-    per_event = feed.groupBy(F.to_date("ingested_at").alias("day"), "event_id").agg(
+    per_event = feed.groupBy(utc_date("ingested_at").alias("day"), "event_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     return per_event.groupBy("day").agg(
@@ -137,7 +142,7 @@ def feed_late_arrivals(events: DataFrame, late_after_seconds: float = 86_400.0)
     delay = (F.unix_micros("ingested_at") - F.unix_micros("captured_at")).cast("double") / F.lit(1e6)
     return (
         events.withColumn("_delay", delay)
-        .groupBy(F.to_date("captured_at").alias("day"))
+        .groupBy(utc_date("captured_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("_delay") > F.lit(late_after_seconds)).alias("late_events"),
