@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import parsers as P
 from marketlens.operators.junk import JunkSpec, junk_flag_columns, junk_spec, with_junk_flags
-from marketlens.schema import CHECKED_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS, STRICT_COLUMNS
+from marketlens.schema import CHECKED_COLUMNS, RAW_COLUMNS, STRICT_COLUMNS
 
 
 def _spec(junk: DataFrame | JunkSpec, strict: bool) -> JunkSpec:
@@ -180,7 +180,6 @@ def materialize(apps: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CLEAN_COLUMNS",
     "clean_listings",
     "clean_listings_strict",
     "clean_with_quarantine",

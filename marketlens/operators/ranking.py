@@ -37,14 +37,6 @@ def exact_mean(c: Column | str) -> Column:
     return ratio(F.sum(c), F.count(c))
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def group_totals(df: DataFrame, group: str, item: str, measure: str, total: str) -> DataFrame:
     """Sum ``measure`` per (group, item); NULL group and NULL item are their own keys."""
     return df.groupBy(group, item).agg(F.sum(measure).alias(total))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import exact_mean, group_leaders, ratio
+from marketlens.operators.ranking import exact_mean, ratio
 
 # Content ratings that get their own column in the year pivot, with column names.
 CONTENT_RATING_COLUMNS = [

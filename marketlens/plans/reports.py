@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import exact_mean, group_leaders, ratio, top_k
+from marketlens.operators.ranking import exact_mean, group_leaders, top_k
 
 
 def most_installed_apps(apps: DataFrame, limit: int | None = 10) -> DataFrame:
@@ -161,7 +161,6 @@ __all__ = [
     "paid_price_sample_stats",
     "paid_price_stats",
     "paid_price_stats_strict",
-    "ratio",
     "size_stats_per_category",
     "top_apps_per_category",
     "top_categories_per_year",

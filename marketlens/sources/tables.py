@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlens.schema import FEED_SCHEMA, JUNK_SCHEMA, LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from marketlens.schema import CSV_HEADER, FEED_SCHEMA, JUNK_SCHEMA, LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 _SCHEMAS = {
     "app_listings": RAW_SCHEMA,
@@ -99,11 +100,7 @@ def read_listings(
         df = reader.option("inferSchema", True).csv(path)
         return normalize_columns(df)
     if header_names:
-        from marketlens.schema import CSV_HEADER
-
         names = CSV_HEADER.split(",")
-        from pyspark.sql import types as T
-
         file_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
         df = reader.option("enforceSchema", False).schema(file_schema).csv(path)
         return normalize_columns(df)
@@ -112,8 +109,6 @@ def read_listings(
 
 def normalize_columns(raw: DataFrame) -> DataFrame:
     """Rename export headers (``Content Rating``, ``Last Updated`` ...) to snake case."""
-    from marketlens.schema import CSV_HEADER
-
     mapping = dict(zip(CSV_HEADER.split(","), RAW_COLUMNS))
     renames = {c: mapping[c] for c in raw.columns if c in mapping and mapping[c] != c}
     return raw.withColumnsRenamed(renames) if renames else raw
@@ -126,8 +121,6 @@ def write_listings_csv(raw: DataFrame, path: str, mode: str = "error") -> None:
     padded name survives a round trip.  NULL is written as an empty unquoted
     field and the empty string as ``""``.
     """
-    from marketlens.schema import CSV_HEADER
-
     names = CSV_HEADER.split(",")
     (
         raw.select([F.col(c).alias(n) for c, n in zip(RAW_COLUMNS, names)])

@@ -37,7 +37,6 @@ from marketlens.streaming.feed import (
     history_intervals,
     is_valid_event,
     latest_per_package,
-    live_installs_per_category,
     quarantine_reason,
 )
 
