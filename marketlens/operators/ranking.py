@@ -123,3 +123,44 @@ def summary_stats(df: DataFrame, value: str, stats: Sequence[str], by: Sequence[
     }
     aggs = [exprs[s].alias(f"{s}_{value}") for s in stats]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def _range_tagged(df: DataFrame, order: Column) -> DataFrame:
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, order).withColumn("_part", F.spark_partition_id())
+
+
+def _partition_offsets(tagged: DataFrame, value: Column) -> DataFrame:
+    """Per partition, the total of ``value`` over all earlier partitions (one row per partition)."""
+    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_part_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("_part", F.coalesce(F.sum("_part_total").over(earlier), F.lit(0)).alias("_offset"))
+
+
+def with_global_rank(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """Rank rows by ``value`` descending (ties share a rank) without a single-task window.
+
+    Rows are range-partitioned by the value, so equal values share a
+    partition; each partition ranks its own rows and adds the number of rows
+    in earlier partitions, read from a table with one row per partition.
+    """
+    tagged = _range_tagged(df, F.desc(value))
+    offsets = _partition_offsets(tagged, F.lit(1))
+    local = F.rank().over(Window.partitionBy("_part").orderBy(F.desc(value)))
+    ranked = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+        "_part", "_local", "_offset"
+    )
+
+
+def with_running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` in ascending ``order`` (unique keys) without a single-task window."""
+    tagged = _range_tagged(df, F.asc(order))
+    offsets = _partition_offsets(tagged, F.col(value))
+    local = F.sum(value).over(
+        Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    return running.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        "_part", "_local", "_offset"
+    )

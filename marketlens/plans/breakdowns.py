@@ -1,17 +1,16 @@
 """Further breakdowns of the cleaned listings: genres, years, shares and sketches.
 
-All of them group on the cleaned table with partial aggregation.  Windows
-appear only on tables already reduced to one row per category or per year,
-which hold as many rows as there are distinct categories or years, not
-listings.
+All of them group on the cleaned table with partial aggregation.  Ranks
+and running totals over whole tables are computed per range partition
+plus offsets of earlier partitions, never in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import exact_mean, ratio
+from marketlens.operators.ranking import exact_mean, ratio, with_global_rank, with_running_total
 
 # Content ratings that get their own column in the year pivot, with column names.
 CONTENT_RATING_COLUMNS = [
@@ -164,27 +163,23 @@ def app_summary(apps: DataFrame) -> DataFrame:
 def installs_share_per_category(apps: DataFrame) -> DataFrame:
     """Per category: summed installs, share of all installs and rank (ties share).
 
-    The grand total is a scalar subquery, evaluated once; the rank is a
-    window over the per-category totals, one row per category.
+    The grand total is a scalar subquery over the per-category totals; the
+    rank is computed per range partition plus the counts of earlier
+    partitions, so no single task sorts all categories.
     """
     totals = apps.groupBy("category").agg(F.sum("installs").alias("total_installs"))
-    grand = apps.select(F.sum("installs")).scalar()
-    rank = F.rank().over(Window.orderBy(F.desc("total_installs")))
-    return totals.select(
-        "category",
-        "total_installs",
-        ratio(F.col("total_installs"), grand).alias("install_share"),
-        rank.cast("int").alias("install_rank"),
+    grand = totals.select(F.sum("total_installs")).scalar()
+    shares = totals.withColumn("install_share", ratio(F.col("total_installs"), grand))
+    return with_global_rank(shares, "total_installs", "install_rank").select(
+        "category", "total_installs", "install_share", "install_rank"
     )
 
 
 def cumulative_apps_by_year(apps: DataFrame) -> DataFrame:
     """Listings per year with a running total from the oldest year."""
     counts = apps.groupBy("year").agg(F.count(F.lit(1)).alias("app_count"))
-    running = F.sum("app_count").over(
-        Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return counts.select("year", "app_count", running.cast("bigint").alias("cumulative_count")).orderBy("year")
+    running = with_running_total(counts, "year", "app_count", "cumulative_count")
+    return running.select("year", "app_count", "cumulative_count").orderBy("year")
 
 
 def category_installs_year_over_year(apps: DataFrame) -> DataFrame:
