@@ -215,8 +215,10 @@ def start_feed_ingest(
     """Start the feed job; returns the running query.
 
     ``dedup_horizon`` (for example ``"14 days"``) bounds the deduplication
-    state with a watermark on the arrival time; left unset, every event id
-    seen is remembered, which is exact for any delivery order.
+    state with a watermark on the arrival time.  It suits feeds whose files
+    land roughly in arrival order: an event that arrives more than the
+    horizon behind the newest arrival seen is dropped as late.  Left unset,
+    every event id seen is remembered, which is exact for any delivery order.
     """
     if dedup_horizon:
         deduped = stream.withWatermark("ingested_at", dedup_horizon).dropDuplicatesWithinWatermark(

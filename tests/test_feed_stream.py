@@ -57,3 +57,21 @@ def test_stream_in_batches_with_restart(spark, data_root, scratch_dir):
     valid = {r.event_id for r in landed.select("event_id").collect()}
     everything = {r.event_id for r in feed.select("event_id").distinct().collect()}
     assert quarantined.isdisjoint(valid) and quarantined | valid == everything
+
+
+def test_bounded_dedup_state_gives_same_events(spark, data_root, scratch_dir):
+    feed = listing_feed(spark, f"{data_root}/sf0.01")
+    # Files land in arrival order, one quarter of 2018 (plus spill-over) per file.
+    quarter = F.quarter("ingested_at") + (F.year("ingested_at") - 2018) * 4
+    for q in range(1, 6):
+        feed.where(F.least(quarter, F.lit(5)) == q).write.mode("append").parquet(f"{scratch_dir}/landing")
+    tables = FeedTables(f"{scratch_dir}/tables")
+    query = start_feed_ingest(
+        feed_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1),
+        tables,
+        f"{scratch_dir}/checkpoint",
+        dedup_horizon="30 days",
+    )
+    query.awaitTermination()
+    events = batch.valid_events(feed)
+    assert same(read_events(spark, tables).select(*feed.columns), events)
