@@ -129,74 +129,92 @@ def with_free_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_installed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten app names with the most installs over their cleaned listings."""
     return reports.most_installed_apps(_clean(spark, data_dir))
 
 
 def apps_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty categories (raw genres text) with the most cleaned listings."""
     return reports.apps_per_category(_clean(spark, data_dir))
 
 
 def installs_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty categories with the most installs."""
     return reports.installs_per_category(_clean(spark, data_dir))
 
 
 def apps_per_content_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per merged content rating."""
     return reports.apps_per_content_rating(_clean(spark, data_dir))
 
 
 def largest_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty app names with the largest download size in any listing."""
     return reports.largest_apps(_clean(spark, data_dir))
 
 
 def free_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per pricing type text."""
     return reports.free_vs_paid(_clean(spark, data_dir))
 
 
 def free_vs_paid_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly cleaned listings that are free and that are paid."""
     return reports.free_vs_paid_strict(_strict(spark, data_dir))
 
 
 def most_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten app names with the most reviews over their cleaned listings."""
     return reports.most_reviewed_apps(_clean(spark, data_dir))
 
 
 def size_stats_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, smallest and largest size for the ten categories with the largest mean."""
     return reports.size_stats_per_category(_clean(spark, data_dir))
 
 
 def apps_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings per update year, newest first."""
     return reports.apps_per_year(_clean(spark, data_dir))
 
 
 def apps_per_year_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly cleaned listings per year of the parsed date, oldest first."""
     return reports.apps_per_year_strict(_strict(spark, data_dir))
 
 
 def top_apps_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app with the most installs in its category, ties kept."""
     return reports.top_apps_per_category(_clean(spark, data_dir))
 
 
 def category_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One winning app per category; the twenty categories whose winners lead."""
     return reports.category_winners(_clean(spark, data_dir))
 
 
 def paid_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of paid price statistics with population deviation."""
     return reports.paid_price_stats(_clean(spark, data_dir))
 
 
 def paid_price_sample_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid price statistics grouped by type with sample deviation."""
     return reports.paid_price_sample_stats(_clean(spark, data_dir))
 
 
 def paid_price_stats_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid price statistics of the strict cleaning, without a deviation."""
     return reports.paid_price_stats_strict(_strict(spark, data_dir))
 
 
 def top_categories_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category with the most installs in its year, ties kept."""
     return reports.top_categories_per_year(_clean(spark, data_dir))
 
 
 def year_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One winning category per year, ordered by the winner's installs."""
     return reports.year_winners(_clean(spark, data_dir))
 
 

@@ -95,4 +95,5 @@ def with_junk_flags(
 
 
 def junk_flag_columns(prefix: str = "_junk_", columns: list[str] | None = None) -> list[str]:
+    """Names of the flag columns ``with_junk_flags`` adds."""
     return [prefix + c for c in (columns or CHECKED_COLUMNS)]

@@ -30,6 +30,7 @@ def distinct_events(feed: DataFrame) -> DataFrame:
 
 
 def is_valid_event() -> F.Column:
+    """An event can be applied when it names a package and a capture time."""
     return F.col("package").isNotNull() & F.col("captured_at").isNotNull()
 
 
@@ -39,6 +40,7 @@ def valid_events(feed: DataFrame) -> DataFrame:
 
 
 def quarantine_reason() -> F.Column:
+    """Why an event is quarantined: ``no_package`` first, else ``no_capture_time``."""
     return F.when(F.col("package").isNull(), F.lit("no_package")).when(
         F.col("captured_at").isNull(), F.lit("no_capture_time")
     )
