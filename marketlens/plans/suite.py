@@ -5,8 +5,9 @@ one row per (category, app, year, content rating, type) with the counts,
 sums, extremes and price variance the reports need.  It is built in one scan
 with map-side partial aggregation, is far smaller than the listings when
 apps repeat, and is the only thing kept in memory; each of the twelve
-reports is an aggregate of it.  The strict program keeps its cleaned table
-persisted and the SQL program publishes it as view ``apps``.
+reports is an aggregate of it.  The strict program does the same with the
+free flag as one more grain key; the SQL program publishes the cleaned table
+as view ``apps``.
 ``report_table`` folds a set of reports into one DataFrame with a JSON row
 per report row, for callers that want the whole program as a single result.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import clean_listings, clean_listings_strict, materialize
-from marketlens.operators.ranking import leaders_with_ties, ranked_totals, ratio, top_k
+from marketlens.operators.ranking import leaders_with_ties, ranked_totals, ratio, single_leaders, top_k
 from marketlens.plans import reports
 from marketlens.plans.sql_reports import REPORT_SQL, clean_listings_sql, publish_views, sql_report
 
@@ -111,6 +112,55 @@ def reports_from_grain(grain: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def strict_reports_from_grain(grain: DataFrame) -> dict[str, DataFrame]:
+    """The strict program's reports from a report grain that also carries ``is_free``."""
+    n = F.sum("n").cast("bigint")
+    installs = F.sum("installs").cast("bigint")
+    paid = grain.where(F.col("is_free") == F.lit(False))
+    return {
+        "most_installed_apps": ranked_totals(grain, "app", installs, "total_installs", 20),
+        "apps_per_category": ranked_totals(grain, "category", n, "app_count", 20),
+        "installs_per_category": ranked_totals(grain, "category", installs, "total_installs", 20),
+        "apps_per_content_rating": ranked_totals(grain, "content_rating", n, "app_count", 20),
+        "largest_apps": ranked_totals(grain, "app", F.max("size_max"), "max_size_kb", 20),
+        "free_vs_paid_strict": grain.groupBy("is_free").agg(n.alias("app_count")).orderBy("is_free"),
+        "most_reviewed_apps": ranked_totals(grain, "app", F.sum("reviews").cast("bigint"), "total_reviews", 20),
+        "size_stats_per_category": top_k(
+            grain.groupBy("category").agg(
+                ratio(F.sum("size_sum"), F.sum("size_n")).alias("avg_size_kb"),
+                F.min("size_min").alias("min_size_kb"),
+                F.max("size_max").alias("max_size_kb"),
+            ),
+            [F.desc_nulls_last("avg_size_kb"), F.asc_nulls_last("category")],
+            20,
+        ),
+        "category_winners": top_k(
+            single_leaders(
+                grain.groupBy("category", "app").agg(installs.alias("total_installs")),
+                "category",
+                "app",
+                "total_installs",
+            ),
+            [F.desc("total_installs"), F.asc_nulls_last("category")],
+            20,
+        ),
+        "apps_per_year_strict": grain.groupBy("year").agg(n.alias("app_count")).orderBy(F.asc("year")),
+        "paid_price_stats_strict": paid.agg(
+            F.sum("price_sum").cast("decimal(22,2)").alias("total_price"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("app_count"),
+            F.max("price_max").alias("max_price"),
+            F.min("price_min").alias("min_price"),
+            ratio(F.sum("price_sum"), F.sum("n")).alias("avg_price"),
+        ),
+        "year_winners": single_leaders(
+            grain.groupBy("year", "category").agg(installs.alias("total_installs")),
+            "year",
+            "category",
+            "total_installs",
+        ).orderBy(F.desc("total_installs"), F.asc("year")),
+    }
+
+
 def report_suite(apps: DataFrame) -> dict[str, DataFrame]:
     """The twelve standard reports over one cleaned table."""
     return {
@@ -173,10 +223,10 @@ def run_report_suite(raw: DataFrame, junk) -> tuple[DataFrame, dict[str, DataFra
     return grain, reports_from_grain(grain)
 
 
-def run_strict_report_suite(raw: DataFrame, junk: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Clean ``raw`` strictly once (persisted) and build the strict reports on it."""
-    apps = materialize(clean_listings_strict(raw, junk))
-    return apps, strict_report_suite(apps)
+def run_strict_report_suite(raw: DataFrame, junk) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Clean ``raw`` strictly once, reduce it to the report grain (persisted), build its reports."""
+    grain = materialize(report_grain(clean_listings_strict(raw, junk), extra_keys=("is_free",)))
+    return grain, strict_reports_from_grain(grain)
 
 
 def run_sql_report_suite(raw: DataFrame, junk: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:

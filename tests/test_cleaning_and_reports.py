@@ -166,3 +166,21 @@ def test_grain_program_without_paid_rows(spark):
         assert len(stats) == 1 and stats[0].app_count == 0 and stats[0].stddev_price is None
     finally:
         grain.unpersist()
+
+
+def test_strict_grain_program_equals_row_reports(spark, data_root):
+    from marketlens.plans.suite import run_strict_report_suite
+    from tests.helpers import assert_same_rows, spark_rows
+
+    for folder in ("sf0.01", "odd"):
+        raw = spark.read.parquet(f"{data_root}/{folder}/app_listings.parquet")
+        junk = spark.read.parquet(f"{data_root}/{folder}/junk_values.parquet")
+        rows = strict_report_suite(cleaning.clean_listings_strict(raw, junk))
+        grain, fast = run_strict_report_suite(raw, junk)
+        try:
+            assert set(rows) == set(fast)
+            for name, df in rows.items():
+                assert fast[name].dtypes == df.dtypes, name
+                assert_same_rows(spark_rows(fast[name]), spark_rows(df), ordered=True)
+        finally:
+            grain.unpersist()
