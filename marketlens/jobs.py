@@ -45,14 +45,23 @@ def _strict(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and column jobs -------------------------------------------------
 
 
+def _land(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and return the written table."""
+    from marketlens.session import shared_dir
+
+    path = f"{shared_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned listing table every default report reads."""
-    return _clean(spark, data_dir)
+    """Clean the raw listings and write the cleaned table every default report reads."""
+    return _land(_clean(spark, data_dir), "clean_listings")
 
 
 def clean_listings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strictly cleaned listing table, with a free flag and a real date."""
-    return _strict(spark, data_dir)
+    """Clean strictly and write the table, with a free flag and a real date."""
+    return _land(_strict(spark, data_dir), "clean_listings_strict")
 
 
 def drop_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +80,9 @@ def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows the default cleaning drops, with the first failed check."""
-    return cleaning.quarantine_listings(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    """Write the raw rows the default cleaning drops, with the first failed check, as a table."""
+    rows = cleaning.quarantine_listings(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    return _land(rows, "quarantine_listings")
 
 
 def _column_job(spark: SparkSession, data_dir: str, source: str, name: str, expr) -> DataFrame:
