@@ -21,6 +21,24 @@ from pyspark.sql import functions as F
 TEST_FROM_YEAR = 2018
 
 
+def _evaluate_once(rows: DataFrame, build) -> DataFrame:
+    """Run ``build`` on ``rows`` held in memory, and return its checkpointed result.
+
+    Fitting indexers and the model, scoring the test rows and the baseline
+    all read the same narrow feature table; keeping it in memory for the
+    job means the raw listings are scanned and parsed once.  The result is
+    checkpointed before the memory is released, so it no longer depends on it.
+    """
+    from marketlens.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    rows = rows.persist()
+    try:
+        return build(rows).checkpoint()
+    finally:
+        rows.unpersist()
+
+
 def _log1p(c: str) -> F.Column:
     return F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)))
 
@@ -61,6 +79,10 @@ def rating_regression(apps: DataFrame, reg_param: float = 0.01) -> DataFrame:
         F.col("category").alias("raw_category"),
         (F.col("year") >= F.lit(TEST_FROM_YEAR)).alias("is_test"),
     )
+    return _evaluate_once(rated, lambda rows: _fit_rating_model(rows, reg_param))
+
+
+def _fit_rating_model(rated: DataFrame, reg_param: float) -> DataFrame:
     train = rated.where(~F.col("is_test"))
     test = rated.where(F.col("is_test"))
     numeric = ["log_installs", "log_reviews", "reviews_missing", "log_size", "price"]
@@ -91,7 +113,7 @@ def rating_regression(apps: DataFrame, reg_param: float = 0.01) -> DataFrame:
     )
 
 
-def paid_app_classifier(apps: DataFrame, reg_param: float = 0.001) -> DataFrame:
+def paid_app_classifier(apps: DataFrame, reg_param: float = 0.001, max_iter: int = 200) -> DataFrame:
     """Tell paid from free listings without price; test log loss against the paid share.
 
     Rows: cleaned listings typed Free or Paid (label 1 for Paid).  Features:
@@ -111,6 +133,10 @@ def paid_app_classifier(apps: DataFrame, reg_param: float = 0.001) -> DataFrame:
         (F.col("type") == F.lit("Paid")).cast("double").alias("label"),
         (F.col("year") >= F.lit(TEST_FROM_YEAR)).alias("is_test"),
     )
+    return _evaluate_once(rows, lambda held: _fit_paid_model(held, reg_param, max_iter))
+
+
+def _fit_paid_model(rows: DataFrame, reg_param: float, max_iter: int) -> DataFrame:
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
     numeric = ["log_installs", "log_reviews", "reviews_missing", "log_size", "rating_value", "rating_missing"]
@@ -118,7 +144,7 @@ def paid_app_classifier(apps: DataFrame, reg_param: float = 0.001) -> DataFrame:
         stages=_categorical(["category", "content_rating"])
         + [
             VectorAssembler(inputCols=["category_vec", "content_rating_vec", *numeric], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=200),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
         ]
     )
     model = pipeline.fit(train)
