@@ -253,8 +253,9 @@ def windowed_counts_with_watermark(
 
     The watermark on ``captured_at`` trails the latest capture time by
     ``delay``: a window is emitted once the watermark passes its end, and an
-    event captured before the watermark is dropped as too late.  Redeliveries
-    are removed within the same watermark.
+    event captured before the watermark is dropped as too late (Spark applies
+    the late-event threshold of the previous micro-batch).  Redeliveries are
+    removed within the same watermark.
     """
     events = (
         stream.where(is_valid_event() & (F.col("op") == F.lit("upsert")))

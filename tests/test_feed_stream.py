@@ -75,3 +75,37 @@ def test_bounded_dedup_state_gives_same_events(spark, data_root, scratch_dir):
     query.awaitTermination()
     events = batch.valid_events(feed)
     assert same(read_events(spark, tables).select(*feed.columns), events)
+
+
+def test_windowed_counts_drop_late_events(spark, scratch_dir):
+    import datetime as dt
+
+    from marketlens.schema import FEED_SCHEMA
+    from marketlens.streaming.feed_stream import windowed_counts_with_watermark
+
+    def event(event_id, hour, minute, package="app.example.one"):
+        # Made-up crawler observations for the test.
+        at = dt.datetime(2018, 3, 1, hour, minute)
+        values = [None] * 13
+        values[9] = "Tools"
+        return (event_id, package, at, at, "upsert", *values)
+
+    first = [event(1, 10, 5), event(2, 10, 20), event(2, 10, 20), event(3, 12, 30)]
+    second = [event(5, 13, 0)]
+    third = [event(4, 9, 50), event(6, 13, 10)]
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    counts = windowed_counts_with_watermark(
+        feed_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1), window="1 hour", delay="2 hours"
+    )
+    query = (
+        counts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{scratch_dir}/counts")
+        .option("checkpointLocation", f"{scratch_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    rows = {(r.window_start.hour, r.category): r.events for r in spark.read.parquet(f"{scratch_dir}/counts").collect()}
+    assert rows == {(10, "Tools"): 2}
