@@ -105,3 +105,15 @@ def test_csv_round_trip_keeps_quotes_padding_and_nulls(spark, scratch_dir):
     write_listings_csv(raw, f"{scratch_dir}/export")
     back = read_listings(spark, f"{scratch_dir}/export")
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_read_listings_quote_escape(spark, scratch_dir):
+    # A made-up export file whose app name holds doubled quotes and a comma.
+    path = f"{scratch_dir}/export.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(CSV_HEADER + "\n")
+        handle.write('"Map ""Lite"", offline",TRAVEL,4.2,10,1M,1+,Free,0,Teen,Travel,"May 1, 2018",1.0,4.1\n')
+    row = read_listings(spark, path).first()
+    assert row.app == 'Map "Lite", offline' and row.rating == "4.2" and row.android_ver == "4.1"
+    shifted = read_listings(spark, path, escape="\\").first()
+    assert shifted.app != 'Map "Lite", offline'
