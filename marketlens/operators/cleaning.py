@@ -106,7 +106,8 @@ def clean_listings(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
 def clean_listings_strict(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
     """Strict cleaning: complete rows only, trimmed, junk-free, with a real date.
 
-    Every junk value counts here, including those marked ``strict_only``.
+    Every junk value counts here, including those marked ``strict_only``:
+    pass the junk table, or a specification built with ``strict=True``.
     Adds ``is_free`` (false only for ``Paid``) and ``updated_on``; ``year`` is
     the year of that date.
     """
