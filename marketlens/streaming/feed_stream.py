@@ -93,10 +93,54 @@ def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return _read(spark, tables.path("quarantine")).drop("batch")
 
 
+def _newest_snapshot(spark: SparkSession, tables: FeedTables, upto: int | None) -> int | None:
+    try:
+        snapshots = _read(spark, tables.path("current_snapshot"), upto)
+        return snapshots.select(F.max("batch")).first()[0]
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
+
+
+def current_changes(spark: SparkSession, tables: FeedTables, upto: int | None = None) -> DataFrame:
+    """Latest-change rows per package: the newest snapshot plus the log batches after it.
+
+    Rows keep their ``batch`` (a snapshot's rows carry the batch it covers)
+    and ``bucket`` columns; the latest change per package over these rows is
+    the current state.
+    """
+    snapshot = _newest_snapshot(spark, tables, upto)
+    log = _read(spark, tables.path("current_log"), upto)
+    if snapshot is None:
+        return log
+    later = log.where(F.col("batch") > F.lit(snapshot))
+    base = _read(spark, tables.path("current_snapshot")).where(F.col("batch") == F.lit(snapshot))
+    return base.unionByName(later)
+
+
+def compact_current_listings(spark: SparkSession, tables: FeedTables, upto: int | None = None) -> int | None:
+    """Write a snapshot of the latest change per package up to batch ``upto`` (default: all).
+
+    Later reads start from the newest snapshot and skip older log batches by
+    partition pruning.  Run it while the feed job is stopped; returns the
+    batch the snapshot covers, or None when nothing has landed yet.
+    """
+    changes = current_changes(spark, tables, upto)
+    last = changes.select(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    latest = latest_per_package(changes.drop("batch", "bucket"))
+    latest.withColumn("bucket", package_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+        tables.path("current_snapshot", last)
+    )
+    return last
+
+
 def read_current_listings(spark: SparkSession, tables: FeedTables, upto: int | None = None) -> DataFrame:
     """Current listings: each package's latest event if it is an upsert."""
-    log = _read(spark, tables.path("current_log"), upto).drop("batch", "bucket")
-    return _current(latest_per_package(log))
+    changes = current_changes(spark, tables, upto).drop("batch", "bucket")
+    return _current(latest_per_package(changes))
 
 
 def _current(latest: DataFrame) -> DataFrame:
@@ -179,7 +223,7 @@ def _process_batch(tables: FeedTables, history_bucket: str, buckets: int):
                 tables.path("intervals", batch_id)
             )
 
-            log = _read(spark, tables.path("current_log"), upto=batch_id)
+            log = current_changes(spark, tables, upto=batch_id)
             log = log.join(touched, ["package", "bucket"], "left_semi")
             before = _current(latest_per_package(log.where(F.col("batch") < F.lit(batch_id))))
             after = _current(latest_per_package(log))

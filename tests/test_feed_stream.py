@@ -109,3 +109,30 @@ def test_windowed_counts_drop_late_events(spark, scratch_dir):
     query.awaitTermination()
     rows = {(r.window_start.hour, r.category): r.events for r in spark.read.parquet(f"{scratch_dir}/counts").collect()}
     assert rows == {(10, "Tools"): 2}
+
+
+def test_compaction_between_runs(spark, data_root, scratch_dir):
+    from marketlens.streaming.feed_stream import compact_current_listings
+
+    feed = listing_feed(spark, f"{data_root}/sf0.01")
+    quarter = F.least(F.quarter("ingested_at") + (F.year("ingested_at") - 2018) * 4, F.lit(5))
+    tables = FeedTables(f"{scratch_dir}/tables")
+    checkpoint = f"{scratch_dir}/checkpoint"
+
+    def land(quarters):
+        for q in quarters:
+            feed.where(quarter == q).write.mode("append").parquet(f"{scratch_dir}/landing")
+
+    def run():
+        start_feed_ingest(
+            feed_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=1), tables, checkpoint
+        ).awaitTermination()
+
+    land([1, 2, 3])
+    run()
+    assert compact_current_listings(spark, tables) is not None
+    land([4, 5])
+    run()
+    events = batch.valid_events(feed)
+    assert same(read_current_listings(spark, tables), batch.current_listings(events))
+    assert same(read_live_report(spark, tables), batch.live_installs_per_category(batch.current_listings(events)))
