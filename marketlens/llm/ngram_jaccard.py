@@ -34,8 +34,12 @@ from marketlens.llm.text_arrays import mix, shingle_hashes, text_pieces, words_o
 from marketlens.operators.graph import connected_components
 from marketlens.session import checkpoint_root
 
-SKETCH_BITS = 512
+# Bits of the parity sketch of a set, as a power of two.
+SKETCH_POWER = 11
+SKETCH_BITS = 1 << SKETCH_POWER
 SKETCH_LONGS = SKETCH_BITS // 64
+# Bits of the filter that finds the texts to compare in full, as a power of two.
+FILTER_POWER = 24
 # A shingle in this share of the texts, or more, goes last in the shared order.
 COMMON_SHARE = 0.004
 PAIRS_AT_ONCE = 500_000
@@ -104,7 +108,7 @@ def shingle_sets(texts: DataFrame, words: int, threshold: float, common: np.ndar
                 np.cumsum(mix(hashes ^ np.uint64(0x5DEECE66D)), out=digest[1, 1:])
                 digest = digest[:, first[1:]] - digest[:, first[:-1]]
                 bits = np.bincount(
-                    own * SKETCH_BITS + (hashes >> np.uint64(64 - 9)).astype(np.int64),
+                    own * SKETCH_BITS + (hashes >> np.uint64(64 - SKETCH_POWER)).astype(np.int64),
                     minlength=len(size) * SKETCH_BITS,
                 )
                 sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
@@ -220,17 +224,38 @@ def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").withColumn("overlap", shared).drop("_a", "_b")
 
 
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """Which hashed ids occur in ``ids``, as a bit array of fixed size."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_POWER))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")))
+    set_bits = ids.groupBy((slot / 64).cast("int").alias("at")).agg(bits.alias("bits")).toPandas()
+    found = np.zeros((1 << FILTER_POWER) // 64, dtype=np.int64)
+    found[set_bits["at"].to_numpy(dtype=np.int64)] = set_bits["bits"].to_numpy(dtype=np.int64)
+    return np.unpackbits(found.view(np.uint8), bitorder="little")
+
+
 def _members(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Whole shingle sets ``(id, shingles)`` of the given ids."""
+    """Whole shingle sets ``(id, shingles)`` of the given ids, and of few others.
+
+    A filter of fixed size picks the texts where they lie, so none are shuffled.
+    """
+    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(_id_filter(ids)))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(bits[batch.column(2).to_numpy()]))
             for piece in text_pieces(batch.column(1)):
                 hashes, first = shingle_hashes(words_of(piece), words)
                 own = batch.column(0).slice(int(piece.rows[0]), len(piece.rows))
                 yield pa.RecordBatch.from_arrays([own, _lists(first, hashes.view(np.int64))], ["id", "shingles"])
 
-    return texts.join(ids, "id", "left_semi").select("id", "text").mapInArrow(build, "id long, shingles array<long>")
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_POWER)).alias("slot")
+    return (
+        texts.where(F.col("id").isNotNull())
+        .select("id", "text", slot)
+        .mapInArrow(build, "id long, shingles array<long>")
+    )
 
 
 def jaccard_links(texts: DataFrame, sets: DataFrame, words: int, threshold: float) -> DataFrame:
@@ -301,10 +326,10 @@ def link_documents(
     rows = shingle_sets(texts, words, threshold, common).checkpoint()
     key = ["n", "digest", "digest2"]
     usable = rows.where(F.col("id").isNotNull() & (F.col("n") > 0))
-    classes = usable.groupBy(*key).agg(F.min("id").alias("id"), F.count("*").alias("texts")).checkpoint()
-    # A repeated id can stand for two classes; the index then holds both.
-    first = rows.join(classes.select("id", *key), ["id", *key], "left_semi").dropDuplicates(["id", *key])
-    links = jaccard_links(texts, first, words, threshold).distinct().checkpoint()
+    first = F.min(F.struct("id", "sketch", "listed")).alias("first")
+    sets = usable.groupBy(*key).agg(first, F.count("*").alias("texts")).select(*key, "texts", "first.*").checkpoint()
+    classes = sets.select(*key, "texts", "id")
+    links = jaccard_links(texts, sets, words, threshold).distinct().checkpoint()
 
     sizes = classes.groupBy("id").agg(F.sum("texts").alias("texts"))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
