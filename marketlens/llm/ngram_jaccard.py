@@ -9,9 +9,11 @@ reaches a threshold.  The join finds every such pair:
    one of these.  The lists of a shingle are cut into blocks of equal set size
    and position; a pair of blocks whose sizes or positions rule out the
    threshold is skipped whole.
-3. Each set is compared with its leader, the smallest candidate.  For two sets
-   with the same leader, the answers found for the leader bound their own
-   overlap; only pairs that these bounds leave open are compared in full.
+3. First, each set is compared only with the leader of its lists, the smallest
+   set it could link with.  Sets that link with their leader take over its
+   component.  Then all remaining pairs are compared, but none within a
+   component: its answer is known.  A large group of near copies so costs one
+   comparison for each copy, not one for each pair.
 
 Links become component ids through connected components.
 
@@ -41,8 +43,10 @@ SKETCH_LONGS = SKETCH_BITS // 64
 # Bits of the filter that finds the texts to compare in full, as a power of two.
 FILTER_POWER = 24
 # A shingle in this share of the texts, or more, goes last in the shared order.
-COMMON_SHARE = 0.004
+COMMON_SHARE = 0.0005
 PAIRS_AT_ONCE = 500_000
+# Shingles counted together to find common ones; more of them need more memory.
+COUNTED_AT_ONCE = 4_000_000
 
 
 def _lists(first: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -57,20 +61,29 @@ def common_shingles(texts: DataFrame, words: int, share: float = COMMON_SHARE) -
     average set size of shingles can pass, whatever the number of texts.
     """
 
+    def often(kept: list[np.ndarray], texts_here: int) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(kept), return_counts=True)
+        many = counts >= max(3, share * texts_here)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.append(hashes[many].view(np.int64), 0)),
+                pa.array(np.append(counts[many], 0)),
+                pa.array(np.append(np.zeros(many.sum(), dtype=np.int64), texts_here)),
+            ],
+            ["shingle", "n", "texts"],
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, texts_here = [], 0
         for batch in batches:
             for piece in text_pieces(batch.column(0)):
-                found, _ = shingle_hashes(words_of(piece), words)
-                hashes, counts = np.unique(found, return_counts=True)
-                often = counts >= max(3, share * len(piece.rows))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.append(hashes[often].view(np.int64), 0)),
-                        pa.array(np.append(counts[often], 0)),
-                        pa.array(np.append(np.zeros(often.sum(), dtype=np.int64), len(piece.rows))),
-                    ],
-                    ["shingle", "n", "texts"],
-                )
+                kept.append(shingle_hashes(words_of(piece), words)[0])
+                texts_here += len(piece.rows)
+                if sum(map(len, kept)) > COUNTED_AT_ONCE:
+                    yield often(kept, texts_here)
+                    kept, texts_here = [], 0
+        if kept:
+            yield often(kept, texts_here)
 
     # Shingle 0 carries the number of texts.
     sums = (
@@ -81,9 +94,8 @@ def common_shingles(texts: DataFrame, words: int, share: float = COMMON_SHARE) -
         .checkpoint()
     )
     total = sums.agg(F.max("texts")).first()[0] or 0
-    often = sums.where((F.col("n") >= F.lit(share * total / 2)) & (F.col("n") > 2)).toPandas()
-    often = often.sort_values(["n", "shingle"])
-    return often["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
+    found = sums.where((F.col("n") >= F.lit(share * total / 2)) & (F.col("n") > 2)).toPandas()
+    return found.sort_values(["n", "shingle"])["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
 
 
 def shingle_sets(texts: DataFrame, words: int, threshold: float, common: np.ndarray) -> DataFrame:
@@ -139,50 +151,77 @@ def shingle_sets(texts: DataFrame, words: int, threshold: float, common: np.ndar
     )
 
 
-def _pairs_of_lists(threshold: float):
-    """Pairs that may link, from index rows (shingle, n, place, id) sorted in that order."""
-
-    def pair(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        shingle, n, place, ids = rows
-        fresh = np.ones(len(shingle), dtype=bool)
-        fresh[1:] = (shingle[1:] != shingle[:-1]) | (n[1:] != n[:-1]) | (place[1:] != place[:-1])
-        first = np.append(np.flatnonzero(fresh), len(shingle))
-        count, head = np.diff(first), first[:-1]
-        shingle, n, place = shingle[head], n[head], place[head]
-        left = np.flatnonzero(count > 1)
-        step = 0
-        while True:
-            right = left + step
-            least = np.ceil(threshold / (1 + threshold) * (n[left] + n[right]) - 1e-9)
-            most = np.minimum(place[left], place[right]) + np.minimum(
-                n[left] - place[left], n[right] - place[right]
-            )
-            yield from expand(ids, head, count, left[most >= least], right[most >= least], step == 0)
-            step += 1
-            left = left if step > 1 else np.arange(len(head))
-            left = left[left + step < len(head)]
-            left = left[(shingle[left] == shingle[left + step]) & (n[left] >= threshold * n[left + step] - 1e-9)]
-            if not len(left):
-                return
-
-    def expand(ids, head, count, left, right, same):
-        made = count[left] * count[right]
-        at = 0
+def _can_link(n: np.ndarray, place: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float):
+    """Whether sets can reach the threshold if these places hold the first shingle they share.
+
+    Every pair that links has such a shingle in the lists, so it is found there.
+    """
+    least = np.ceil(threshold / (1 + threshold) * (n[left] + n[right]) - 1e-9)
+    return np.minimum(n[left] - place[left], n[right] - place[right]) >= least
+
+
+def _leader_pairs(rows: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Each set with the leader of its list, the set with the fewest rare shingles before this one.
+
+    In a group of near copies, that is the text the others derive from.
+    """
+    shingle, n, place, ids, _ = rows
+    order = np.lexsort((ids, n, place, shingle))
+    first = np.append(True, shingle[order[1:]] != shingle[order[:-1]])
+    leader = np.empty(len(ids), dtype=np.int64)
+    leader[order] = order[first][np.cumsum(first) - 1]
+    every = np.arange(len(ids))
+    near = np.minimum(n, n[leader]) >= threshold * np.maximum(n, n[leader]) - 1e-9
+    fits = near & (ids[leader] != ids) & _can_link(n, place, leader, every, threshold)
+    yield np.stack([ids[leader], ids])[:, fits]
+
+
+def _open_pairs(rows: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """All pairs of different components that may link, found by blocks of equal size and place."""
+    shingle, n, place, ids, label = rows
+    lists = np.append(np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])), len(shingle))
+    one_label = np.minimum.reduceat(label, lists[:-1]) == np.maximum.reduceat(label, lists[:-1])
+    rows = rows[:, ~np.repeat(one_label, np.diff(lists))]
+    if not rows.shape[1]:
+        return
+    shingle, n, place, ids, label = rows
+    fresh = np.ones(len(shingle), dtype=bool)
+    fresh[1:] = (shingle[1:] != shingle[:-1]) | (n[1:] != n[:-1]) | (place[1:] != place[:-1])
+    head = np.flatnonzero(fresh)
+    count = np.diff(np.append(head, len(shingle)))
+    shingle, n, place = shingle[head], n[head], place[head]
+    left = np.arange(len(head))
+    for step in range(len(head)):
+        left = left[left + step < len(head)]
+        left = left[(shingle[left] == shingle[left + step]) & (n[left] >= threshold * n[left + step] - 1e-9)]
+        if not len(left):
+            return
+        fits = left[_can_link(n, place, left, left + step, threshold)]
+        made = count[fits] * count[fits + step]
         ends = np.cumsum(made)
-        while at < len(left):
+        at = 0
+        while at < len(fits):
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE)))
-            part = np.repeat(np.arange(at, to), made[at:to])
-            nth = np.arange(len(part)) - np.repeat(np.cumsum(made[at:to]) - made[at:to], made[at:to])
-            x, y = nth // count[right[part]], nth % count[right[part]]
-            a, b = ids[head[left[part]] + x], ids[head[right[part]] + y]
-            keep = x < y if same else a != b
-            yield np.minimum(a, b)[keep], np.maximum(a, b)[keep]
+            part = np.repeat(fits[at:to], made[at:to])
+            nth = np.arange(len(part)) - np.repeat(ends[at:to] - made[at:to] - (ends[at] - made[at]), made[at:to])
+            a, b = head[part] + nth // count[part + step], head[part + step] + nth % count[part + step]
+            keep = (label[a] != label[b]) & ((a < b) | (step > 0))
+            yield np.stack([ids[a[keep]], ids[b[keep]]])
             at = to
 
+
+def candidate_pairs(sets: DataFrame, threshold: float, leaders: bool) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of sets that may link by what they list.
+
+    ``sets`` has ``(id, n, listed, label)``.  With ``leaders``, each set is
+    paired with leaders only; else all pairs whose labels differ are found.
+    """
+    find = _leader_pairs if leaders else _open_pairs
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((4, 0), dtype=np.int64)
+        rest = np.zeros((5, 0), dtype=np.int64)
         for batch in batches:
-            rows = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)])
+            rows = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(5)])
             rows = np.concatenate([rest, rows], axis=1)
             # The last list may go on in the next batch.
             whole = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
@@ -191,23 +230,22 @@ def _pairs_of_lists(threshold: float):
         yield from send(rest)
 
     def send(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if rows.shape[1] > 1:
-            for a, b in pair(rows):
-                if len(a):
-                    both = np.unique(np.stack([a, b]), axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
-    return run
-
-
-def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of classes that the index lists and their blocks leave possible."""
-    listed = sets.select(F.posexplode("listed").alias("place", "shingle"), "n", F.col("id"))
+        if rows.shape[1] < 2:
+            return
+        single = np.append(True, rows[0, 1:] != rows[0, :-1]) & np.append(rows[0, 1:] != rows[0, :-1], True)
+        rows = rows[:, ~single]
+        for pairs in find(rows, threshold) if rows.shape[1] else ():
+            if pairs.shape[1]:
+                pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    listed = sets.select(F.posexplode("listed").alias("place", "shingle"), "n", "id", "label")
     return (
-        listed.select("shingle", "n", F.col("place").cast("long").alias("place"), "id")
+        listed.select("shingle", "n", F.col("place").cast("long").alias("place"), "id", "label")
         .repartition("shingle")
         .sortWithinPartitions("shingle", "n", "place")
-        .mapInArrow(_pairs_of_lists(threshold), "a long, b long")
+        .mapInArrow(run, "a long, b long")
+        .where("a != b")
         .distinct()
     )
 
@@ -258,11 +296,8 @@ def _members(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     )
 
 
-def jaccard_links(texts: DataFrame, sets: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Every pair ``(a, b)``, ``a < b``, of classes whose sets reach the threshold.
-
-    ``sets`` has one row per class, under the id of one of its texts.
-    """
+def compare_sets(pairs: DataFrame, texts: DataFrame, sets: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The distinct pairs ``(a, b)`` whose sets reach the threshold."""
     sides = sets.select("id", "n", "sketch")
     a = sides.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("_a"))
     b = sides.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("_b"))
@@ -270,40 +305,36 @@ def jaccard_links(texts: DataFrame, sets: DataFrame, words: int, threshold: floa
     apart = sum(
         (F.bit_count(F.col("_a")[k].bitwiseXOR(F.col("_b")[k])) for k in range(SKETCH_LONGS)), F.lit(0)
     )
-    pairs = (
-        candidate_pairs(sets, threshold)
-        .join(a, "a")
+    need = _least_overlap(threshold)
+    close = (
+        pairs.join(a, "a")
         .join(b, "b")
-        .where(apart <= F.col("n_a") + F.col("n_b") - 2 * _least_overlap(threshold))
+        .where(apart <= F.col("n_a") + F.col("n_b") - 2 * need)
         .select("a", "b", "n_a", "n_b")
         .checkpoint()
     )
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    members = _members(texts, ids, words).checkpoint()
-
-    leaders = pairs.groupBy("b").agg(F.min("a").alias("leader"))
-    with_leader = pairs.join(leaders, "b")
-    led = _overlaps(with_leader.where(F.col("a") == F.col("leader")).drop("leader"), members).checkpoint()
-    of_a = led.select(
-        F.col("b").alias("a"), F.col("a").alias("_leader"), F.col("n_a").alias("_n"), F.col("overlap").alias("_oa")
-    )
-    of_b = led.select("b", F.col("a").alias("leader"), F.col("overlap").alias("_ob"))
-    rest = (
-        pairs.join(led.select("a", "b"), ["a", "b"], "left_anti")
-        .join(of_b, "b")
-        .join(of_a, "a", "left")
-        .withColumn("_same", F.coalesce(F.col("_leader") == F.col("leader"), F.lit(False)))
-    )
-    at_least = F.when(F.col("_same"), F.col("_oa") + F.col("_ob") - F.col("_n")).otherwise(F.lit(0))
-    at_most = F.when(
-        F.col("_same"),
-        F.least("_oa", "_ob") + F.least(F.col("n_a") - F.col("_oa"), F.col("n_b") - F.col("_ob")),
-    ).otherwise(F.least("n_a", "n_b"))
-    need = _least_overlap(threshold)
-    rest = rest.select("a", "b", "n_a", "n_b", at_least.alias("low"), at_most.alias("high"))
-    open_pairs = rest.where((F.col("low") < need) & (F.col("high") >= need)).select("a", "b", "n_a", "n_b")
-    compared = led.unionByName(_overlaps(open_pairs, members)).where(F.col("overlap") >= need)
-    return rest.where(F.col("low") >= need).select("a", "b").unionByName(compared.select("a", "b"))
+    ids = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
+    return _overlaps(close, _members(texts, ids, words)).where(F.col("overlap") >= need).select("a", "b").distinct()
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+    return connected_components(ends, edges)
+
+
+def jaccard_links(texts: DataFrame, sets: DataFrame, words: int, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all classes whose sets reach the threshold.
+
+    ``sets`` has one row per class, under the id of one of its texts.  Links
+    within a component that others already connect are left out.
+    """
+    alone = sets.withColumn("label", F.col("id"))
+    led = compare_sets(candidate_pairs(alone, threshold, leaders=True), texts, sets, words, threshold).checkpoint()
+    known = _components(led).select("id", F.col("label").alias("_label"))
+    labelled = sets.join(known, "id", "left").withColumn("label", F.coalesce("_label", "id"))
+    rest = compare_sets(candidate_pairs(labelled, threshold, leaders=False), texts, sets, words, threshold)
+    return led.unionByName(rest)
 
 
 def link_documents(
@@ -313,11 +344,12 @@ def link_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Shingle count, component and number of links of every document.
+    """Shingle count and component of every document.
 
-    Returns ``(<id_column>, n_shingles, component_id, n_links)`` with one row
+    Returns ``(<id_column>, n_shingles, component_id, n_equal)`` with one row
     per input row.  ``component_id`` is the smallest id that links lead to,
-    the document itself included.  ``n_links`` counts the linked texts.
+    the document itself included.  ``n_equal`` counts the texts with the same
+    set, itself included.
     ``id_column`` must hold integers.
     """
     checkpoint_root(documents.sparkSession)
@@ -331,36 +363,19 @@ def link_documents(
     classes = sets.select(*key, "texts", "id")
     links = jaccard_links(texts, sets, words, threshold).distinct().checkpoint()
 
-    sizes = classes.groupBy("id").agg(F.sum("texts").alias("texts"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = (
-        both.join(sizes.withColumnRenamed("id", "b"), "b")
-        .groupBy(F.col("a").alias("id"))
-        .agg(F.sum("texts").alias("near"))
-    )
     # An id that carries several texts joins their classes.
     member = rows.join(classes.select(*key, F.col("id").alias("class_id")), key, "left")
     shared = member.where(F.col("id").isNotNull() & F.col("class_id").isNotNull()).groupBy("id")
     shared = shared.agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b").select("a", "b")
-    edges = links.unionByName(shared).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-    labels = connected_components(ends, edges).select(F.col("id").alias("class_id"), "label")
-    facts = (
-        classes.select(*key, F.col("id").alias("class_id"), "texts")
-        .join(labels, "class_id", "left")
-        .join(near.withColumnRenamed("id", "class_id"), "class_id", "left")
-        .select(
-            *key,
-            F.coalesce("label", "class_id").alias("component_id"),
-            (F.col("texts") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
-        )
+    labels = _components(links.unionByName(shared)).select(F.col("id").alias("class_id"), "label")
+    facts = classes.join(labels, classes["id"] == labels["class_id"], "left").select(
+        *key, F.coalesce("label", "id").alias("component_id"), "texts"
     )
-    linked = F.col("id").isNotNull()
     return rows.select("id", *key).join(facts, key, "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
-        F.when(linked, F.coalesce("component_id", "id")).alias("component_id"),
-        F.when(linked, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.coalesce("texts", F.lit(1))).otherwise(1).alias("n_equal"),
     )
 
 
