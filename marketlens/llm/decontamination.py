@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.word_places import hash_filter, may_hold, places, plain_words, ready_to_join, word
+
 # Places of the hashed words in each mask.
 MASKS = ((0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 2, 5, 7, 8))
 SPAN = 9
@@ -30,59 +32,25 @@ SPAN = 9
 RUN = 13
 AGREE = 0.8
 REACH = RUN - SPAN
-# Bits of the seed filter, as a power of two.
-FILTER_POWER = 20
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-
-
-def _places(words: Column) -> Column:
-    """One struct for each word place: the place and the words a run around its seed can hold.
-
-    Fields ``w-4`` to ``w12`` count from the place and are NULL beyond the text.
-    """
-    padded = F.concat(F.array_repeat(F.lit(None).cast("string"), REACH), words)
-    shifted = [F.slice(padded, k + 1, F.greatest(F.size(padded) - k, F.lit(0))) for k in range(REACH + RUN)]
-    at = F.sequence(F.lit(0), F.size(words))
-    return F.arrays_zip(at.alias("at"), *[x.alias(f"w{k - REACH}") for k, x in enumerate(shifted)])
 
 
 def _seed(mask: int) -> Column:
-    return F.xxhash64(F.lit(mask), *[F.col(f"`w{k}`") for k in MASKS[mask]])
-
-
-def _bits(seed: Column) -> list[Column]:
-    """Three places of a seed hash in the filter."""
-    return [F.shiftrightunsigned(seed, k).bitwiseAND(F.lit((1 << FILTER_POWER) - 1)) for k in (0, 21, 42)]
+    return F.xxhash64(F.lit(mask), *[word(k) for k in MASKS[mask]])
 
 
 def benchmark_seeds(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """Every seed of every item, with its place, the words around it (``i-4`` to ``i12``) and the item's length."""
-    items = benchmark.select(F.col(id_column).alias("item_id"), _words(F.col(text_column)).alias("w"))
-    places = items.select("item_id", F.size("w").alias("item_length"), F.inline(_places(F.col("w"))))
-    places = places.where(F.col(f"`w{SPAN - 1}`").isNotNull())
-    return places.select(
+    items = benchmark.select(F.col(id_column).alias("item_id"), plain_words(F.col(text_column)).alias("w"))
+    rows = items.select("item_id", F.size("w").alias("item_length"), F.inline(places(F.col("w"), -REACH, RUN - 1)))
+    return rows.where(word(SPAN - 1).isNotNull()).select(
         F.explode(F.array(*[_seed(m) for m in range(len(MASKS))])).alias("seed"),
         "item_id",
         F.col("at").alias("item_at"),
         "item_length",
-        *[F.col(f"`w{k}`").alias(f"i{k}") for k in range(-REACH, RUN)],
+        *[word(k).alias(f"i{k}") for k in range(-REACH, RUN)],
     )
 
 
-def _seed_filter(seeds: DataFrame) -> Column:
-    """All seeds in one bit array of fixed size, as a constant."""
-    places = seeds.select(F.explode(F.array(*_bits(F.col("seed")))).alias("bit"))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
-    filled = places.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(mask).alias("bits"))
-    longs = ["0"] * (1 << (FILTER_POWER - 6))
-    for at, bits in filled.collect():
-        longs[at] = str(bits)
-    return F.split(F.lit(",".join(longs)), ",").cast("array<long>")
-
-
 def find_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -98,34 +66,27 @@ def find_overlaps(
     counted in words.  ``text_key`` is a hash of the id and text of the row.
     """
     seeds = benchmark_seeds(benchmark, item_column, item_text_column)
-    bits = _seed_filter(seeds)
-
-    def listed(seed: Column) -> Column:
-        known = [F.getbit(bits[F.shiftright(at, 6).cast("int")], (at % 64).cast("int")) == 1 for at in _bits(seed)]
-        return known[0] & known[1] & known[2]
+    bits = hash_filter(seeds.select("seed"))
 
     # One short row per word place keeps hashing and filtering in generated code.
     text = F.col(text_column)
-    places = documents.select(
+    rows = documents.select(
         F.col(id_column).alias("id"),
         row_key(F.col(id_column), text).alias("text_key"),
-        _words(text).alias("w"),
-    ).select("id", "text_key", F.inline(_places(F.col("w"))))
+        plain_words(text).alias("w"),
+    ).select("id", "text_key", F.inline(places(F.col("w"), -REACH, RUN - 1)))
     seeds_here = F.array(*[_seed(m) for m in range(len(MASKS))])
-    found = (
-        places.where(F.col(f"`w{SPAN - 1}`").isNotNull())
+    hits = (
+        rows.where(word(SPAN - 1).isNotNull())
         .withColumn("seed", F.explode(seeds_here))
-        .where(listed(F.col("seed")))
-        # The few hits of all scans are dealt out evenly; this also ends the scan's generated method, which
-        # the JVM would no longer compile if the comparison were part of it.
-        .hint("rebalance")
+        .where(may_hold(bits, F.col("seed")))
     )
     equal = {
-        k: F.coalesce((F.col(f"`w{k}`") == F.col(f"`i{k}`")).cast("int"), F.lit(0)) for k in range(-REACH, RUN)
+        k: F.coalesce((word(k) == F.col(f"`i{k}`")).cast("int"), F.lit(0)) for k in range(-REACH, RUN)
     }
     runs = [reduce(lambda x, y: x + y, [equal[k] for k in range(o, o + RUN)]) for o in range(-REACH, 1)]
     return (
-        found.join(seeds, "seed")
+        ready_to_join(hits).join(seeds, "seed")
         .withColumn("agreeing", F.greatest(*runs))
         .where(F.col("agreeing") >= F.lit(AGREE) * F.least(F.lit(RUN), F.col("item_length")))
         .withColumnRenamed("at", "word_at")
