@@ -43,7 +43,7 @@ SKETCH_LONGS = SKETCH_BITS // 64
 # Bits of the filter that finds the texts to compare in full, as a power of two.
 FILTER_POWER = 24
 # A shingle in this share of the texts, or more, goes last in the shared order.
-COMMON_SHARE = 0.0005
+COMMON_SHARE = 0.0002
 PAIRS_AT_ONCE = 500_000
 # Shingles counted together to find common ones; more of them need more memory.
 COUNTED_AT_ONCE = 4_000_000
@@ -63,7 +63,7 @@ def common_shingles(texts: DataFrame, words: int, share: float = COMMON_SHARE) -
 
     def often(kept: list[np.ndarray], texts_here: int) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(kept), return_counts=True)
-        many = counts >= max(3, share * texts_here)
+        many = counts >= max(2, share * texts_here)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.append(hashes[many].view(np.int64), 0)),
