@@ -10,10 +10,12 @@ the corpus is first cut into groups that no repeat crosses:
 2. Contexts whose anchor occurs once in the corpus hold no repeat.  A filter
    of fixed size drops them where the texts lie.
 3. Equal contexts collapse into one with a count, and are repeats as a whole.
-   The distinct contexts of an anchor come together.  A stack scan over the
-   common prefixes of their sorted suffixes yields the tree of common-prefix
-   intervals.  An interval whose suffixes follow different bytes is a maximal
-   repeat; all its occurrences are reported, not only neighbouring ones.
+   Where an anchor has several distinct contexts, these come together.  Their
+   suffix array holds the suffixes at which a repeat can begin: those that
+   share 200 bytes with another one and follow different bytes.  A stack scan
+   over the common prefixes of neighbours yields the tree of common-prefix
+   intervals, and each interval with different bytes before it is a maximal
+   repeat with all its occurrences, not only neighbouring ones.
 4. The occurrences spread back to all copies of their contexts.
 
 Repeats count overlapping occurrences and those within one text, and are
@@ -66,7 +68,11 @@ def contexts_of(texts: Texts) -> np.ndarray:
         places = np.arange(begin, end - ANCHOR + 1)
         hashes = span_hashes(running, places, places + ANCHOR)
         anchor = _sliding(hashes, WINDOWS, np.minimum, most)
+        # Only text that repeats itself keeps an anchor for longer; it is cut, so that contexts are short.
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        run = np.diff(np.append(first, len(anchor)))
+        more = np.repeat(first, -(-run // WINDOWS))
+        first = more + WINDOWS * (np.arange(len(more)) - np.searchsorted(more, more))
         last = np.append(first[1:], len(anchor)) - 1
         # Places that are the anchor of some window around them.
         around = np.concatenate([np.zeros(WINDOWS - 1, np.uint64), anchor, np.zeros(WINDOWS - 1, np.uint64)])
@@ -79,10 +85,6 @@ def contexts_of(texts: Texts) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def _ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1].astype(np.uint64)
-
-
 def maximal_repeats(data: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Maximal repeats of some strings as (length, places of all occurrences).
 
@@ -90,28 +92,34 @@ def maximal_repeats(data: np.ndarray, start: np.ndarray) -> Iterator[tuple[int,
     and have ``LENGTH`` bytes or more.  The bytes before a string are unknown
     and count as different from all others.
     """
-    size = np.diff(start)
-    padded = np.append(data, np.zeros(LENGTH + 8, dtype=np.uint8))
-    eight = np.zeros(len(data) + LENGTH, dtype=np.uint64)
-    for k in range(8):
-        eight = eight << np.uint64(8) | padded[k : k + len(eight)]
-    levels = {8: _ranks(eight)}
-    for width in (8, 16, 32, 64):
-        ranks = levels[width]
-        levels[2 * width] = _ranks(ranks[:-width] << np.uint64(32) | ranks[width:])
-    left = np.repeat(start[1:], size) - np.arange(len(data))
-    suffixes = np.flatnonzero(left >= LENGTH)
-    whole = levels[128][suffixes] << np.uint64(32) | levels[128][suffixes + LENGTH - 128]
-    order = np.argsort(whole, kind="stable")
-    whole = whole[order]
-    fresh = np.append(True, whole[1:] != whole[:-1])
-    alone = fresh & np.append(fresh[1:], True)
-    suffixes, group = suffixes[order][~alone], np.cumsum(fresh)[~alone]
+    left = np.repeat(start[1:], np.diff(start)) - np.arange(len(data))
+    places = np.flatnonzero(left >= LENGTH)
+    hashes = span_hashes(prefix_hashes(data), places, places + LENGTH)
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[start] = True
+    # Suffixes with equal first bytes lie together; a class is left out if all of them go on to the left.
+    order = np.argsort(hashes)
+    places, hashes = places[order], hashes[order]
+    before = np.where(starts[places], -1 - places, data[places - 1].astype(np.int64))
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(places) else places
+    if not len(first):
+        return
+    diverse = np.minimum.reduceat(before, first) != np.maximum.reduceat(before, first)
+    count = np.diff(np.append(first, len(places)))
+    group = np.repeat(np.arange(len(first)), count)
+    kept = np.repeat(diverse, count)
+    suffixes, group = places[kept], group[kept]
     if not len(suffixes):
         return
-    # Sort on by what follows the first bytes, then measure the common prefixes of neighbours.
-    rest = [np.minimum(suffixes + LENGTH + k, len(data)) for k in (96, 64, 32, 0)]
-    suffixes = suffixes[np.lexsort((*(levels[32][np.minimum(r, len(levels[32]) - 1)] for r in rest), group))]
+    padded = np.append(data, np.zeros(2 * LENGTH, dtype=np.uint8))
+    following = []
+    for k in range(0, WINDOWS + 7, 8):
+        eight = np.zeros(len(suffixes), dtype=np.uint64)
+        for j in range(8):
+            eight = eight << np.uint64(8) | padded[suffixes + LENGTH + k + j]
+        following.append(eight)
+    order = np.lexsort((*following[::-1], group))
+    suffixes, group = suffixes[order], group[order]
     a, b = suffixes[:-1], suffixes[1:]
     common = np.where(group[:-1] == group[1:], LENGTH, 0)
     most = np.minimum(left[a], left[b])
@@ -121,8 +129,6 @@ def maximal_repeats(data: np.ndarray, start: np.ndarray) -> Iterator[tuple[int,
         same = (padded[x] == padded[y]) & (common[going] < most[going])
         common[np.flatnonzero(going)[same]] += 1
         going[np.flatnonzero(going)[~same]] = False
-    starts = np.zeros(len(data) + 1, dtype=bool)
-    starts[start] = True
     before = np.where(starts[suffixes], -1 - suffixes, padded[suffixes - 1].astype(np.int64))
     # Intervals of the tree are closed when the common prefix gets shorter.
     stack = [(0, 0)]
@@ -146,10 +152,6 @@ def _covered_parts(batch: pd.DataFrame) -> pd.DataFrame:
     for length, places in maximal_repeats(data, start):
         np.add.at(edge, places, 1)
         np.subtract.at(edge, places + length, 1)
-    # A context with copies is covered as a whole.
-    copied = batch["n"].to_numpy() > 1
-    np.add.at(edge, start[:-1][copied], 1)
-    np.subtract.at(edge, start[1:][copied], 1)
     covered = np.cumsum(edge)[:-1] > 0
     first = np.append(True, ~covered[:-1]) & covered
     first[start[:-1]] = covered[start[:-1]]
@@ -179,17 +181,22 @@ def _anchor_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _covered_parts(rest)
 
 
-def _anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """Which anchors occur again, as a packed bit array of fixed size."""
-    slot = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_POWER) - 1))
+def _hash_filter(hashes: DataFrame) -> np.ndarray:
+    """The values of column ``hash`` as a packed bit array of fixed size."""
+    slot = F.col("hash").bitwiseAND(F.lit((1 << FILTER_POWER) - 1))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    again = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    filled = again.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toPandas()
+    filled = hashes.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toPandas()
     bits = np.zeros((1 << FILTER_POWER) // 64, dtype=np.int64)
     bits[filled["at"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
     return bits
 
 
+def _held(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a filter may hold."""
+    slot = hashes & np.uint64((1 << FILTER_POWER) - 1)
+    return (packed.view(np.uint64)[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def repeated_parts(texts: DataFrame) -> DataFrame:
     """Parts of texts that long repeats cover: ``(key, start, end)``, which may overlap.
 
@@ -207,49 +214,61 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
                 n = np.bincount(where, weights=1 + found[5].astype(float), minlength=len(anchors)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
-    again = spark.sparkContext.broadcast(
-        _anchor_filter(texts.select("text").mapInArrow(name_anchors, "anchor long, n long"))
-    )
+    anchors = texts.select("text").mapInArrow(name_anchors, "anchor long, n long")
+    repeated = anchors.groupBy(F.col("anchor").alias("hash")).agg(F.sum("n").alias("n")).where("n > 1")
+    again = spark.sparkContext.broadcast(_hash_filter(repeated))
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(again.value.view(np.uint8), bitorder="little").astype(bool)
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for piece in text_pieces(batch.column(1)):
                 found = contexts_of(piece)
-                found = found[:, bits[(found[3] & np.uint64((1 << FILTER_POWER) - 1)).astype(np.int64)]]
+                found = found[:, _held(again.value, found[3])]
                 text, start, end = found[:3].astype(np.int64)
-                # Equal contexts of a piece bring their bytes once.
-                fresh = np.zeros(len(text), dtype=bool)
-                fresh[np.unique(found[4], return_index=True)[1]] = True
-                begin = piece.start[text]
-                held = [
-                    piece.data[b + s : b + e].tobytes() if f else None
-                    for b, s, e, f in zip(begin.tolist(), start.tolist(), end.tolist(), fresh.tolist(), strict=True)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys[piece.rows[text]]),
-                        pa.array(start),
-                        pa.array(found[3].view(np.int64)),
-                        pa.array(found[4].view(np.int64)),
-                        pa.array(held, pa.binary()),
-                    ],
-                    ["key", "at", "anchor", "context", "bytes"],
-                )
-
-    contexts = texts.select("key", "text").mapInArrow(
-        cut_contexts, "key long, at long, anchor long, context long, bytes binary"
-    ).checkpoint()
-    distinct = contexts.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.max("bytes").alias("bytes"))
+                columns = [keys[piece.rows[text]], start, end - start, *found[3:].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], context_names)
+
+    context_names = ["key", "at", "size", "anchor", "context", "again"]
+    contexts = (
+        texts.select("key", "text")
+        .mapInArrow(cut_contexts, ", ".join(f"{name} long" for name in context_names))
+        .checkpoint()
+    )
+    distinct = (
+        contexts.groupBy("anchor", "context")
+        .agg(F.count("*").alias("n"), F.max("size").alias("size"), F.max("again").alias("again"))
+        .checkpoint()
+    )
+    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+    mixed = mixed.where("n > 1 or again > 0").select("anchor")
+    unlike = spark.sparkContext.broadcast(
+        _hash_filter(distinct.join(mixed, "anchor", "left_semi").select(F.col("context").alias("hash")))
+    )
+
+    def fetch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_pieces(batch.column(0)):
+                found = contexts_of(piece)
+                found = found[:, np.unique(found[4], return_index=True)[1]]
+                found = found[:, _held(unlike.value, found[4]) & _held(again.value, found[3])]
+                begin = piece.start[found[0].astype(np.int64)]
+                bounds = (begin + found[1:3].astype(np.int64)).T.tolist()
+                held = pa.array([piece.data[a:b].tobytes() for a, b in bounds], pa.binary())
+                hashes = [pa.array(c) for c in found[3:5].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*hashes, held], ["anchor", "context", "bytes"])
+
     covered = (
-        distinct.repartition("anchor")
+        texts.select("text")
+        .mapInArrow(fetch_bytes, "anchor long, context long, bytes binary")
+        .repartition("anchor")
+        .dropDuplicates(["anchor", "context"])
         .sortWithinPartitions("anchor")
         .mapInPandas(_anchor_groups, "anchor long, context long, start long, end long")
     )
+    copied = distinct.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
     return (
         contexts.select("key", "at", "anchor", "context")
-        .join(covered, ["anchor", "context"])
+        .join(covered.unionByName(copied), ["anchor", "context"])
         .select("key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
     )
 
