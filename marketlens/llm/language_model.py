@@ -129,9 +129,14 @@ class Trainer:
                 rows = rows[part]
                 step = -np.exp(_log_softmax(table, rows))
                 step[np.arange(len(rows)), target[part]] += 1
-                used, where = np.unique(rows.ravel(), return_inverse=True)
-                each = np.repeat(step, rows.shape[1], axis=0)
-                gradient = np.stack([np.bincount(where, each[:, k], len(used)) for k in range(16)], axis=1)
+                used = np.flatnonzero(np.bincount(rows.ravel(), minlength=len(table)))
+                where = np.empty(len(table), dtype=np.int64)
+                where[used] = np.arange(len(used))
+                columns = [np.ascontiguousarray(where[rows[:, j]]) for j in range(rows.shape[1])]
+                each = np.ascontiguousarray(step.T, dtype=np.float64)
+                gradient = np.stack(
+                    [sum(np.bincount(c, each[k], len(used)) for c in columns) for k in range(16)], axis=1
+                )
                 seen[used] += gradient**2
                 table[used] += RATE * gradient / np.sqrt(seen[used])
         self.tokens += len(tokens.text)
@@ -256,15 +261,14 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
                 rows, given = row_numbers[piece.rows], batch.column(2).slice(int(piece.rows[0]), n)
                 # One line for each text, under a word of its own, then one for each rare word of a text.
                 rare = np.flatnonzero(~frequent)
-                pairs, times = np.unique(
-                    np.stack([tokens.text[rare].astype(np.uint64), tokens.hashes[rare]]), axis=1, return_counts=True
-                ) if len(rare) else (np.zeros((2, 0), np.uint64), np.zeros(0, np.int64))
-                own = pairs[0].astype(np.int64)
+                pair = tokens.hashes[rare] ^ mix(tokens.text[rare].astype(np.uint64))
+                _, once, times = np.unique(pair, return_index=True, return_counts=True)
+                own, words_here = tokens.text[rare[once]], tokens.hashes[rare[once]]
                 line = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(len(times), kind)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.append(rows, rows[own])),
-                        pa.array(np.append(mix(rows.view(np.uint64)), pairs[1]).view(np.int64)),
+                        pa.array(np.append(mix(rows.view(np.uint64)), words_here).view(np.int64)),
                         pa.array(np.append(np.zeros(n, dtype=np.int64), times)),
                         pa.array(np.append(trains[piece.rows], trains[piece.rows][own])),
                         line(given, given.type),
