@@ -32,7 +32,7 @@ SQL_FUNCTIONS = {
         r"""CASE WHEN regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))[Mk]\z', 1) <> '' THEN
               try_cast(
                 try_cast(regexp_extract(s, r'^((?:[0-9]+\.?[0-9]*|\.[0-9]+))[Mk]\z', 1) AS DECIMAL(32,12))
-                * CASE WHEN endswith(s, 'M') THEN 1024 ELSE 1 END
+                * CAST(CASE WHEN endswith(s, 'M') THEN 1024 ELSE 1 END AS DECIMAL(4,0))
               AS DECIMAL(18,3))
             END""",
     ),

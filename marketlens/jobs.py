@@ -447,10 +447,15 @@ def _feed_tables(spark: SparkSession, data_dir: str):
         tables = FeedTables(f"{root}/tables")
         _FEED_RUNS[key] = (tables, f"{root}/checkpoint")
     tables, checkpoint = _FEED_RUNS[key]
-    run_feed_ingest(feed_stream(spark, data_dir, "listing_feed.parquet"), tables, checkpoint)
+    run_feed_ingest(feed_stream(spark, _feed_path(data_dir)), tables, checkpoint)
     return tables
 
 
+def _feed_path(data_dir: str) -> str:
+    """The feed table as a pattern, which a stream reads alike whether it is one file or a folder of them."""
+    return f"{data_dir}/listing_feed.parque[t]"
+
+
 def ingest_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, drop redeliveries and quarantine, land valid events."""
     from marketlens.streaming.feed_stream import read_events
@@ -492,7 +497,7 @@ def feed_windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> D
     from marketlens.streaming.feed_stream import feed_stream, windowed_counts_with_watermark
 
     root = shared_dir(spark, "feed_windows")
-    counts = windowed_counts_with_watermark(feed_stream(spark, data_dir, "listing_feed.parquet"))
+    counts = windowed_counts_with_watermark(feed_stream(spark, _feed_path(data_dir)))
     query = (
         counts.writeStream.format("parquet")
         .outputMode("append")

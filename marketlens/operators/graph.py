@@ -61,7 +61,6 @@ def one_edit_links(keys: DataFrame, key: str = "key", min_length: int = 8) -> Da
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -77,7 +76,7 @@ def connected_components(
     )
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label")
         )
@@ -94,10 +93,7 @@ def connected_components(
         )
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
+            return labels
 
 
 # Largest node count for which a rank vector is broadcast to every task.
@@ -192,5 +188,7 @@ def pagerank(
         x = updated
         if moved is not None and moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     total = x.select(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))

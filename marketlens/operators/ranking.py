@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def top_k(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
@@ -125,9 +126,23 @@ def summary_stats(df: DataFrame, value: str, stats: Sequence[str], by: Sequence[
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def _range_tagged(df: DataFrame, order: Column) -> DataFrame:
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, order).withColumn("_part", F.spark_partition_id())
+def _range_tagged(df: DataFrame, value: str, descending: bool) -> DataFrame:
+    """Number rows by value range in ``_part``: later parts hold later values, equal values share a part.
+
+    The bounds are computed once, so every use of the result sees the same
+    parts.  ``value`` is numeric; NULLs come last in descending order and
+    first in ascending order.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [k / parts for k in range(1, parts)]
+    found = df.agg(F.percentile_approx(F.col(value), shares, 10 * parts)).first()[0] if shares else None
+    kind = df.schema[value].dataType
+    bounds = F.array(*[F.lit(x).cast(kind) for x in sorted(set(found or ()))]).cast(ArrayType(kind))
+    if descending:
+        part = F.when(F.col(value).isNull(), parts).otherwise(F.size(F.filter(bounds, lambda x: x > F.col(value))))
+    else:
+        part = F.when(F.col(value).isNull(), -1).otherwise(F.size(F.filter(bounds, lambda x: x < F.col(value))))
+    return df.withColumn("_part", part)
 
 
 def _partition_offsets(tagged: DataFrame, value: Column) -> DataFrame:
@@ -140,11 +155,11 @@ def _partition_offsets(tagged: DataFrame, value: Column) -> DataFrame:
 def with_global_rank(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     """Rank rows by ``value`` descending (ties share a rank) without a single-task window.
 
-    Rows are range-partitioned by the value, so equal values share a
-    partition; each partition ranks its own rows and adds the number of rows
-    in earlier partitions, read from a table with one row per partition.
+    Rows are split into ranges of the value, so equal values share a
+    part; each part ranks its own rows and adds the number of rows
+    in earlier parts, read from a table with one row per part.
     """
-    tagged = _range_tagged(df, F.desc(value))
+    tagged = _range_tagged(df, value, descending=True)
     offsets = _partition_offsets(tagged, F.lit(1))
     local = F.rank().over(Window.partitionBy("_part").orderBy(F.desc(value)))
     ranked = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
@@ -155,7 +170,7 @@ def with_global_rank(df: DataFrame, value: str, name: str = "rank") -> DataFrame
 
 def with_running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Running sum of ``value`` in ascending ``order`` (unique keys) without a single-task window."""
-    tagged = _range_tagged(df, F.asc(order))
+    tagged = _range_tagged(df, order, descending=False)
     offsets = _partition_offsets(tagged, F.col(value))
     local = F.sum(value).over(
         Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -187,7 +187,7 @@ def category_installs_year_over_year(apps: DataFrame) -> DataFrame:
     totals = apps.groupBy("category", "year").agg(F.sum("installs").alias("total_installs"))
     previous = totals.select(
         F.col("category").alias("_pc"),
-        (F.col("year") + 1).alias("_py"),
+        (F.col("year").cast("bigint") + 1).alias("_py"),
         F.col("total_installs").alias("prev_year_installs"),
     )
     joined = totals.join(
@@ -279,7 +279,7 @@ def category_rating_drift(apps: DataFrame) -> DataFrame:
     )
     previous = means.select(
         F.col("category").alias("_pc"),
-        (F.col("year") + 1).alias("_py"),
+        (F.col("year").cast("bigint") + 1).alias("_py"),
         F.col("avg_rating").alias("prev_avg_rating"),
     )
     joined = means.join(

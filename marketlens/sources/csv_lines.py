@@ -23,7 +23,8 @@ from marketlens.schema import CSV_HEADER, RAW_COLUMNS
 # without commas or quotes.  Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_FIELDS = rf"(?:^|,)({_FIELD})"
+# Fields of a line with one more comma in front, so that an empty first field is found like any other.
+_FIELDS = rf",({_FIELD})"
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -56,7 +57,7 @@ def classify_lines(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
         .withColumn("_well_formed", F.col("_body").rlike(_LINE))
         .withColumn(
             "fields",
-            F.when(F.col("_well_formed"), F.regexp_extract_all(F.col("_body"), F.lit(_FIELDS), 1)),
+            F.when(F.col("_well_formed"), F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit(_FIELDS), 1)),
         )
     )
     status = (
