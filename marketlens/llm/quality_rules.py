@@ -122,26 +122,20 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def score_documents(
-    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text"
-) -> DataFrame:
-    """Documents with their counts, ``base_failed``, ``kept`` and ``failed_rules``.
-
-    ``base_failed`` marks texts with under ten words or with over a fifth of
-    their words in repeated five-word windows.  ``kept`` is true when that is
-    false and every rule holds.  ``failed_rules`` lists the names of the rules
-    that fail.  Columns of the same names are replaced.
-    """
-    m = "_measures"
-    words, lines = F.col(m)["words"], F.col(m)["lines"]
+def judge(m: Column, rules: tuple[Rule, ...]) -> tuple[Column, Column]:
+    """``base_failed`` and the names of the rules that fail, from :func:`text_measures`."""
+    words, lines = m["words"], m["lines"]
     n_words = words["n_words"]
-    share = lambda part, whole: part / F.greatest(whole, F.lit(1))
+
+    def share(part: Column, whole: Column) -> Column:
+        return part / F.greatest(whole, F.lit(1))
+
     measures = {
         "n_words": n_words,
         "repeat_share": share(words["n_repeat_words"], n_words),
-        "mean_word_chars": share(F.col(m)["word_chars"], n_words),
-        "symbols_per_word": share(F.col(m)["n_symbols"], n_words),
-        "capital_share": share(F.col(m)["n_capitals"], F.col(m)["word_chars"]),
+        "mean_word_chars": share(m["word_chars"], n_words),
+        "symbols_per_word": share(m["n_symbols"], n_words),
+        "capital_share": share(m["n_capitals"], m["word_chars"]),
         # One more than counted, so that a few words without any still pass.
         "stop_word_share": share(words["n_stop_words"] + 1, n_words),
         "repeated_line_share": share(lines["n_dup_lines"], lines["n_lines"]),
@@ -155,31 +149,49 @@ def score_documents(
         if rule.most is not None:
             fails = fails | (value > F.lit(rule.most))
         broken.append(F.when(fails, F.lit(rule.name)))
-    base_failed = (n_words < 10) | (100 * words["n_repeat_words"] > 20 * n_words)
     failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return (n_words < 10) | (100 * words["n_repeat_words"] > 20 * n_words), failed
+
+
+def score_documents(
+    documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text"
+) -> DataFrame:
+    """Documents with their counts, ``base_failed``, ``kept`` and ``failed_rules``.
+
+    ``base_failed`` marks texts with under ten words or with over a fifth of
+    their words in repeated five-word windows.  ``kept`` is true when that is
+    false and every rule holds.  ``failed_rules`` lists the names of the rules
+    that fail.  Columns of the same names are replaced.
+    """
+    m = F.col("_measures")
+    base_failed, failed = judge(m, rules)
     return (
-        documents.withColumn(m, text_measures(F.col(text_column)))
+        documents.withColumn("_measures", text_measures(F.col(text_column)))
         .withColumns(
             {
-                "n_words": n_words,
-                "word_chars": F.col(m)["word_chars"],
-                "n_symbols": F.col(m)["n_symbols"],
-                "n_dup_lines": lines["n_dup_lines"],
-                "n_repeat_words": words["n_repeat_words"],
+                "n_words": m["words"]["n_words"],
+                "word_chars": m["word_chars"],
+                "n_symbols": m["n_symbols"],
+                "n_dup_lines": m["lines"]["n_dup_lines"],
+                "n_repeat_words": m["words"]["n_repeat_words"],
                 "base_failed": base_failed,
                 "failed_rules": failed,
             }
         )
-        .drop(m)
+        .drop("_measures")
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
 
 
 def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
     """Documents that pass, with their own columns only."""
-    own = F.struct(*[F.col(f"`{name}`") for name in documents.columns])
-    scored = score_documents(documents.select(own.alias("_row"), F.col(text_column).alias("_text")), rules, "_text")
-    return scored.where("kept").select("_row.*")
+
+    def passes(m: Column) -> Column:
+        base_failed, failed = judge(m, rules)
+        return ~base_failed & (F.size(failed) == 0)
+
+    # A filter on columns would measure the text again for each rule.
+    return documents.where(_let(text_measures(F.col(text_column)), passes))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
