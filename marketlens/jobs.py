@@ -14,32 +14,16 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import parsers as P
 from marketlens.operators import cleaning
-from marketlens.operators.junk import junk_spec
 from marketlens.plans import reports
 from marketlens.sources.tables import junk_values, raw_listings
 
 
-_JUNK_SPECS: dict[tuple[str, str, bool], object] = {}
-
-
-def _junk(spark: SparkSession, data_dir: str, strict: bool = False):
-    """The junk list of ``data_dir``, read once per application.
-
-    The junk list is a small fixed lookup table, so the jobs of one
-    application share its literal form instead of re-reading it per query.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, strict)
-    if key not in _JUNK_SPECS:
-        _JUNK_SPECS[key] = junk_spec(junk_values(spark, data_dir), strict=strict)
-    return _JUNK_SPECS[key]
-
-
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    return cleaning.clean_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir))
 
 
 def _strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings_strict(raw_listings(spark, data_dir), _junk(spark, data_dir, strict=True))
+    return cleaning.clean_listings_strict(raw_listings(spark, data_dir), junk_values(spark, data_dir))
 
 
 # Cleaning and column jobs -------------------------------------------------
@@ -66,7 +50,7 @@ def clean_listings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows whose checked columns are present and hold no junk value."""
-    return cleaning.drop_sentinels(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    return cleaning.drop_sentinels(raw_listings(spark, data_dir), junk_values(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +65,7 @@ def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw rows the default cleaning drops, with the first failed check, as a table."""
-    rows = cleaning.quarantine_listings(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    rows = cleaning.quarantine_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir))
     return _land(rows, "quarantine_listings")
 
 
@@ -235,7 +219,7 @@ def clean_listings_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning in SQL: view ``df`` in, view ``apps`` out."""
     from marketlens.plans.sql_reports import clean_listings_sql as clean_sql, publish_views
 
-    publish_views(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    publish_views(raw_listings(spark, data_dir), junk_values(spark, data_dir))
     return clean_sql(spark)
 
 
@@ -259,7 +243,7 @@ def normalize_fields_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sql_apps(spark: SparkSession, data_dir: str) -> None:
     from marketlens.plans.sql_reports import clean_listings_sql as clean_sql, publish_views
 
-    publish_views(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    publish_views(raw_listings(spark, data_dir), junk_values(spark, data_dir))
     clean_sql(spark)
 
 
@@ -304,14 +288,14 @@ def listing_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default program: clean once, all twelve reports, as one table."""
     from marketlens.plans.suite import run_report_suite
 
-    return _report_program(*run_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir)))
+    return _report_program(*run_report_suite(raw_listings(spark, data_dir), junk_values(spark, data_dir)))
 
 
 def listing_report_suite_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL program: views, SQL functions and twelve unlimited SQL reports."""
     from marketlens.plans.suite import run_sql_report_suite
 
-    return _report_program(*run_sql_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir)))
+    return _report_program(*run_sql_report_suite(raw_listings(spark, data_dir), junk_values(spark, data_dir)))
 
 
 def listing_report_suite_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +303,7 @@ def listing_report_suite_strict(spark: SparkSession, data_dir: str) -> DataFrame
     from marketlens.plans.suite import run_strict_report_suite
 
     return _report_program(
-        *run_strict_report_suite(raw_listings(spark, data_dir), _junk(spark, data_dir, strict=True))
+        *run_strict_report_suite(raw_listings(spark, data_dir), junk_values(spark, data_dir))
     )
 
 
@@ -351,7 +335,7 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values that are not junk yet fail to parse."""
     from marketlens.operators.profiling import parse_failures as run
 
-    return run(raw_listings(spark, data_dir), _junk(spark, data_dir))
+    return run(raw_listings(spark, data_dir), junk_values(spark, data_dir))
 
 
 def exact_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,9 +574,9 @@ def stratified_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned listings partitioned by year to the shared folder; rows per year."""
     from marketlens.plans.publish import publish_clean_listings as run
-    from marketlens.session import shared_dir
+    from marketlens.session import published_path
 
-    return run(_clean(spark, data_dir), f"{shared_dir(spark, 'published')}/clean_listings")
+    return run(_clean(spark, data_dir), published_path(spark, data_dir, "clean_listings"))
 
 
 category_rating_drift = _breakdown("category_rating_drift")

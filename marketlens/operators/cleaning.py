@@ -12,40 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import parsers as P
-from marketlens.operators.junk import JunkSpec, junk_flag_columns, junk_spec, with_junk_flags
+from marketlens.operators.junk import with_junk_flags, without_junk
 from marketlens.schema import CHECKED_COLUMNS, RAW_COLUMNS, STRICT_COLUMNS
 
 
-def _spec(junk: DataFrame | JunkSpec, strict: bool) -> JunkSpec:
-    return junk if isinstance(junk, JunkSpec) else junk_spec(junk, strict=strict)
-
-
-def drop_sentinels(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
+def drop_sentinels(raw: DataFrame, junk: DataFrame) -> DataFrame:
     """Keep raw rows whose seven checked columns are non-NULL and not junk.
 
     Comparison is exact: case-sensitive and untrimmed.  Repeated rows stay.
     """
-    spec = _spec(junk, strict=False)
-    if spec.inline is not None:
-        return raw.where(_clean_predicate(spec))
-    flagged = with_junk_flags(raw, spec)
-    keep = F.lit(True)
-    for c in CHECKED_COLUMNS:
-        keep = keep & F.col(c).isNotNull() & ~F.col("_junk_" + c)
-    return flagged.where(keep).select(*raw.columns)
-
-
-def _clean_predicate(spec: JunkSpec, source: dict | None = None) -> F.Column:
-    """Every checked column present and off its junk list (inline junk lists only)."""
-    keep = None
-    for c in CHECKED_COLUMNS:
-        value = (source or {}).get(c, F.col(c))
-        part = value.isNotNull()
-        values = spec.inline.get(c, ())
-        if values:
-            part = part & ~value.isin(list(values))
-        keep = part if keep is None else keep & part
-    return keep
+    return without_junk(raw, junk)
 
 
 def drop_incomplete(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -76,23 +52,7 @@ def parse_listing_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def keep_complete(parsed: DataFrame, required: list[str]) -> DataFrame:
-    """Keep rows whose ``required`` columns are all non-NULL, parsing each value once.
-
-    A plain filter on parsed columns is pushed below the projection that
-    parses them, so every parser would run twice (once to test, once to
-    output).  Emitting each row as a zero- or one-element array and
-    exploding it keeps test and output in one projection, where common
-    subexpressions are evaluated once.
-    """
-    keep = F.lit(True)
-    for c in required:
-        keep = keep & F.col(c).isNotNull()
-    row = F.struct(*[F.col(c) for c in parsed.columns])
-    return parsed.select(F.inline(F.when(keep, F.array(row)).otherwise(F.array())))
-
-
-def clean_listings(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
+def clean_listings(raw: DataFrame, junk: DataFrame) -> DataFrame:
     """Default cleaning: drop junk rows, parse fields, drop unreadable rows.
 
     A row is dropped when a checked column is NULL or junk, or when its size,
@@ -100,27 +60,17 @@ def clean_listings(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
     count stays as NULL.  ``category`` is the raw genres text, unsplit.
     """
     kept = drop_sentinels(raw, junk)
-    return keep_complete(parse_listing_columns(kept), ["size_kb", "installs", "price", "year"])
+    return parse_listing_columns(kept).dropna(how="any", subset=["size_kb", "installs", "price", "year"])
 
 
-def clean_listings_strict(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
+def clean_listings_strict(raw: DataFrame, junk: DataFrame) -> DataFrame:
     """Strict cleaning: complete rows only, trimmed, junk-free, with a real date.
 
-    Every junk value counts here, including those marked ``strict_only``:
-    pass the junk table, or a specification built with ``strict=True``.
+    Every junk value counts here, including those marked ``strict_only``.
     Adds ``is_free`` (false only for ``Paid``) and ``updated_on``; ``year`` is
     the year of that date.
     """
-    spec = _spec(junk, strict=True)
-    trimmed = trim_strings(drop_incomplete(raw))
-    if spec.inline is not None:
-        kept = trimmed.where(_clean_predicate(spec))
-    else:
-        flagged = with_junk_flags(trimmed, spec)
-        keep = F.lit(True)
-        for c in junk_flag_columns():
-            keep = keep & ~F.col(c)
-        kept = flagged.where(keep)
+    kept = without_junk(trim_strings(drop_incomplete(raw)), junk, strict=True)
     parsed = kept.select(
         F.col("app"),
         P.parse_rating("rating").alias("rating"),
@@ -136,7 +86,7 @@ def clean_listings_strict(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFra
         P.free_flag("type").alias("is_free"),
     )
     parsed = parsed.withColumn("year", F.year("updated_on")).select(*STRICT_COLUMNS)
-    return keep_complete(parsed, ["size_kb", "installs", "price", "updated_on"])
+    return parsed.dropna(how="any", subset=["size_kb", "installs", "price", "updated_on"])
 
 
 # Reasons for dropping a row, in the order the checks run.
@@ -157,22 +107,20 @@ def _reason_expr() -> F.Column:
     return branches
 
 
-def quarantine_listings(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
+def quarantine_listings(raw: DataFrame, junk: DataFrame) -> DataFrame:
     """Every raw row the default cleaning drops, with the first check it fails.
 
     The reason is ``null:<column>`` or ``junk:<column>`` for the seven checked
     columns in turn, then ``unreadable:<column>`` for size, installs, price and
     last_updated.  Rows and clean rows together make up the raw table.
     """
-    spec = _spec(junk, strict=False)
-    flagged = with_junk_flags(raw, spec).withColumn("reason", _reason_expr())
+    flagged = with_junk_flags(raw, junk).withColumn("reason", _reason_expr())
     return flagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
 
 
-def clean_with_quarantine(raw: DataFrame, junk: DataFrame | JunkSpec) -> tuple[DataFrame, DataFrame]:
-    """The cleaned table and the quarantine of dropped rows, from one junk specification."""
-    spec = _spec(junk, strict=False)
-    return clean_listings(raw, spec), quarantine_listings(raw, spec)
+def clean_with_quarantine(raw: DataFrame, junk: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned table and the quarantine of dropped rows, from one junk list."""
+    return clean_listings(raw, junk), quarantine_listings(raw, junk)
 
 
 def materialize(apps: DataFrame) -> DataFrame:

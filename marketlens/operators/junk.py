@@ -1,99 +1,55 @@
 """Known junk values and the per-column flags that mark them.
 
-The junk list is a small, fixed table.  When it is small enough (a checked
-bound, read with a bounded ``limit``) its values become literal ``IN`` lists:
-Catalyst folds them into the filter, pushes the filter into the scan and needs
-no join at all.  A larger list is never pulled to the driver; it is joined
-instead, one distinct value list per column, and Spark chooses the join
-strategy from the measured size of each side.
+The junk list is joined, whatever its length: one list of values per checked
+column.  Spark broadcasts short lists and sorts long ones by their measured
+size, and a changed junk table takes effect with the next query.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.schema import CHECKED_COLUMNS
 
-# Largest junk list that is turned into literal IN lists.
-MAX_INLINE_JUNK = 10_000
-
-
-@dataclass(frozen=True)
-class JunkSpec:
-    """Junk values per raw column, either inline literals or a table to join."""
-
-    inline: dict[str, tuple[str, ...]] | None
-    table: DataFrame | None
 
-    @property
-    def columns(self) -> list[str]:
-        return list(CHECKED_COLUMNS)
-
-
-def junk_spec(junk: DataFrame, strict: bool = False, max_inline: int = MAX_INLINE_JUNK) -> JunkSpec:
-    """Build the junk specification from a ``junk_values`` table.
+def junk_rows(junk: DataFrame, strict: bool = False) -> DataFrame:
+    """The ``(column_name, value)`` rows of a ``junk_values`` table that count.
 
     With ``strict`` every row counts; otherwise rows marked ``strict_only``
-    are left out.  NULL values are ignored: a NULL inside ``NOT IN`` would
-    reject every row.
+    are left out.  Rows without a value never match and are dropped.
     """
-    rows = junk.where(F.col("value").isNotNull() & F.col("column_name").isNotNull())
+    rows = junk.where(F.col("value").isNotNull())
     if not strict:
         rows = rows.where(~F.coalesce(F.col("strict_only"), F.lit(False)))
-    rows = rows.select("column_name", "value").distinct()
-    sample = rows.limit(max_inline + 1).collect()
-    if len(sample) > max_inline:
-        return JunkSpec(inline=None, table=rows)
-    values: dict[str, list[str]] = {}
-    for r in sample:
-        values.setdefault(r["column_name"], []).append(r["value"])
-    return JunkSpec(inline={k: tuple(sorted(v)) for k, v in values.items()}, table=None)
+    return rows.select("column_name", "value")
+
 
+def _values(listed: DataFrame, column: str) -> DataFrame:
+    return listed.where(F.col("column_name") == F.lit(column)).select(F.col("value").alias("_junk_value"))
 
-def with_junk_flags(
-    df: DataFrame,
-    spec: JunkSpec,
-    columns: list[str] | None = None,
-    source: dict[str, Column] | None = None,
-    prefix: str = "_junk_",
-) -> DataFrame:
+
+def without_junk(df: DataFrame, junk: DataFrame, strict: bool = False) -> DataFrame:
+    """Rows whose checked columns all hold a value that is not junk.  Repeated rows stay."""
+    listed = junk_rows(junk, strict)
+    kept = df
+    for c in CHECKED_COLUMNS:
+        kept = kept.where(F.col(c).isNotNull()).join(_values(listed, c), F.col(c) == F.col("_junk_value"), "left_anti")
+    return kept
+
+
+def with_junk_flags(df: DataFrame, junk: DataFrame, strict: bool = False, prefix: str = "_junk_") -> DataFrame:
     """Add one boolean column per checked column: true when its value is junk.
 
-    ``source`` optionally gives the expression to test for a column (for
-    example its trimmed text); by default the column itself is tested.  A NULL
-    value gives false here; callers test NULLs separately.
+    A NULL value gives false; callers test NULLs separately.
     """
-    columns = columns or CHECKED_COLUMNS
-    source = source or {}
-    if spec.inline is not None:
-        flags = {}
-        for c in columns:
-            expr = source.get(c, F.col(c))
-            values = spec.inline.get(c, ())
-            flags[prefix + c] = (
-                F.coalesce(expr.isin(list(values)), F.lit(False)) if values else F.lit(False)
-            )
-        return df.withColumns(flags)
+    listed = junk_rows(junk, strict)
     out = df
-    for c in columns:
-        key = f"{prefix}{c}_value"
-        out = out.withColumn(key, source.get(c, F.col(c)))
-        values = (
-            spec.table.where(F.col("column_name") == F.lit(c))
-            .select(F.col("value").alias(f"{prefix}{c}_match"))
-            .distinct()
-        )
+    for c in CHECKED_COLUMNS:
+        found: Column = F.col("_junk_value").isNotNull()
         out = (
-            out.join(values, F.col(key) == F.col(f"{prefix}{c}_match"), "left")
-            .withColumn(prefix + c, F.col(f"{prefix}{c}_match").isNotNull())
-            .drop(key, f"{prefix}{c}_match")
+            out.join(_values(listed, c).distinct(), F.col(c) == F.col("_junk_value"), "left")
+            .withColumn(prefix + c, found)
+            .drop("_junk_value")
         )
     return out
-
-
-def junk_flag_columns(prefix: str = "_junk_", columns: list[str] | None = None) -> list[str]:
-    """Names of the flag columns ``with_junk_flags`` adds."""
-    return [prefix + c for c in (columns or CHECKED_COLUMNS)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import parsers as P
 from marketlens.functions.text import name_key
-from marketlens.operators.junk import JunkSpec, junk_spec
+from marketlens.operators.junk import junk_rows
 from marketlens.schema import CHECKED_COLUMNS, RAW_COLUMNS
 
 
@@ -36,13 +36,6 @@ def distinct_values(raw: DataFrame, columns: list[str] | None = None) -> DataFra
     return _pairs(raw, columns or CHECKED_COLUMNS).distinct()
 
 
-def _junk_pairs(junk: DataFrame, strict: bool) -> DataFrame:
-    rows = junk.where(F.col("value").isNotNull())
-    if not strict:
-        rows = rows.where(~F.coalesce(F.col("strict_only"), F.lit(False)))
-    return rows.select("column_name", "value").distinct().withColumn("is_junk", F.lit(True))
-
-
 def column_profile(raw: DataFrame, junk: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per raw column: rows, NULLs, distinct values, junk rows and text lengths.
 
@@ -52,7 +45,7 @@ def column_profile(raw: DataFrame, junk: DataFrame, columns: list[str] | None =
     """
     columns = columns or RAW_COLUMNS
     counts = _pairs(raw, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    flagged = counts.join(_junk_pairs(junk, strict=False), ["column_name", "value"], "left")
+    flagged = counts.join(junk_rows(junk).distinct().withColumn("is_junk", F.lit(True)), ["column_name", "value"], "left")
     profile = flagged.groupBy("column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
@@ -61,16 +54,17 @@ def column_profile(raw: DataFrame, junk: DataFrame, columns: list[str] | None =
         F.min(F.length("value")).alias("min_length"),
         F.max(F.length("value")).alias("max_length"),
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return profile.select(
+    # Every column has its row, also when the table is empty.
+    names = raw.sparkSession.createDataFrame(list(enumerate(columns)), "at int, column_name string")
+    return names.join(profile, "column_name", "left").orderBy("at").select(
         "column_name",
-        F.col("row_count").cast("bigint"),
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
-        F.col("junk_count").cast("bigint"),
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("row_count", "null_count", "distinct_count", "junk_count")
+        ],
         F.col("min_length").cast("int"),
         F.col("max_length").cast("int"),
-    ).orderBy(order)
+    )
 
 
 def junk_value_counts(raw: DataFrame, junk: DataFrame) -> DataFrame:
@@ -109,29 +103,18 @@ PARSED_COLUMNS = {
 }
 
 
-def parse_failures(raw: DataFrame, junk: DataFrame | JunkSpec) -> DataFrame:
+def parse_failures(raw: DataFrame, junk: DataFrame) -> DataFrame:
     """Non-NULL, non-junk raw values that their parser cannot read, with counts."""
-    spec = junk if isinstance(junk, JunkSpec) else junk_spec(junk, strict=False)
-    entries = []
-    for c, parse in PARSED_COLUMNS.items():
-        is_junk = (
-            F.coalesce(F.col(c).isin(list(spec.inline.get(c, ()))), F.lit(False))
-            if spec.inline is not None and spec.inline.get(c)
-            else F.lit(False)
-        )
-        failed = F.col(c).isNotNull() & parse(c).isNull() & ~is_junk
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).alias("value"),
-                failed.alias("failed"),
-            )
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(c).alias("value"),
+            (F.col(c).isNotNull() & parse(c).isNull()).alias("failed"),
         )
+        for c, parse in PARSED_COLUMNS.items()
+    ]
     pairs = raw.select(F.inline(F.array(*entries))).where(F.col("failed"))
-    if spec.inline is None:
-        pairs = pairs.join(
-            spec.table.select("column_name", "value"), ["column_name", "value"], "left_anti"
-        )
+    pairs = pairs.join(junk_rows(junk), ["column_name", "value"], "left_anti")
     return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
 
 

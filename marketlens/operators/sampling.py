@@ -1,6 +1,7 @@
 """Exact stratified sampling without sorting a whole stratum in one task.
 
-Every row gets a uniform random key.  A stratum of ``n`` rows keeps the
+Every row gets a random key, hashed from the seed, its values and the number
+of its copy, so the sample does not depend on how the rows are stored.  A stratum of ``n`` rows keeps the
 ``k`` rows with the smallest keys, which is a uniform sample without
 replacement.  Finding the ``k``-th smallest key exactly would need a sort of
 the stratum; instead the keys are bucketed into ``2^20`` ranges and counted
@@ -16,6 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 20
+# Equal rows spelled out at once.
+RUN = 1 << 16
+
+
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with ``_copy``, which numbers equal rows from 0.
+
+    Equal rows are counted and then spelled out again in runs, so that no task
+    gathers them.
+    """
+    runs = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    runs = runs.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(RUN).cast("bigint"))))
+    last = F.least(F.col("_n"), F.col("_from") + RUN) - 1
+    return runs.select(*df.columns, F.explode(F.sequence("_from", last)).alias("_copy"))
 
 
 def stratified_sample(
@@ -28,11 +43,10 @@ def stratified_sample(
     """Exactly ``max(minimum, round_half_up(fraction * n))`` rows of every stratum.
 
     The stratum column may hold NULL (its own stratum).  The same seed and
-    the same input files give the same rows.
+    the same rows give the same sample.
     """
-    keyed = df.withColumn("_u", F.rand(seed)).withColumn(
-        "_b", F.least(F.floor(F.col("_u") * F.lit(BUCKETS)), F.lit(BUCKETS - 1)).cast("int")
-    )
+    keyed = _numbered_copies(df).withColumn("_u", F.xxhash64(F.lit(seed), "_copy", *df.columns))
+    keyed = keyed.withColumn("_b", F.pmod("_u", F.lit(BUCKETS)).cast("int"))
     histogram = keyed.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_m"))
     sizes = histogram.groupBy(stratum).agg(F.sum("_m").alias("_n"))
     target = F.greatest(F.lit(minimum), F.round(F.lit(fraction) * F.col("_n"), 0).cast("bigint"))
@@ -56,6 +70,6 @@ def stratified_sample(
     below = placed.where(F.col("_b") < F.col("_cut"))
     edge = placed.where(F.col("_b") == F.col("_cut"))
     ranked = edge.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(stratum).orderBy("_u"))
+        "_r", F.row_number().over(Window.partitionBy(stratum).orderBy("_u", "_copy", *df.columns))
     ).where(F.col("_r") <= F.col("_need"))
     return below.select(*df.columns).unionByName(ranked.select(*df.columns))

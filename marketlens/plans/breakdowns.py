@@ -83,8 +83,18 @@ def installs_rollup_year_category(apps: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 1, F.lit("year"))
         .otherwise(F.lit("all"))
     )
-    return rolled.select(
-        level.alias("level"), "year", "category", "app_count", "total_installs"
+    levels = rolled.select(level.alias("level"), "year", "category", "app_count", "total_installs")
+    # A rollup of no rows gives no rows; the overall row is there all the same.
+    nothing = apps.sparkSession.range(1).select(
+        F.lit("all").alias("level"),
+        *[F.lit(None).cast(apps.schema[c].dataType).alias(c) for c in ("year", "category")],
+        F.lit(0).cast("bigint").alias("app_count"),
+        F.lit(None).cast(levels.schema["total_installs"].dataType).alias("total_installs"),
+    )
+    return (
+        levels.unionByName(nothing)
+        .groupBy("level", "year", "category")
+        .agg(F.sum("app_count").alias("app_count"), F.sum("total_installs").alias("total_installs"))
     )
 
 

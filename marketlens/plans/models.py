@@ -177,7 +177,7 @@ def listing_segments_kmeans(apps: DataFrame, k: int = 8, seed: int = 7, max_iter
     Features are log10(1 + installs), log10(1 + reviews) (NULL as 0),
     log10(1 + size_kb) and price, each standardised by its mean and
     population deviation.  Lloyd iterations run to a fixed point (tolerance
-    0), and each reported centre is the mean of the rows assigned to it.
+    0; an error if ``max_iter`` comes first), and each reported centre is the mean of the rows assigned to it.
     """
     raw = apps.select(
         F.log10(F.lit(1.0) + F.col("installs").cast("double")).alias("f1"),
@@ -186,11 +186,11 @@ def listing_segments_kmeans(apps: DataFrame, k: int = 8, seed: int = 7, max_iter
         F.col("price").cast("double").alias("f4"),
     )
     names = ["f1", "f2", "f3", "f4"]
+    stats = raw.agg(*[f(c).alias(f"{k}_{c}") for c in names for k, f in (("mean", F.avg), ("dev", F.stddev_pop))]).first()
     scaled = raw.select(
         *[
             F.coalesce(
-                F.try_divide(F.col(c) - raw.select(F.avg(c)).scalar(), raw.select(F.stddev_pop(c)).scalar()),
-                F.lit(0.0),
+                F.try_divide(F.col(c) - F.lit(stats[f"mean_{c}"]), F.lit(stats[f"dev_{c}"])), F.lit(0.0)
             ).alias(c)
             for c in names
         ]
@@ -198,6 +198,8 @@ def listing_segments_kmeans(apps: DataFrame, k: int = 8, seed: int = 7, max_iter
     features = VectorAssembler(inputCols=names, outputCol="features").transform(scaled).persist()
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means has not reached a fixed point after {max_iter} iterations")
         assigned = model.transform(features)
         result = assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
             F.count(F.lit(1)).alias("rows"),

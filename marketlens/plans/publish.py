@@ -13,11 +13,11 @@ def publish_clean_listings(apps: DataFrame, path: str) -> DataFrame:
     years it writes and leaves other years alone, so running the job twice
     on the same input leaves the table unchanged instead of duplicating it.
     Rows are clustered by year before the write so each task writes few
-    files.  The report is read back from the written partitions.
+    files; a large year is split over several tasks.  The report is read back from the written partitions.
     """
     years = apps.select("year").distinct()
     (
-        apps.repartition("year")
+        apps.hint("rebalance", F.col("year"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")

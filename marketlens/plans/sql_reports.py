@@ -3,7 +3,7 @@
 ``publish_views`` registers the filtered raw rows as view ``df`` and the
 parsers as SQL functions; ``clean_listings_sql`` selects the cleaned table
 from ``df`` and publishes it as view ``apps``.  The reports read ``apps`` and
-carry no row limits; the per-group leader reports keep their dense rank.
+carry no row limits; the per-group leader reports return every tied leader.
 """
 
 from __future__ import annotations
@@ -63,11 +63,10 @@ REPORT_SQL = {
         FROM apps GROUP BY category
         ORDER BY avg_size_kb DESC NULLS LAST, category ASC NULLS LAST""",
     "top_apps_per_category_ranked": """
-        SELECT category, app, total_installs, rank FROM (
-          SELECT category, app, total_installs,
-                 CAST(dense_rank() OVER (PARTITION BY category ORDER BY total_installs DESC) AS INT) AS rank
-          FROM (SELECT category, app, sum(installs) AS total_installs FROM apps GROUP BY category, app) totals
-        ) ranked WHERE rank = 1""",
+        WITH app_totals AS (SELECT category, app, sum(installs) AS total_installs FROM apps GROUP BY ALL),
+             leads AS (SELECT category, max(total_installs) AS lead FROM app_totals GROUP BY category)
+        SELECT t.category, t.app, t.total_installs, 1 AS rank
+        FROM app_totals t JOIN leads l ON t.category <=> l.category AND t.total_installs = l.lead""",
     "apps_per_year": """
         SELECT year, count(*) AS app_count FROM apps GROUP BY year ORDER BY year DESC""",
     "paid_price_sample_stats": """
@@ -78,11 +77,11 @@ REPORT_SQL = {
                stddev_samp(CAST(price AS DOUBLE)) AS stddev_price
         FROM apps WHERE type = 'Paid' GROUP BY type""",
     "top_categories_per_year_ranked": """
-        SELECT year, category, total_installs, rank FROM (
-          SELECT year, category, total_installs,
-                 CAST(dense_rank() OVER (PARTITION BY year ORDER BY total_installs DESC) AS INT) AS rank
-          FROM (SELECT year, category, sum(installs) AS total_installs FROM apps GROUP BY year, category) totals
-        ) ranked WHERE rank = 1 ORDER BY year ASC, category ASC NULLS LAST""",
+        WITH category_totals AS (SELECT year, category, sum(installs) AS total_installs FROM apps GROUP BY ALL),
+             leads AS (SELECT year, max(total_installs) AS lead FROM category_totals GROUP BY year)
+        SELECT t.year, t.category, t.total_installs, 1 AS rank
+        FROM category_totals t JOIN leads l ON t.year = l.year AND t.total_installs = l.lead
+        ORDER BY t.year, t.category NULLS LAST""",
 }
 
 
@@ -95,12 +94,6 @@ def publish_views(raw: DataFrame, junk) -> DataFrame:
     return filtered
 
 
-def register_views(raw: DataFrame, apps: DataFrame) -> None:
-    """Publish filtered raw rows as view ``df`` and cleaned rows as view ``apps``."""
-    raw.createOrReplaceTempView("df")
-    apps.createOrReplaceTempView("apps")
-
-
 def clean_listings_sql(spark: SparkSession, view: str = "df", publish_as: str = "apps") -> DataFrame:
     """The default cleaning as SQL over ``view``, published as ``publish_as``."""
     apps = spark.sql(CLEAN_LISTINGS_SQL.replace("FROM df", f"FROM {view}"))

@@ -8,6 +8,7 @@ its own: callers that run without that setting (tests, notebooks) set it first.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,6 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def published_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name``, made from the tables in ``data_dir``, is published: the same path in every run."""
+    checkpoint_root(spark)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    origin = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/published/{origin}/{name}"
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

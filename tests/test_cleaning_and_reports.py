@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import jobs
 from marketlens.operators import cleaning
-from marketlens.operators.junk import junk_spec
+from marketlens.operators.junk import without_junk
 from marketlens.plans import reports
 from marketlens.plans.suite import report_suite, run_report_suite, strict_report_suite
+from marketlens.schema import CHECKED_COLUMNS
 from tests.fixtures import HAND_ROWS, junk_frame, raw_frame, row_with
 
 
@@ -80,16 +83,28 @@ def test_null_category_is_its_own_group(spark):
     assert reports.category_winners(apps).where(F.col("category").isNull()).first().app == "A"
 
 
-def test_junk_join_path_equals_inline_path(spark, data_root):
+def _without_listed(rows, junk_list, columns, strict):
+    listed = {(j.column_name, j.value) for j in junk_list if strict or not j.strict_only}
+    return [r for r in rows if all(r[c] is not None and (c, r[c]) not in listed for c in columns)]
+
+
+def test_junk_join_equals_row_by_row_filter(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/odd/app_listings.parquet")
     junk = spark.read.parquet(f"{data_root}/odd/junk_values.parquet")
-    inline = cleaning.clean_listings(raw, junk_spec(junk))
-    joined = cleaning.clean_listings(raw, junk_spec(junk, max_inline=0))
-    assert junk_spec(junk, max_inline=0).inline is None
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
-    strict_inline = cleaning.clean_listings_strict(raw, junk_spec(junk, strict=True))
-    strict_joined = cleaning.clean_listings_strict(raw, junk_spec(junk, strict=True, max_inline=0))
-    assert strict_inline.exceptAll(strict_joined).count() == 0
+    for strict in (False, True):
+        want = _without_listed(raw.collect(), junk.collect(), CHECKED_COLUMNS, strict)
+        got = without_junk(raw, junk, strict).collect()
+        assert Counter(map(tuple, got)) == Counter(map(tuple, want)) and got
+
+
+def test_changed_junk_table_counts_at_once(spark, data_root, scratch_dir):
+    spark.read.parquet(f"{data_root}/odd/app_listings.parquet").write.parquet(f"{scratch_dir}/app_listings.parquet")
+    path = f"{scratch_dir}/junk_values.parquet"
+    junk = spark.read.parquet(f"{data_root}/odd/junk_values.parquet").checkpoint()
+    junk.write.parquet(path)
+    assert jobs.drop_sentinels(spark, scratch_dir).where("type = 'Free'").count()
+    spark.createDataFrame([("type", "Free", False)], junk.schema).write.mode("append").parquet(path)
+    assert not jobs.drop_sentinels(spark, scratch_dir).where("type = 'Free'").count()
 
 
 def test_quarantine_and_clean_partition_the_raw_rows(spark, data_root):
