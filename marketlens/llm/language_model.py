@@ -1,19 +1,26 @@
-"""Log probabilities of texts under a hashed maximum-entropy model.
+"""Log probabilities of texts under a hashed maximum-entropy model with word sequences.
 
-The model predicts each word from the words before it in three factors, so
-that no sum runs over the vocabulary:
+The model predicts each word from the words before it.  A maximum-entropy
+model over word classes gives a first estimate in three factors, so that no
+sum runs over the vocabulary:
 
 - the group of its class, and then its class within the group, by two small
   softmaxes over hashed features: the previous class, the pair before, a pair
   that skips a word, and a bias;
 - the word within its class, by its smoothed count.
 
+Counts of the actual words then correct the estimate: how often the word came
+two places after the same word, right after the same word, and right after the
+same two words.  A context moves the estimate the more, the more often it was
+seen.  How much is chosen by the likelihood of the training texts, each word
+left out of the counts that predict it.
+
 The most frequent words are classes of their own; all others share a class
 with the words that end alike.  Tasks train on the texts they hold, by
 gradient steps on batches of tokens, and their tables are averaged by size.
-Counts of frequent words travel in a table of bounded size; rare words are
-counted where equal words meet, so neither the vocabulary nor the corpus ever
-gathers in one place.
+Sequence counts are a table that grows with the corpus.  It is split by hash
+into shares of bounded size, and groups of texts ask each share for the counts
+of their distinct sequences, so a common sequence is no burden to any task.
 
 Tokens are words in which A to Z are lower-cased, then one end for each text.
 NULL texts count as empty.  Rows whose id has a CRC-32 divisible by ten are
@@ -28,7 +35,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.text_arrays import Texts, mix, text_pieces, words_of
@@ -49,20 +56,26 @@ RATE = 0.3
 FREQUENT = 1 / (1 << 21)
 TOKENS_AT_ONCE = 4_000_000
 BLOCK = 4096
+# Bytes of the texts that ask for counts together, and of those whose sequences would fill one share.
+GROUP_BYTES = 6_000_000
+SHARE_BYTES = 8_000_000
+# Bytes of a hash that name a word or a longer sequence within its share.
+WORD_BYTES, SEQUENCE_BYTES = 8, 5
+# Times a context must be seen to weigh as much as the estimate it corrects; the likeliest is taken.
+STRENGTHS = (1.0, 8.0, 64.0, 512.0, 4096.0, 1e6)
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words by hash, and the class of those that have their own (-1: none)."""
+    """Words with a class of their own, by hash, and their classes."""
 
     hashes: np.ndarray
     own_class: np.ndarray
 
 
 class Tokens(NamedTuple):
-    """Tokens of some texts: hash, place in the vocabulary (-1: rare), class, and text."""
+    """Tokens of some texts: hash, class, and text."""
 
     hashes: np.ndarray
-    known: np.ndarray
     classes: np.ndarray
     text: np.ndarray
 
@@ -78,15 +91,13 @@ def read_tokens(texts: Texts, vocabulary: Vocabulary | None = None) -> Tokens:
     hashes = np.full(len(text), END)
     hashes[is_word] = words.hashes
     if vocabulary is None:
-        return Tokens(hashes, hashes, hashes, text)
+        return Tokens(hashes, hashes, text)
     at = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-    known = np.where(vocabulary.hashes[at] == hashes, at, -1)
     # Words that end in the same two bytes share a class.
     last = texts.data[words.end - 1].astype(np.uint64) << np.uint64(8) | texts.data[np.maximum(words.end - 2, words.start)]
     classes = np.zeros(len(text), dtype=np.int64)
     classes[is_word] = OWN_CLASS + (mix(last) % np.uint64(CLASSES - OWN_CLASS)).astype(np.int64)
-    own = np.where(known >= 0, vocabulary.own_class[known], -1)
-    return Tokens(hashes, known, np.where(own >= 0, own, classes), text)
+    return Tokens(hashes, np.where(vocabulary.hashes[at] == hashes, vocabulary.own_class[at], classes), text)
 
 
 def _features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -154,13 +165,12 @@ def _sum_blocks(parts: DataFrame) -> dict[int, np.ndarray]:
 
 
 def find_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Frequent words of the training texts; their number is bounded by ``1 / FREQUENT``."""
+    """The most frequent words of the training texts."""
 
     def often(kept: list[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(kept), return_counts=True)
         many = counts >= max(2, FREQUENT * counts.sum())
-        words = np.append(hashes[many], np.uint64(0)).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.append(counts[many], counts.sum()))], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(hashes[many].view(np.int64)), pa.array(counts[many])], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = []
@@ -174,35 +184,29 @@ def find_vocabulary(texts: DataFrame) -> Vocabulary:
             yield often(kept)
 
     sums = texts.where("train").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    sums = sums.checkpoint()
-    # Word 0 carries the number of tokens.
-    total = sums.where("word = 0").agg(F.max("n")).first()[0] or 0
-    found = sums.where((F.col("word") != 0) & (F.col("n") >= F.lit(FREQUENT * total))).toPandas()
-    found = found.sort_values(["n", "word"], ascending=False)
+    found = sums.orderBy(F.desc("n"), F.desc("word")).limit(OWN_CLASS).toPandas()
     hashes = found["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    hashes = np.append(END, hashes[hashes != END])
-    own = np.where(np.arange(len(hashes)) < OWN_CLASS, np.arange(len(hashes)), -1)
+    hashes = np.append(END, hashes[hashes != END])[:OWN_CLASS]
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], own[order])
+    return Vocabulary(hashes[order], order)
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Weight tables, counts of the frequent words, and counts of all classes."""
+def train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[list[np.ndarray], np.ndarray]:
+    """Weight tables and the counts of all classes."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, words, part = Trainer(), np.zeros(len(shared.value.hashes)), 0
+        trainer, part = Trainer(), 0
         classes = np.zeros(CLASSES)
         for batch in batches:
             for piece in text_pieces(batch.column(0)):
                 tokens = read_tokens(piece, shared.value)
                 part = part or int(tokens.hashes[0] >> np.uint64(2))
-                words += np.bincount(tokens.known[tokens.known >= 0], minlength=len(words))
                 classes += np.bincount(tokens.classes, minlength=CLASSES)
                 trainer.learn(tokens)
         if trainer.tokens:
             weights = np.concatenate([t.ravel() for t in trainer.tables]) * float(trainer.tokens)
-            sums = np.concatenate([classes, weights, words])
+            sums = np.concatenate([classes, weights])
             for at in range(0, len(sums), BLOCK):
                 columns = [pa.array([at // BLOCK]), pa.array([part]), pa.array([sums[at : at + BLOCK]])]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "part", "sums"])
@@ -210,11 +214,139 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[list[np.ndarray], n
     blocks = _sum_blocks(
         texts.where("train").select("text").mapInArrow(learn, "block long, part long, sums array<double>")
     )
-    size = CLASSES + 16 * sum(ROWS) + len(vocabulary.hashes)
-    sums = np.concatenate([blocks[k] for k in sorted(blocks)]) if blocks else np.zeros(size)
-    classes, first, second, words = np.split(sums, np.cumsum([CLASSES, 16 * ROWS[0], 16 * ROWS[1]]))
+    sums = np.concatenate([blocks[k] for k in sorted(blocks)]) if blocks else np.zeros(CLASSES + 16 * sum(ROWS))
+    classes, first, second = np.split(sums, np.cumsum([CLASSES, 16 * ROWS[0]]))
     tables = [(t / max(1.0, classes.sum())).astype(np.float32).reshape(-1, 16) for t in (first, second)]
-    return tables, words, classes
+    return tables, classes
+
+
+def _before(tokens: Tokens, values: np.ndarray, k: int, start: np.ndarray | np.uint64) -> np.ndarray:
+    """The value ``k`` tokens earlier in the same text, or ``start`` where the text has none."""
+    out = np.full(len(values), start, dtype=values.dtype)
+    out[k:] = np.where(tokens.text[k:] == tokens.text[:-k], values[:-k], start)
+    return out
+
+
+def _sequences(tokens: Tokens) -> np.ndarray:
+    """Hashes of the skipping pair, the pair and the triple that end at each token, one row each."""
+    a, b = (_before(tokens, tokens.hashes, k, END + np.uint64(k)) for k in (1, 2))
+    pair = mix(tokens.hashes + mix(a ^ np.uint64(1)))
+    return np.stack([mix(tokens.hashes + mix(b ^ np.uint64(2))), pair, mix(pair + mix(b ^ np.uint64(3)))])
+
+
+class Asked(NamedTuple):
+    """Distinct hashes of a group of texts by share, and where each token's hash is among them."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+    where: np.ndarray
+
+
+def _by_share(hashes: np.ndarray, shares: int, size: int) -> Asked:
+    """Distinct hashes, each cut to ``size`` bytes, in the order of their shares."""
+    # The top bits choose the share, the low bytes name the hash within it.
+    share = ((hashes >> np.uint64(40)) % np.uint64(shares)).astype(np.int64)
+    if size < 8:
+        hashes = hashes & np.uint64((1 << 8 * size) - 1) | share.astype(np.uint64) << np.uint64(8 * size)
+        hashes, where = np.unique(hashes, return_inverse=True)
+        share = (hashes >> np.uint64(8 * size)).astype(np.int64)
+    else:
+        hashes, at, where = np.unique(hashes, return_index=True, return_inverse=True)
+        order = np.argsort(share[at], kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        hashes, share, where = hashes[order], share[at][order], place[where]
+    return Asked(hashes, np.searchsorted(share, np.arange(shares + 1)), where)
+
+
+def _group_tokens(table: pa.Table, vocabulary: Vocabulary | None = None) -> Tokens:
+    """Tokens of all texts of a group."""
+    pieces, texts = [], 0
+    for chunk in table.column("text").chunks:
+        for piece in text_pieces(chunk):
+            tokens = read_tokens(piece, vocabulary)
+            pieces.append(tokens._replace(text=tokens.text + texts))
+            texts += len(piece.rows)
+    return Tokens(*(np.concatenate(x) for x in zip(*pieces, strict=True)))
+
+
+def _questions(tokens: Tokens, shares: int) -> list[tuple[int, Asked]]:
+    """What a group asks for: its words, and its longer sequences."""
+    return [
+        (WORD_BYTES, _by_share(tokens.hashes, shares, WORD_BYTES)),
+        (SEQUENCE_BYTES, _by_share(_sequences(tokens).ravel(), shares, SEQUENCE_BYTES)),
+    ]
+
+
+def sequence_counts(grouped: DataFrame, shares: int) -> DataFrame:
+    """Counts in the training texts of all that each group of texts holds.
+
+    Returns ``(slot, size, share, counts, fresh)``: the counts of the distinct
+    hashes of a group in one share, in ascending order.  ``fresh`` sums up to
+    the number of distinct training words.
+    """
+
+    def ask(table: pa.Table) -> pa.Table:
+        tokens = _group_tokens(table)
+        trains = table.column("train").to_numpy().astype(np.float64)[tokens.text]
+        slot, rows = table.column("slot")[0].as_py(), []
+        for size, asked in _questions(tokens, shares):
+            times = np.bincount(asked.where, np.tile(trains, len(asked.where) // len(trains))).astype(np.int32)
+            names = np.ascontiguousarray(asked.hashes.view(np.uint8).reshape(-1, 8)[:, :size])
+            for share in np.flatnonzero(np.diff(asked.first)):
+                part = slice(asked.first[share], asked.first[share + 1])
+                rows.append((slot, size, int(share), names[part].tobytes(), times[part].tobytes()))
+        return pa.table([pa.array(c) for c in zip(*rows, strict=True)], ["slot", "size", "share", "names", "times"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        size = table.column("size")[0].as_py()
+        names = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("names")]).reshape(-1, size)
+        hashes = np.zeros((len(names), 8), dtype=np.uint8)
+        hashes[:, :size] = names
+        parts = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("times")]
+        _, where = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
+        sums = np.bincount(where, np.concatenate(parts))
+        counts = np.split(sums[where].astype(np.int64), np.cumsum([len(p) for p in parts])[:-1])
+        fresh = np.zeros(len(parts), dtype=np.int64)
+        fresh[0] = (sums > 0).sum() if size == WORD_BYTES else 0
+        kept = [table.column(c) for c in ("slot", "size", "share")]
+        return pa.table([*kept, pa.array([c.tobytes() for c in counts]), pa.array(fresh)], names=answered)
+
+    answered = ["slot", "size", "share", "counts", "fresh"]
+    asked = grouped.groupBy("slot").applyInArrow(ask, "slot long, size long, share long, names binary, times binary")
+    return asked.groupBy("size", "share").applyInArrow(
+        answer, "slot long, size long, share long, counts binary, fresh long"
+    )
+
+
+def _class_logs(tokens: Tokens, tables: list[np.ndarray]) -> np.ndarray:
+    """Natural logarithm of the probability of each token's class."""
+    logs = np.zeros(len(tokens.text))
+    targets = (tokens.classes // MEMBERS, tokens.classes % MEMBERS)
+    for table, rows, target in zip(tables, _features(tokens), targets, strict=True):
+        for at in range(0, len(logs), BATCH):
+            part = slice(at, at + BATCH)
+            each = _log_softmax(table, rows[part])
+            logs[part] += each[np.arange(len(each)), target[part]]
+    return logs
+
+
+def _corrected(tokens: Tokens, estimate: np.ndarray, words: np.ndarray, seen: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+    """Probabilities of all tokens after the counts of their sequences, for each strength.
+
+    ``seen`` has the counts of :func:`_sequences`, and ``own`` is 1 where a
+    token is part of the counts.
+    """
+    # Every text has one start, so starts are as frequent as ends, and the last token is an end.
+    starts = words[-1]
+    contexts = (_before(tokens, words, 2, starts), _before(tokens, words, 1, starts), _before(tokens, seen[1], 1, starts))
+    out = []
+    for strength in STRENGTHS:
+        chance = estimate
+        for count, context in zip(seen, contexts, strict=True):
+            chance = (count - own + strength * chance) / (context - own + strength)
+        out.append(chance)
+    return out
 
 
 def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -229,93 +361,68 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     train_row = F.crc32(F.coalesce(given.cast("string"), F.lit("")).cast("binary")) % 10 != 0
     texts = documents.select(given.alias("id"), F.col(text_column).alias("text"), train_row.alias("train"))
     vocabulary = find_vocabulary(texts)
-    tables, words, classes = train(texts, vocabulary)
+    tables, classes = train(texts, vocabulary)
     total = int(classes.sum())
-    shared = spark.sparkContext.broadcast((vocabulary, tables, words, classes))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, tables, words, classes = shared.value
-        log_count = np.log10(words + 0.1)
+    shared = spark.sparkContext.broadcast((vocabulary, tables, classes))
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    groups, shares = 1 + size // GROUP_BYTES, 1 + size // SHARE_BYTES
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        vocabulary, tables, classes = shared.value
+        tokens = _group_tokens(table, vocabulary)
+        replies = {(r["size"], r["share"]): r["counts"] for r in answers.select(["size", "share", "counts"]).to_pylist()}
+        words, seen = (
+            np.concatenate([np.frombuffer(replies[size, k], np.int64) for k in np.flatnonzero(np.diff(asked.first))])[
+                asked.where
+            ].astype(np.float64)
+            for size, asked in _questions(tokens, shares)
+        )
         # Words of a class share its tokens; a tenth more leaves room for 0.1 for each of them.
-        log_class = np.log10(1.1 * classes + 0.1)
-        for batch in batches:
-            row_numbers, trains = batch.column(0).to_numpy(), batch.column(3).cast(pa.int64()).to_numpy()
-            for piece in text_pieces(batch.column(1)):
-                tokens = read_tokens(piece, vocabulary)
-                logs = np.zeros(len(tokens.text))
-                features = _features(tokens)
-                for table, rows, target in zip(
-                    tables, features, (tokens.classes // MEMBERS, tokens.classes % MEMBERS), strict=True
-                ):
-                    for at in range(0, len(logs), BATCH):
-                        part = slice(at, at + BATCH)
-                        each = _log_softmax(table, rows[part])
-                        logs[part] += each[np.arange(len(each)), target[part]] / np.log(10)
-                shares = tokens.classes >= OWN_CLASS
-                logs[shares] -= log_class[tokens.classes[shares]]
-                frequent = tokens.known >= 0
-                counted = np.where(frequent, log_count[tokens.known], 0.0)
-                logs += np.where(shares, counted, 0.0)
-                n = len(piece.rows)
-                sums = [np.bincount(tokens.text, w, n) for w in (counted, logs, frequent & (words[tokens.known] > 0))]
-                rows, given = row_numbers[piece.rows], batch.column(2).slice(int(piece.rows[0]), n)
-                # One line for each text, under a word of its own, then one for each rare word of a text.
-                rare = np.flatnonzero(~frequent)
-                pair = tokens.hashes[rare] ^ mix(tokens.text[rare].astype(np.uint64))
-                _, once, times = np.unique(pair, return_index=True, return_counts=True)
-                own, words_here = tokens.text[rare[once]], tokens.hashes[rare[once]]
-                line = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(len(times), kind)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.append(rows, rows[own])),
-                        pa.array(np.append(mix(rows.view(np.uint64)), words_here).view(np.int64)),
-                        pa.array(np.append(np.zeros(n, dtype=np.int64), times)),
-                        pa.array(np.append(trains[piece.rows], trains[piece.rows][own])),
-                        line(given, given.type),
-                        line(np.bincount(tokens.text, minlength=n), pa.int64()),
-                        line(sums[2].astype(np.int64), pa.int64()),
-                        line(sums[0], pa.float64()),
-                        line(sums[1], pa.float64()),
-                    ],
-                    names,
-                )
+        within = np.where(tokens.classes < OWN_CLASS, 1.0, (words + 0.1) / (1.1 * classes[tokens.classes] + 0.1))
+        estimate = np.exp(_class_logs(tokens, tables)) * within
+        own = table.column("train").to_numpy().astype(np.float64)[tokens.text]
+        n = table.num_rows
+        add = lambda values: np.bincount(tokens.text, values, n)
+        scores = np.stack([add(np.log10(p)) for p in _corrected(tokens, estimate, words, seen.reshape(3, -1), own)], axis=1)
+        fresh = np.zeros(n, dtype=np.int64)
+        fresh[0] = sum(answers.column("fresh").to_pylist())
+        return pa.table(
+            [
+                table.column("id"),
+                table.column("train"),
+                pa.array(np.bincount(tokens.text, minlength=n)),
+                pa.array(add(words > 0).astype(np.int64)),
+                pa.array(add(np.log10(words + 0.1))),
+                pa.array(list(scores)),
+                pa.array(fresh),
+            ],
+            names=["id", "train", "n_tokens", "n_known", "counted", "scores", "fresh"],
+        )
 
-    names = ["row", "word", "times", "train", "id", "n_tokens", "n_known", "counted", "logs"]
+    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("slot")
+    grouped = texts.select("id", "text", "train", slot)
     kind = texts.schema["id"].dataType.simpleString()
-    lines = texts.select(F.monotonically_increasing_id().alias("row"), "text", "id", "train").mapInArrow(
-        score,
-        f"row long, word long, times long, train long, id {kind}, n_tokens long, n_known long, "
-        "counted double, logs double",
-    )
-    # Rare words meet here, so the groups are small; every training word is counted as distinct once.
-    same = Window.partitionBy("word")
-    counted = lines.withColumn("c", F.sum(F.col("times") * F.col("train")).over(same)).withColumn(
-        "fresh", (F.row_number().over(same.orderBy("row")) == 1) & (F.col("c") > 0)
-    )
-    rare = F.col("times") * F.log10(F.col("c") + F.lit(0.1))
     scored = (
-        counted.groupBy("row")
-        .agg(
-            F.max("id").alias("id"),
-            F.max("train").alias("train"),
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.sum(F.when(F.col("c") > 0, F.col("times")).otherwise(0))).alias("n_known"),
-            (F.max("counted") + F.sum(rare)).alias("counted"),
-            (F.max("logs") + F.sum(rare)).alias("score"),
-            F.sum(F.col("fresh").cast("long")).alias("fresh"),
+        grouped.groupBy("slot")
+        .cogroup(sequence_counts(grouped, shares).groupBy("slot"))
+        .applyInArrow(
+            score,
+            f"id {kind}, train boolean, n_tokens long, n_known long, counted double, scores array<double>, fresh long",
         )
         .checkpoint()
     )
-    distinct = int((words > 0).sum()) + (scored.agg(F.sum("fresh")).first()[0] or 0)
-    whole = float(np.log10(total + 0.1 * (distinct + 1)))
+    likelihoods = [F.sum(F.when(F.col("train"), F.col("scores")[k])) for k in range(len(STRENGTHS))]
+    distinct, *likely = scored.agg(F.sum("fresh"), *likelihoods).first()
+    best = int(np.argmax([x or 0.0 for x in likely]))
+    whole = float(np.log10(total + 0.1 * ((distinct or 0) + 1)))
     return scored.select(
         F.col("id").alias(id_column),
-        (F.col("train") == 0).alias("held_out"),
+        (~F.col("train")).alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("counted") - F.col("n_tokens") * F.lit(whole)).alias("base_score"),
-        "score",
+        F.col("scores")[best].alias("score"),
     )
 
 

@@ -201,6 +201,19 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert sums[0] > 0.7 * sums[1]
 
 
+def test_model_learns_which_rare_words_follow_each_other(spark):
+    # Three of a thousand words can follow each word, but all of them are equally frequent and end alike.
+    draw, rows = random.Random(3), []
+    for i in range(3000):
+        chain = [draw.randrange(1000)]
+        while len(chain) < 60:
+            chain.append((7 * chain[-1] + draw.randrange(3)) % 1000)
+        rows.append((i, " ".join(f"w{k}ing" for k in chain)))
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    sums = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > 0.5 * sums[1]
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
