@@ -4,8 +4,10 @@ Texts are cut into overlapping windows of eight words, one at every place.  A
 window is described by MinHash values of its three-word shingles, each a band
 of its own, so a notice that shares half of its shingles with a window meets
 it in one of the ten bands with a probability over 99.9 percent.  Where bands
-meet, the shingles themselves are compared, and a license is reported when the
-document holds at least 90 percent of its template's shingles.
+meet, the shingles themselves are compared.  A license is reported when the
+document holds at least 90 percent of its template's shingles, or all but those
+that one changed word in every eight would cost.  Shingles with a number or a
+license's name must all be there, since they tell similar notices apart.
 
 Words are compared in lower case and without punctuation.  Everything is built
 from Spark's own functions, and texts are scanned whole and once.
@@ -26,8 +28,33 @@ WINDOW = 8
 SHINGLE = 3
 BANDS = 10
 CONTAINED = 0.9
+# A template may have one changed word for so many of its words.
+WORDS_PER_CHANGE = 8
+# Words that tell one license from another.
+TELLING = r"[0-9]|^(gnu|general|lesser|library|affero|apache|mozilla|mit|isc|bsd|cc|cc0|by|sa|nc|unlicense)$"
+
+_GNU_HEADER = (
+    "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+    "Free Software Foundation, either version {} of the License, or (at your option) any later version"
+)
+_GNU = (
+    ("GPL-2.0", "General Public License", "2", "This program"),
+    ("GPL-3.0", "General Public License", "3", "This program"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "This library"),
+    ("AGPL-3.0", "Affero General Public License", "3", "This program"),
+)
+_CREATIVE = (
+    ("CC-BY-4.0", "Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial 4.0 International"),
+)
+_IDENTIFIERS = (
+    *("MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "ISC", "Unlicense"),
+    *("CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0"),
+)
 
-# Short notices by which files and texts state their license, and openings of full license texts.
+# Notices by which files and texts state their license: short lines, titles, file headers, identifiers, and
+# passages of full license texts.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
@@ -57,6 +84,49 @@ TEMPLATES = (
         "hereby granted",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("MIT", "The MIT License"),
+    ("MIT", "MIT License Copyright (c)"),
+    (
+        "MIT",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software",
+    ),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "under Apache 2.0"),
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at",
+    ),
+    *((name, _GNU_HEADER.format(what, title, version)) for name, title, version, what in _GNU),
+    *((name, f"GNU {title} {v}{version}") for name, title, version, _ in _GNU for v in ("version ", "v")),
+    (
+        "BSD",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer",
+    ),
+    (
+        "BSD",
+        "This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
+        "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+        "particular purpose are disclaimed",
+    ),
+    *(("BSD", f"SPDX-License-Identifier: BSD-{n}-Clause") for n in (2, 3)),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    *((name, f"Creative Commons {title}") for name, title in _CREATIVE),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    (
+        "ISC",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "Unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+        "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    ),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS),
 )
 
 
@@ -82,21 +152,35 @@ def _bands() -> Column:
 
 
 def template_bands(templates: DataFrame) -> DataFrame:
-    """Bands of all windows of all templates: ``(band, template, license, shingles, n_shingles)``.
+    """Bands of all windows of all templates: ``(band, template, license, shingles, telling, n_shingles, n_telling, spare)``.
 
     ``templates`` has columns ``template``, ``license`` and ``text``.
+    ``telling`` are the shingles that must not be missing, and ``spare`` is the
+    number of others that may be.
     """
     words = templates.select("template", "license", plain_words(F.col("text")).alias("w"))
-    rows = words.select("template", "license", F.size("w").alias("n"), F.inline(places(F.col("w"), 0, WINDOW - 1)))
+    every = F.transform(F.sequence(F.lit(1), F.size("w") - SHINGLE + 1), lambda k: F.slice("w", k, SHINGLE))
+    every = F.array_distinct(every)
+    telling = F.filter(every, lambda shingle: F.exists(shingle, lambda x: x.rlike(TELLING)))
+    facts = {
+        "n_shingles": F.size(every),
+        "n_telling": F.size(telling),
+        "spare": SHINGLE * F.floor(F.size("w") / WORDS_PER_CHANGE),
+    }
+    known = ["template", "license", *facts]
+    rows = words.where(F.size("w") >= SHINGLE).withColumns(facts).select(*known, F.inline(places(F.col("w"), 0, WINDOW - 1)))
     # A template that is shorter than a window has one window; a longer one has only whole windows.
     whole = word(SHINGLE - 1).isNotNull() & ((F.col("at") == 0) | word(WINDOW - 1).isNotNull())
-    windows = rows.where(whole).select("template", "license", "n", *_shingles())
+    tells = [
+        F.exists(F.array(*[word(k + j) for j in range(SHINGLE)]), lambda x: x.rlike(TELLING)).alias(f"t{k}")
+        for k in range(len(SHINGLES))
+    ]
+    windows = rows.where(whole).select(*known, *_shingles(), *tells)
     return windows.select(
         F.explode(_bands()).alias("band"),
-        "template",
-        "license",
+        *known,
         F.array_compact(F.array(*SHINGLES)).alias("shingles"),
-        (F.col("n") - SHINGLE + 1).alias("n_shingles"),
+        F.array_compact(F.array(*[F.when(F.col(f"t{k}"), F.col(x)) for k, x in enumerate(SHINGLES)])).alias("telling"),
     )
 
 
@@ -127,14 +211,17 @@ def find_licenses(
     )
     held = F.array_intersect(F.array_compact(F.array(*SHINGLES)), F.col("shingles"))
     met = ready_to_join(hits).join(bands, "band")
-    found = met.select("id", "key", "template", "license", "n_shingles", "at", F.explode(held).alias("shingle"))
+    facts = ["id", "key", "template", "license", "n_shingles", "n_telling", "spare"]
+    found = met.select(*facts, "at", "telling", F.explode(held).alias("shingle"))
+    tells = F.array_contains("telling", F.col("shingle"))
+    missing = F.col("n_shingles") - F.col("n")
     return (
-        found.groupBy("id", "key", "template", "license", "n_shingles", "shingle")
-        .agg(F.min("at").alias("at"))
-        .groupBy("id", "key", "template", "license", "n_shingles")
-        .agg(F.min("at").alias("at"), F.count("*").alias("n"))
-        .withColumn("containment", F.least(F.lit(1.0), F.col("n") / F.col("n_shingles")))
-        .where(F.col("containment") >= contained)
+        found.groupBy(*facts, "shingle")
+        .agg(F.min("at").alias("at"), F.max(tells.cast("int")).alias("tells"))
+        .groupBy(*facts)
+        .agg(F.min("at").alias("at"), F.count("*").alias("n"), F.sum("tells").alias("told"))
+        .withColumn("containment", F.col("n") / F.col("n_shingles"))
+        .where((F.col("told") >= F.col("n_telling")) & ((F.col("containment") >= contained) | (missing <= F.col("spare"))))
         .groupBy("id", "key", "license")
         .agg(F.max(F.struct("containment", -F.col("at"))).alias("best"))
         .select(

@@ -157,6 +157,29 @@ def test_licenses_inside_prose(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(0, "Apache-2.0"), (1, "MIT")]
 
 
+def test_license_headers_titles_and_changed_words(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or any later version."
+    )
+    texts = {
+        header.format("program", "", 3): ["GPL-3.0"],
+        header.format("tool", "", 2): ["GPL-2.0"],
+        header.format("library", "Lesser ", 3): ["LGPL-3.0"],
+        header.format("program", "", 9): [],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL-3.0"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "Permission is hereby granted, free of charge, to any person getting a copy of this software and associated "
+        "documentation files, to deal in the Software without restriction": ["MIT"],
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_licenses(documents, licenses.notice_templates(spark)).collect()
+    expected = [(i, name) for i, names in enumerate(texts.values()) for name in names]
+    assert sorted((r["doc_id"], r["license"]) for r in found) == expected
+
+
 def test_quality_counts(documents):
     for row in quality_rules.score_documents(documents).collect():
         words = (row["text"] or "").split()
