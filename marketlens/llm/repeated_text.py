@@ -8,7 +8,7 @@ the corpus is first cut into groups that no repeat crosses:
    strings as its anchor.  Equal windows name equal anchors, and neighbouring
    windows mostly name the same one; together they form a context.
 2. Contexts whose anchor occurs once in the corpus hold no repeat.  A filter
-   of fixed size drops them where the texts lie.
+   drops nearly all of them where the texts lie.
 3. Equal contexts collapse into one with a count, and are repeats as a whole.
    Where an anchor has several distinct contexts, these come together.  Their
    suffix array holds the suffixes at which a repeat can begin: those that
@@ -16,6 +16,8 @@ the corpus is first cut into groups that no repeat crosses:
    over the common prefixes of neighbours yields the tree of common-prefix
    intervals, and each interval with different bytes before it is a maximal
    repeat with all its occurrences, not only neighbouring ones.
+   A passage that very many texts share has too many contexts for one task.
+   Their windows are counted by hash instead, spread over all tasks.
 4. The occurrences spread back to all copies of their contexts.
 
 Repeats count overlapping occurrences and those within one text, and are
@@ -35,14 +37,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.hash_filters import hash_filter, may_hold
 from marketlens.llm.text_arrays import Texts, prefix_hashes, span_hashes, text_pieces
 from marketlens.session import checkpoint_root
 
 LENGTH = 200
 ANCHOR = 100
 WINDOWS = LENGTH - ANCHOR + 1
-# Bits of the filter for anchors that occur again, as a power of two.
-FILTER_POWER = 25
+# Distinct contexts of one anchor that are sorted in one task; more are compared by the hashes of their windows.
+SORTED_CONTEXTS = 10_000
 # Bytes of contexts whose suffixes are sorted together; the contexts of one anchor stay together.
 SORTED_BYTES = 3_000_000
 
@@ -116,7 +119,9 @@ def maximal_repeats(data: np.ndarray, start: np.ndarray) -> Iterator[tuple[int,
     for k in range(0, WINDOWS + 7, 8):
         eight = np.zeros(len(suffixes), dtype=np.uint64)
         for j in range(8):
-            eight = eight << np.uint64(8) | padded[suffixes + LENGTH + k + j]
+            # Bytes past the end of a string count as 0, whatever follows it.
+            after = np.where(LENGTH + k + j < left[suffixes], padded[suffixes + LENGTH + k + j], 0)
+            eight = eight << np.uint64(8) | after.astype(np.uint64)
         following.append(eight)
     order = np.lexsort((*following[::-1], group))
     suffixes, group = suffixes[order], group[order]
@@ -181,20 +186,26 @@ def _anchor_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _covered_parts(rest)
 
 
-def _hash_filter(hashes: DataFrame) -> np.ndarray:
-    """The values of column ``hash`` as a packed bit array of fixed size."""
-    slot = F.col("hash").bitwiseAND(F.lit((1 << FILTER_POWER) - 1))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    filled = hashes.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toPandas()
-    bits = np.zeros((1 << FILTER_POWER) // 64, dtype=np.int64)
-    bits[filled["at"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
-    return bits
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of some contexts with its hash: ``(anchor, context, start, hash)``."""
+    for batch in batches:
+        texts = [np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in batch.column(2)]
+        if not texts:
+            continue
+        begin = np.append(0, np.cumsum([len(x) for x in texts]))
+        count = np.diff(begin) - LENGTH + 1
+        own = np.repeat(np.arange(len(texts)), count)
+        start = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
+        places = begin[own] + start
+        hashes = span_hashes(prefix_hashes(np.concatenate(texts)), places, places + LENGTH)
+        columns = [batch.column(0).take(pa.array(own)), batch.column(1).take(pa.array(own)), start, hashes.view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "context", "start", "hash"])
 
 
-def _held(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes a filter may hold."""
-    slot = hashes & np.uint64((1 << FILTER_POWER) - 1)
-    return (packed.view(np.uint64)[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _sorted_parts(fetched: DataFrame, schema: str) -> DataFrame:
+    """Covered parts of the distinct contexts of each anchor, from their suffix array."""
+    distinct = fetched.repartition("anchor").dropDuplicates(["anchor", "context"]).sortWithinPartitions("anchor")
+    return distinct.mapInPandas(_anchor_groups, schema)
 
 
 def repeated_parts(texts: DataFrame) -> DataFrame:
@@ -216,14 +227,14 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
 
     anchors = texts.select("text").mapInArrow(name_anchors, "anchor long, n long")
     repeated = anchors.groupBy(F.col("anchor").alias("hash")).agg(F.sum("n").alias("n")).where("n > 1")
-    again = spark.sparkContext.broadcast(_hash_filter(repeated))
+    again = spark.sparkContext.broadcast(hash_filter(repeated.select("hash").checkpoint()))
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for piece in text_pieces(batch.column(1)):
                 found = contexts_of(piece)
-                found = found[:, _held(again.value, found[3])]
+                found = found[:, may_hold(again.value, found[3])]
                 text, start, end = found[:3].astype(np.int64)
                 columns = [keys[piece.rows[text]], start, end - start, *found[3:].view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], context_names)
@@ -240,31 +251,37 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
         .checkpoint()
     )
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
-    mixed = mixed.where("n > 1 or again > 0").select("anchor")
+    mixed = mixed.where("n > 1 or again > 0").checkpoint()
     unlike = spark.sparkContext.broadcast(
-        _hash_filter(distinct.join(mixed, "anchor", "left_semi").select(F.col("context").alias("hash")))
+        hash_filter(distinct.join(mixed, "anchor", "left_semi").select("context").checkpoint())
     )
+    hot = mixed.where(F.col("n") > SORTED_CONTEXTS).select("anchor")
 
     def fetch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_pieces(batch.column(0)):
                 found = contexts_of(piece)
                 found = found[:, np.unique(found[4], return_index=True)[1]]
-                found = found[:, _held(unlike.value, found[4]) & _held(again.value, found[3])]
+                found = found[:, may_hold(unlike.value, found[4]) & may_hold(again.value, found[3])]
                 begin = piece.start[found[0].astype(np.int64)]
                 bounds = (begin + found[1:3].astype(np.int64)).T.tolist()
                 held = pa.array([piece.data[a:b].tobytes() for a, b in bounds], pa.binary())
                 hashes = [pa.array(c) for c in found[3:5].view(np.int64)]
                 yield pa.RecordBatch.from_arrays([*hashes, held], ["anchor", "context", "bytes"])
 
-    covered = (
-        texts.select("text")
-        .mapInArrow(fetch_bytes, "anchor long, context long, bytes binary")
-        .repartition("anchor")
-        .dropDuplicates(["anchor", "context"])
-        .sortWithinPartitions("anchor")
-        .mapInPandas(_anchor_groups, "anchor long, context long, start long, end long")
-    )
+    fetched = texts.select("text").mapInArrow(fetch_bytes, "anchor long, context long, bytes binary")
+    found = "anchor long, context long, start long, end long"
+    if hot.isEmpty():
+        covered = _sorted_parts(fetched, found)
+    else:
+        # A filter may name some more anchors; each is handled as a whole either way.
+        crowded = spark.sparkContext.broadcast(hash_filter(hot))
+        is_hot = F.pandas_udf(lambda anchor: pd.Series(may_hold(crowded.value, anchor.to_numpy().view(np.uint64))), "boolean")
+        fetched = fetched.dropDuplicates(["anchor", "context"]).withColumn("hot", is_hot("anchor")).checkpoint()
+        windows = fetched.where("hot").drop("hot").mapInArrow(_windows, "anchor long, context long, start long, hash long")
+        twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+        alike = windows.join(twice, "hash", "left_semi").withColumn("end", F.col("start") + LENGTH).drop("hash")
+        covered = _sorted_parts(fetched.where("not hot").drop("hot"), found).unionByName(alike)
     copied = distinct.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
     return (
         contexts.select("key", "at", "anchor", "context")
