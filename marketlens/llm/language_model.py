@@ -1,13 +1,14 @@
 """Log probabilities of texts under a hashed maximum-entropy model with word sequences.
 
-The model predicts each word from the words before it.  A maximum-entropy
-model over word classes gives a first estimate in three factors, so that no
-sum runs over the vocabulary:
+The model predicts each word from the words before it, in two factors, so that
+no sum runs over the vocabulary: its class, and then the word within its class.
 
-- the group of its class, and then its class within the group, by two small
-  softmaxes over hashed features: the previous class, the pair before, a pair
-  that skips a word, and a bias;
-- the word within its class, by its smoothed count.
+- A maximum-entropy model gives the class, by a softmax over features of the
+  previous word's class, and of it together with the class a word earlier.  The
+  texts only enter it as counts of class triples, a table of fixed size.  It is
+  split by the previous class, and each part is fitted by gradient steps in a
+  task of its own, over all training texts at once.
+- The word within its class follows by its smoothed count.
 
 Counts of the actual words then correct the estimate: how often the word came
 two places after the same word, right after the same word, and right after the
@@ -16,15 +17,16 @@ seen.  How much is chosen by the likelihood of the training texts, each word
 left out of the counts that predict it.
 
 The most frequent words are classes of their own; all others share a class
-with the words that end alike.  Tasks train on the texts they hold, by
-gradient steps on batches of tokens, and their tables are averaged by size.
-Sequence counts are a table that grows with the corpus.  It is split by hash
-into shares of bounded size, and groups of texts ask each share for the counts
-of their distinct sequences, so a common sequence is no burden to any task.
+with the words that end alike.  Texts are packed into groups where they lie.
+Sequence counts are a table that grows with the corpus, split by hash into
+shares of bounded size.  Each group asks each share for the counts of its
+distinct sequences, so a common sequence is no burden to any task.  Questions
+and answers are sorted, cut to what tells the hashes apart, and compressed.
 
 Tokens are words in which A to Z are lower-cased, then one end for each text.
-NULL texts count as empty.  Rows whose id has a CRC-32 divisible by ten are
-held out from training.  Rows without an id are held out as well.
+NULL texts count as empty.  Texts of any length are read whole.  Rows whose id
+has a CRC-32 divisible by ten are held out from training; so are rows without
+an id.  Repeated rows are scored each, and count each time in training.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,25 +45,21 @@ from marketlens.llm.text_arrays import Texts, mix, text_pieces, words_of
 from marketlens.session import checkpoint_root
 
 END = np.uint64(0x2545F4914F6CDD1D)
-GROUPS = 16
-MEMBERS = 16
-CLASSES = GROUPS * MEMBERS
+CLASSES = 256
 # Words with a class of their own, the end included.
 OWN_CLASS = 112
+# The class before the first word of a text.
 START = CLASSES
-# Rows of the two weight tables; row 0 of the first and rows 0 to 15 of the second are biases.
-ROWS = (1 << 13, 1 << 15)
-BATCH = 16_384
-RATE = 0.3
-# A word is frequent if it makes up this share of all tokens, so there are at most so many.
-FREQUENT = 1 / (1 << 21)
-TOKENS_AT_ONCE = 4_000_000
-BLOCK = 4096
+# Gradient steps for each part of the class model, and how many times a feature must be seen to count half.
+STEPS = 20
+PRIOR = 4.0
+# A word enters the search for frequent words if it makes up this share of a group.
+FREQUENT = 1 / 4096
 # Bytes of the texts that ask for counts together, and of those whose sequences would fill one share.
 GROUP_BYTES = 6_000_000
 SHARE_BYTES = 8_000_000
 # Bytes of a hash that name a word or a longer sequence within its share.
-WORD_BYTES, SEQUENCE_BYTES = 8, 5
+WORD_BYTES, SEQUENCE_BYTES = 8, 4
 # Times a context must be seen to weigh as much as the estimate it corrects; the likeliest is taken.
 STRENGTHS = (1.0, 8.0, 64.0, 512.0, 4096.0, 1e6)
 
@@ -100,124 +99,144 @@ def read_tokens(texts: Texts, vocabulary: Vocabulary | None = None) -> Tokens:
     return Tokens(hashes, np.where(vocabulary.hashes[at] == hashes, vocabulary.own_class[at], classes), text)
 
 
-def _features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the first and second weight table for each token."""
-    before = [np.full(len(tokens.text), START)]
-    for k in (1, 2, 3):
-        shifted = np.full(len(tokens.text), START)
-        shifted[k:] = np.where(tokens.text[k:] == tokens.text[:-k], tokens.classes[:-k], START)
-        before.append(shifted)
-    _, a, b, c = (x.astype(np.uint64) for x in before)
-    named = np.stack([a, a << np.uint64(10) | b | np.uint64(1 << 20), b << np.uint64(10) | c | np.uint64(2 << 20)], axis=1)
-    group = (tokens.classes // MEMBERS).astype(np.uint64)[:, None]
-    first = 1 + (mix(named) % np.uint64(ROWS[0] - 1)).astype(np.int64)
-    second = GROUPS + (mix(named << np.uint64(5) | group) % np.uint64(ROWS[1] - GROUPS)).astype(np.int64)
-    bias = np.zeros((len(first), 1), dtype=np.int64)
-    return np.hstack([first, bias]), np.hstack([second, group.astype(np.int64)])
-
-
-def _log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = sum(table[rows[:, k]] for k in range(rows.shape[1]))
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-class Trainer:
-    """Weight tables of one task, fitted by adaptive gradient steps."""
-
-    def __init__(self) -> None:
-        self.tables = [np.zeros((n, 16), dtype=np.float32) for n in ROWS]
-        self.seen = [np.full((n, 16), 1e-2, dtype=np.float32) for n in ROWS]
-        self.tokens = 0
-
-    def learn(self, tokens: Tokens) -> None:
-        """One pass over some tokens in batches."""
-        features = _features(tokens)
-        targets = (tokens.classes // MEMBERS, tokens.classes % MEMBERS)
-        for at in range(0, len(tokens.text), BATCH):
-            part = slice(at, at + BATCH)
-            for table, seen, rows, target in zip(self.tables, self.seen, features, targets, strict=True):
-                rows = rows[part]
-                step = -np.exp(_log_softmax(table, rows))
-                step[np.arange(len(rows)), target[part]] += 1
-                used = np.flatnonzero(np.bincount(rows.ravel(), minlength=len(table)))
-                where = np.empty(len(table), dtype=np.int64)
-                where[used] = np.arange(len(used))
-                columns = [np.ascontiguousarray(where[rows[:, j]]) for j in range(rows.shape[1])]
-                each = np.ascontiguousarray(step.T, dtype=np.float64)
-                gradient = np.stack(
-                    [sum(np.bincount(c, each[k], len(used)) for c in columns) for k in range(16)], axis=1
-                )
-                seen[used] += gradient**2
-                table[used] += RATE * gradient / np.sqrt(seen[used])
-        self.tokens += len(tokens.text)
-
-
-def _sum_blocks(parts: DataFrame) -> dict[int, np.ndarray]:
-    """Element-wise sums of the value arrays of each block, first over some tasks, then over all."""
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"block": [group["block"].iloc[0]], "part": [0], "sums": [np.sum(np.stack(group["sums"]), axis=0)]})
-
-    schema = "block long, part long, sums array<double>"
-    once = parts.groupBy("block", F.pmod("part", F.lit(64))).applyInPandas(add, schema)
-    return {r["block"]: np.array(r["sums"]) for r in once.groupBy("block").applyInPandas(add, schema).toLocalIterator()}
-
-
-def find_vocabulary(texts: DataFrame) -> Vocabulary:
-    """The most frequent words of the training texts."""
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes; byte by byte of all of them, since the high bytes are mostly alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.dtype.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
-    def often(kept: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(kept), return_counts=True)
-        many = counts >= max(2, FREQUENT * counts.sum())
-        return pa.RecordBatch.from_arrays([pa.array(hashes[many].view(np.int64)), pa.array(counts[many])], ["word", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
+def expand(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`squeeze` was given."""
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_texts(texts: DataFrame) -> DataFrame:
+    """Groups of texts where they lie: ``(slot, ids, trains, sizes, data, often, times)``.
+
+    ``texts`` has ``id``, ``text`` and ``train``.  ``often`` and ``times`` are
+    the frequent words of the group's training texts.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in text_pieces(batch.column(0)):
-                kept.append(read_tokens(piece).hashes)
-                if sum(map(len, kept)) > TOKENS_AT_ONCE:
-                    yield often(kept)
-                    kept = []
-        if kept:
-            yield often(kept)
-
-    sums = texts.where("train").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = sums.orderBy(F.desc("n"), F.desc("word")).limit(OWN_CLASS).toPandas()
-    hashes = found["word"].to_numpy(dtype=np.int64).view(np.uint64)
+            trains = batch.column(2).to_numpy(zero_copy_only=False)
+            for piece in text_pieces(batch.column(1), GROUP_BYTES):
+                tokens = read_tokens(piece)
+                hashes, n = np.unique(tokens.hashes[trains[piece.rows][tokens.text]], return_counts=True)
+                many = n >= FREQUENT * n.sum()
+                lists = [batch.column(0).take(pa.array(piece.rows)), pa.array(trains[piece.rows]), pa.array(np.diff(piece.start))]
+                data = zstandard.ZstdCompressor(level=3).compress(piece.data.tobytes())
+                columns = [pa.array([slot]), *map(_one_list, lists), pa.array([data], pa.binary())]
+                columns += [_one_list(pa.array(x)) for x in (hashes[many].view(np.int64), n[many])]
+                yield pa.RecordBatch.from_arrays(columns, ["slot", "ids", "trains", "sizes", "data", "often", "times"])
+                slot += 1
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "text", "train").mapInArrow(
+        pack,
+        f"slot long, ids array<{kind}>, trains array<boolean>, sizes array<long>, data binary, often array<long>, times array<long>",
+    )
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _group_tokens(row: dict[str, pa.Scalar], vocabulary: Vocabulary | None = None) -> tuple[Tokens, np.ndarray]:
+    """Tokens of a packed group, and whether each text trains the model."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["data"].as_buffer()), dtype=np.uint8)
+    start = np.append(0, np.cumsum(row["sizes"].values.to_numpy()))
+    texts = Texts(np.arange(len(start) - 1), data, start)
+    return read_tokens(texts, vocabulary), row["trains"].values.to_numpy(zero_copy_only=False)
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """Packed groups, one by one."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield {name: batch.column(k)[row] for k, name in enumerate(batch.schema.names)}
+
+
+def find_vocabulary(packed: DataFrame) -> Vocabulary:
+    """The most frequent words of the training texts."""
+    each = packed.select(F.explode(F.arrays_zip("often", "times")).alias("x")).select("x.often", "x.times")
+    sums = each.groupBy("often").agg(F.sum("times").alias("n"))
+    found = sums.orderBy(F.desc("n"), "often").limit(OWN_CLASS).toPandas()
+    hashes = found["often"].to_numpy(dtype=np.int64).view(np.uint64)
     hashes = np.append(END, hashes[hashes != END])[:OWN_CLASS]
     order = np.argsort(hashes)
     return Vocabulary(hashes[order], order)
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weight tables and the counts of all classes."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def fit_classes(counts: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Log probabilities of classes after one previous class, for every class before that.
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, part = Trainer(), 0
-        classes = np.zeros(CLASSES)
-        for batch in batches:
-            for piece in text_pieces(batch.column(0)):
-                tokens = read_tokens(piece, shared.value)
-                part = part or int(tokens.hashes[0] >> np.uint64(2))
-                classes += np.bincount(tokens.classes, minlength=CLASSES)
-                trainer.learn(tokens)
-        if trainer.tokens:
-            weights = np.concatenate([t.ravel() for t in trainer.tables]) * float(trainer.tokens)
-            sums = np.concatenate([classes, weights])
-            for at in range(0, len(sums), BLOCK):
-                columns = [pa.array([at // BLOCK]), pa.array([part]), pa.array([sums[at : at + BLOCK]])]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "part", "sums"])
-
-    blocks = _sum_blocks(
-        texts.where("train").select("text").mapInArrow(learn, "block long, part long, sums array<double>")
-    )
-    sums = np.concatenate([blocks[k] for k in sorted(blocks)]) if blocks else np.zeros(CLASSES + 16 * sum(ROWS))
-    classes, first, second = np.split(sums, np.cumsum([CLASSES, 16 * ROWS[0]]))
-    tables = [(t / max(1.0, classes.sum())).astype(np.float32).reshape(-1, 16) for t in (first, second)]
-    return tables, classes
+    ``counts`` has a row for each class two places back.  Scores are sums of a
+    weight for the previous class, one for it with the class before, and the
+    logarithm of the class's share ``whole``.  Each step follows the gradient
+    of the likelihood and of a normal prior, scaled by how often a feature was seen.
+    """
+    met = np.flatnonzero(counts.any(axis=1))
+    # The row after those that were met stands for all others, which have no weights of their own.
+    known = np.vstack([counts[met], np.zeros(CLASSES)]).astype(np.float32)
+    seen, after = known.sum(axis=1, keepdims=True), known.sum(axis=0)
+    base = np.log(whole).astype(np.float32)
+    single, pair = np.zeros(CLASSES, dtype=np.float32), np.zeros_like(known)
+    for step in range(STEPS + 1):
+        scores = base + single + pair
+        scores -= scores.max(axis=1, keepdims=True)
+        chances = np.exp(scores)
+        chances /= chances.sum(axis=1, keepdims=True)
+        if step < STEPS:
+            expected = seen * chances
+            both = expected.sum(axis=0)
+            single += (after - both - single) / (np.maximum(after, both) + 1)
+            pair += (known - expected - PRIOR * pair) / (np.maximum(known, expected) + PRIOR)
+    logs = np.tile(np.log(chances[-1]), (len(counts), 1))
+    logs[met] = np.log(chances[:-1])
+    return logs
+
+
+def train(packed: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities by (previous class, class before it, class), and the counts of all classes."""
+    shared = packed.sparkSession.sparkContext.broadcast(vocabulary)
+    shape = (CLASSES + 1, CLASSES + 1, CLASSES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(shape, dtype=np.int32)
+        for row in _groups(batches):
+            tokens, trains = _group_tokens(row, shared.value)
+            a, b = (_before(tokens, tokens.classes, k, START) for k in (1, 2))
+            cells = (a * shape[1] + b) * CLASSES + tokens.classes
+            np.add.at(table.reshape(-1), cells[trains[tokens.text]], 1)
+        for a in np.flatnonzero(table.any(axis=(1, 2))).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([a]), pa.array([squeeze(table[a].ravel())])], ["a", "counts"])
+
+    def add(table: pa.Table) -> np.ndarray:
+        sums = np.zeros(shape[1:])
+        for part in table.column("counts"):
+            sums += expand(part.as_py(), np.int32).reshape(shape[1:])
+        return sums
+
+    def count_classes(table: pa.Table) -> pa.Table:
+        return pa.table([pa.array([add(table).sum(axis=0)])], ["n"])
+
+    parts = packed.select("data", "sizes", "trains").mapInArrow(count, "a long, counts binary").checkpoint()
+    each = parts.groupBy("a").applyInArrow(count_classes, "n array<double>").toPandas()["n"]
+    classes = np.sum([*each, np.zeros(CLASSES)], axis=0)
+    whole = (classes + 1) / (classes + 1).sum()
+
+    def fit(table: pa.Table) -> pa.Table:
+        logs = fit_classes(add(table), whole).astype(np.float16)
+        return pa.table([table["a"][:1], pa.array([logs.tobytes()])], ["a", "logs"])
+
+    logs = np.tile(np.log(whole).astype(np.float16), (*shape[:2], 1))
+    for row in parts.groupBy("a").applyInArrow(fit, "a long, logs binary").toLocalIterator():
+        logs[row["a"]] = np.frombuffer(row["logs"], dtype=np.float16).reshape(shape[1:])
+    return logs, classes
 
 
 def _before(tokens: Tokens, values: np.ndarray, k: int, start: np.ndarray | np.uint64) -> np.ndarray:
@@ -259,17 +278,6 @@ def _by_share(hashes: np.ndarray, shares: int, size: int) -> Asked:
     return Asked(hashes, np.searchsorted(share, np.arange(shares + 1)), where)
 
 
-def _group_tokens(table: pa.Table, vocabulary: Vocabulary | None = None) -> Tokens:
-    """Tokens of all texts of a group."""
-    pieces, texts = [], 0
-    for chunk in table.column("text").chunks:
-        for piece in text_pieces(chunk):
-            tokens = read_tokens(piece, vocabulary)
-            pieces.append(tokens._replace(text=tokens.text + texts))
-            texts += len(piece.rows)
-    return Tokens(*(np.concatenate(x) for x in zip(*pieces, strict=True)))
-
-
 def _questions(tokens: Tokens, shares: int) -> list[tuple[int, Asked]]:
     """What a group asks for: its words, and its longer sequences."""
     return [
@@ -278,7 +286,7 @@ def _questions(tokens: Tokens, shares: int) -> list[tuple[int, Asked]]:
     ]
 
 
-def sequence_counts(grouped: DataFrame, shares: int) -> DataFrame:
+def sequence_counts(packed: DataFrame, shares: int) -> DataFrame:
     """Counts in the training texts of all that each group of texts holds.
 
     Returns ``(slot, size, share, counts, fresh)``: the counts of the distinct
@@ -286,51 +294,41 @@ def sequence_counts(grouped: DataFrame, shares: int) -> DataFrame:
     the number of distinct training words.
     """
 
-    def ask(table: pa.Table) -> pa.Table:
-        tokens = _group_tokens(table)
-        trains = table.column("train").to_numpy().astype(np.float64)[tokens.text]
-        slot, rows = table.column("slot")[0].as_py(), []
-        for size, asked in _questions(tokens, shares):
-            times = np.bincount(asked.where, np.tile(trains, len(asked.where) // len(trains))).astype(np.int32)
-            names = np.ascontiguousarray(asked.hashes.view(np.uint8).reshape(-1, 8)[:, :size])
-            for share in np.flatnonzero(np.diff(asked.first)):
-                part = slice(asked.first[share], asked.first[share + 1])
-                rows.append((slot, size, int(share), names[part].tobytes(), times[part].tobytes()))
-        return pa.table([pa.array(c) for c in zip(*rows, strict=True)], ["slot", "size", "share", "names", "times"])
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _groups(batches):
+            tokens, trains = _group_tokens(row)
+            trains, rows = trains.astype(np.float64)[tokens.text], []
+            for size, asked in _questions(tokens, shares):
+                kind = np.uint64 if size == 8 else np.uint32
+                times = np.bincount(asked.where, np.tile(trains, len(asked.where) // len(trains))).astype(np.uint32)
+                for share in np.flatnonzero(np.diff(asked.first)).tolist():
+                    part = slice(asked.first[share], asked.first[share + 1])
+                    steps = np.diff(asked.hashes[part].astype(kind), prepend=kind(0))
+                    rows.append((row["slot"].as_py(), size, share, squeeze(steps), squeeze(times[part])))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["slot", "size", "share", "names", "times"])
 
     def answer(table: pa.Table) -> pa.Table:
         size = table.column("size")[0].as_py()
-        names = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("names")]).reshape(-1, size)
-        hashes = np.zeros((len(names), 8), dtype=np.uint8)
-        hashes[:, :size] = names
-        parts = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("times")]
-        _, where = np.unique(hashes.view(np.uint64).ravel(), return_inverse=True)
-        sums = np.bincount(where, np.concatenate(parts))
-        counts = np.split(sums[where].astype(np.int64), np.cumsum([len(p) for p in parts])[:-1])
-        fresh = np.zeros(len(parts), dtype=np.int64)
+        kind = np.uint64 if size == 8 else np.uint32
+        names = [np.cumsum(expand(x.as_py(), kind), dtype=kind) for x in table.column("names")]
+        times = np.concatenate([expand(x.as_py(), np.uint32) for x in table.column("times")])
+        _, where = np.unique(np.concatenate(names), return_inverse=True)
+        sums = np.bincount(where, times).astype(np.int64)
+        counts = np.split(sums[where], np.cumsum([len(x) for x in names])[:-1])
+        fresh = np.zeros(len(names), dtype=np.int64)
         fresh[0] = (sums > 0).sum() if size == WORD_BYTES else 0
         kept = [table.column(c) for c in ("slot", "size", "share")]
-        return pa.table([*kept, pa.array([c.tobytes() for c in counts]), pa.array(fresh)], names=answered)
+        return pa.table([*kept, pa.array([squeeze(c) for c in counts]), pa.array(fresh)], names=answered)
 
     answered = ["slot", "size", "share", "counts", "fresh"]
-    asked = grouped.groupBy("slot").applyInArrow(ask, "slot long, size long, share long, names binary, times binary")
+    asked = packed.select("slot", "sizes", "data", "trains").mapInArrow(
+        ask, "slot long, size long, share long, names binary, times binary"
+    )
     return asked.groupBy("size", "share").applyInArrow(
         answer, "slot long, size long, share long, counts binary, fresh long"
     )
 
 
-def _class_logs(tokens: Tokens, tables: list[np.ndarray]) -> np.ndarray:
-    """Natural logarithm of the probability of each token's class."""
-    logs = np.zeros(len(tokens.text))
-    targets = (tokens.classes // MEMBERS, tokens.classes % MEMBERS)
-    for table, rows, target in zip(tables, _features(tokens), targets, strict=True):
-        for at in range(0, len(logs), BATCH):
-            part = slice(at, at + BATCH)
-            each = _log_softmax(table, rows[part])
-            logs[part] += each[np.arange(len(each)), target[part]]
-    return logs
-
-
 def _corrected(tokens: Tokens, estimate: np.ndarray, words: np.ndarray, seen: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
     """Probabilities of all tokens after the counts of their sequences, for each strength.
 
@@ -360,36 +358,39 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     given = F.col(id_column)
     train_row = F.crc32(F.coalesce(given.cast("string"), F.lit("")).cast("binary")) % 10 != 0
     texts = documents.select(given.alias("id"), F.col(text_column).alias("text"), train_row.alias("train"))
-    vocabulary = find_vocabulary(texts)
-    tables, classes = train(texts, vocabulary)
+    packed = pack_texts(texts).checkpoint()
+    vocabulary = find_vocabulary(packed)
+    logs, classes = train(packed, vocabulary)
     total = int(classes.sum())
-    shared = spark.sparkContext.broadcast((vocabulary, tables, classes))
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    groups, shares = 1 + size // GROUP_BYTES, 1 + size // SHARE_BYTES
+    shared = spark.sparkContext.broadcast((vocabulary, logs, classes))
+    size = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda x, y: x + y + 1))).first()[0] or 0
+    shares = 1 + size // SHARE_BYTES
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        vocabulary, tables, classes = shared.value
-        tokens = _group_tokens(table, vocabulary)
+        vocabulary, logs, classes = shared.value
+        row = next(_groups(table.to_batches()))
+        tokens, trains = _group_tokens(row, vocabulary)
         replies = {(r["size"], r["share"]): r["counts"] for r in answers.select(["size", "share", "counts"]).to_pylist()}
         words, seen = (
-            np.concatenate([np.frombuffer(replies[size, k], np.int64) for k in np.flatnonzero(np.diff(asked.first))])[
+            np.concatenate([expand(replies[size, k], np.int64) for k in np.flatnonzero(np.diff(asked.first)).tolist()])[
                 asked.where
             ].astype(np.float64)
             for size, asked in _questions(tokens, shares)
         )
+        a, b = (_before(tokens, tokens.classes, k, START) for k in (1, 2))
         # Words of a class share its tokens; a tenth more leaves room for 0.1 for each of them.
         within = np.where(tokens.classes < OWN_CLASS, 1.0, (words + 0.1) / (1.1 * classes[tokens.classes] + 0.1))
-        estimate = np.exp(_class_logs(tokens, tables)) * within
-        own = table.column("train").to_numpy().astype(np.float64)[tokens.text]
-        n = table.num_rows
+        estimate = np.exp(logs[a, b, tokens.classes].astype(np.float64)) * within
+        own = trains.astype(np.float64)[tokens.text]
+        n = len(trains)
         add = lambda values: np.bincount(tokens.text, values, n)
         scores = np.stack([add(np.log10(p)) for p in _corrected(tokens, estimate, words, seen.reshape(3, -1), own)], axis=1)
         fresh = np.zeros(n, dtype=np.int64)
         fresh[0] = sum(answers.column("fresh").to_pylist())
         return pa.table(
             [
-                table.column("id"),
-                table.column("train"),
+                row["ids"].values,
+                pa.array(trains),
                 pa.array(np.bincount(tokens.text, minlength=n)),
                 pa.array(add(words > 0).astype(np.int64)),
                 pa.array(add(np.log10(words + 0.1))),
@@ -399,12 +400,11 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
             names=["id", "train", "n_tokens", "n_known", "counted", "scores", "fresh"],
         )
 
-    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("slot")
-    grouped = texts.select("id", "text", "train", slot)
     kind = texts.schema["id"].dataType.simpleString()
     scored = (
-        grouped.groupBy("slot")
-        .cogroup(sequence_counts(grouped, shares).groupBy("slot"))
+        packed.select("slot", "ids", "trains", "sizes", "data")
+        .groupBy("slot")
+        .cogroup(sequence_counts(packed, shares).groupBy("slot"))
         .applyInArrow(
             score,
             f"id {kind}, train boolean, n_tokens long, n_known long, counted double, scores array<double>, fresh long",
