@@ -11,8 +11,7 @@ no sum runs over the vocabulary: its class, and then the word within its class.
 - The word within its class follows by its smoothed count.
 
 Counts of the actual words then correct the estimate: how often the word came
-two places after the same word, right after the same word, and right after the
-same two words.  A context moves the estimate the more, the more often it was
+right after the same word, and right after the same two words.  A context moves the estimate the more, the more often it was
 seen.  How much is chosen by the likelihood of the training texts, each word
 left out of the counts that predict it.
 
@@ -58,8 +57,8 @@ FREQUENT = 1 / 4096
 # Bytes of the texts that ask for counts together, and of those whose sequences would fill one share.
 GROUP_BYTES = 6_000_000
 SHARE_BYTES = 8_000_000
-# Bytes of a hash that name a word or a longer sequence within its share.
-WORD_BYTES, SEQUENCE_BYTES = 8, 4
+# Bits of a hash that name a word or a longer sequence within its share; 1 in 1,000 of a full share's sequences meets another.
+WORD_BITS, SEQUENCE_BITS = 64, 32
 # Times a context must be seen to weigh as much as the estimate it corrects; the likeliest is taken.
 STRENGTHS = (1.0, 8.0, 64.0, 512.0, 4096.0, 1e6)
 
@@ -128,7 +127,7 @@ def pack_texts(texts: DataFrame) -> DataFrame:
                 hashes, n = np.unique(tokens.hashes[trains[piece.rows][tokens.text]], return_counts=True)
                 many = n >= FREQUENT * n.sum()
                 lists = [batch.column(0).take(pa.array(piece.rows)), pa.array(trains[piece.rows]), pa.array(np.diff(piece.start))]
-                data = zstandard.ZstdCompressor(level=3).compress(piece.data.tobytes())
+                data = zstandard.ZstdCompressor(level=6).compress(piece.data.tobytes())
                 columns = [pa.array([slot]), *map(_one_list, lists), pa.array([data], pa.binary())]
                 columns += [_one_list(pa.array(x)) for x in (hashes[many].view(np.int64), n[many])]
                 yield pa.RecordBatch.from_arrays(columns, ["slot", "ids", "trains", "sizes", "data", "often", "times"])
@@ -247,10 +246,10 @@ def _before(tokens: Tokens, values: np.ndarray, k: int, start: np.ndarray | np.u
 
 
 def _sequences(tokens: Tokens) -> np.ndarray:
-    """Hashes of the skipping pair, the pair and the triple that end at each token, one row each."""
+    """Hashes of the pair and the triple that end at each token, one row each."""
     a, b = (_before(tokens, tokens.hashes, k, END + np.uint64(k)) for k in (1, 2))
     pair = mix(tokens.hashes + mix(a ^ np.uint64(1)))
-    return np.stack([mix(tokens.hashes + mix(b ^ np.uint64(2))), pair, mix(pair + mix(b ^ np.uint64(3)))])
+    return np.stack([pair, mix(pair + mix(b ^ np.uint64(3)))])
 
 
 class Asked(NamedTuple):
@@ -261,14 +260,15 @@ class Asked(NamedTuple):
     where: np.ndarray
 
 
-def _by_share(hashes: np.ndarray, shares: int, size: int) -> Asked:
-    """Distinct hashes, each cut to ``size`` bytes, in the order of their shares."""
-    # The top bits choose the share, the low bytes name the hash within it.
+def _by_share(hashes: np.ndarray, shares: int, bits: int) -> Asked:
+    """Distinct hashes, each cut to ``bits`` bits, in the order of their shares."""
+    # The top bits choose the share, the low ones name the hash within it.
     share = ((hashes >> np.uint64(40)) % np.uint64(shares)).astype(np.int64)
-    if size < 8:
-        hashes = hashes & np.uint64((1 << 8 * size) - 1) | share.astype(np.uint64) << np.uint64(8 * size)
+    if bits < 64:
+        hashes = hashes & np.uint64((1 << bits) - 1) | share.astype(np.uint64) << np.uint64(bits)
         hashes, where = np.unique(hashes, return_inverse=True)
-        share = (hashes >> np.uint64(8 * size)).astype(np.int64)
+        share = (hashes >> np.uint64(bits)).astype(np.int64)
+        hashes &= np.uint64((1 << bits) - 1)
     else:
         hashes, at, where = np.unique(hashes, return_index=True, return_inverse=True)
         order = np.argsort(share[at], kind="stable")
@@ -281,8 +281,8 @@ def _by_share(hashes: np.ndarray, shares: int, size: int) -> Asked:
 def _questions(tokens: Tokens, shares: int) -> list[tuple[int, Asked]]:
     """What a group asks for: its words, and its longer sequences."""
     return [
-        (WORD_BYTES, _by_share(tokens.hashes, shares, WORD_BYTES)),
-        (SEQUENCE_BYTES, _by_share(_sequences(tokens).ravel(), shares, SEQUENCE_BYTES)),
+        (WORD_BITS, _by_share(tokens.hashes, shares, WORD_BITS)),
+        (SEQUENCE_BITS, _by_share(_sequences(tokens).ravel(), shares, SEQUENCE_BITS)),
     ]
 
 
@@ -299,7 +299,7 @@ def sequence_counts(packed: DataFrame, shares: int) -> DataFrame:
             tokens, trains = _group_tokens(row)
             trains, rows = trains.astype(np.float64)[tokens.text], []
             for size, asked in _questions(tokens, shares):
-                kind = np.uint64 if size == 8 else np.uint32
+                kind = np.uint64 if size == WORD_BITS else np.uint32
                 times = np.bincount(asked.where, np.tile(trains, len(asked.where) // len(trains))).astype(np.uint32)
                 for share in np.flatnonzero(np.diff(asked.first)).tolist():
                     part = slice(asked.first[share], asked.first[share + 1])
@@ -309,14 +309,14 @@ def sequence_counts(packed: DataFrame, shares: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         size = table.column("size")[0].as_py()
-        kind = np.uint64 if size == 8 else np.uint32
+        kind = np.uint64 if size == WORD_BITS else np.uint32
         names = [np.cumsum(expand(x.as_py(), kind), dtype=kind) for x in table.column("names")]
         times = np.concatenate([expand(x.as_py(), np.uint32) for x in table.column("times")])
         _, where = np.unique(np.concatenate(names), return_inverse=True)
         sums = np.bincount(where, times).astype(np.int64)
         counts = np.split(sums[where], np.cumsum([len(x) for x in names])[:-1])
         fresh = np.zeros(len(names), dtype=np.int64)
-        fresh[0] = (sums > 0).sum() if size == WORD_BYTES else 0
+        fresh[0] = (sums > 0).sum() if size == WORD_BITS else 0
         kept = [table.column(c) for c in ("slot", "size", "share")]
         return pa.table([*kept, pa.array([squeeze(c) for c in counts]), pa.array(fresh)], names=answered)
 
@@ -337,7 +337,7 @@ def _corrected(tokens: Tokens, estimate: np.ndarray, words: np.ndarray, seen: np
     """
     # Every text has one start, so starts are as frequent as ends, and the last token is an end.
     starts = words[-1]
-    contexts = (_before(tokens, words, 2, starts), _before(tokens, words, 1, starts), _before(tokens, seen[1], 1, starts))
+    contexts = (_before(tokens, words, 1, starts), _before(tokens, seen[0], 1, starts))
     out = []
     for strength in STRENGTHS:
         chance = estimate
@@ -384,7 +384,7 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
         own = trains.astype(np.float64)[tokens.text]
         n = len(trains)
         add = lambda values: np.bincount(tokens.text, values, n)
-        scores = np.stack([add(np.log10(p)) for p in _corrected(tokens, estimate, words, seen.reshape(3, -1), own)], axis=1)
+        scores = np.stack([add(np.log10(p)) for p in _corrected(tokens, estimate, words, seen.reshape(2, -1), own)], axis=1)
         fresh = np.zeros(n, dtype=np.int64)
         fresh[0] = sum(answers.column("fresh").to_pylist())
         return pa.table(
