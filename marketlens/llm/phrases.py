@@ -4,16 +4,16 @@ A phrase is a run of two to five words within one piece of a text; pieces end
 at punctuation and line breaks.  Everything is counted exactly and for each
 language on its own:
 
-1. Words are counted, then pairs of frequent words by hash.  A phrase is only
-   frequent if all of its pairs are, so a filter of frequent pairs leaves few
-   places at which a frequent phrase can begin.
+1. Words are counted, then pairs of frequent words by hash, then triples of
+   frequent pairs.  A phrase is only frequent if all of its pairs and triples
+   are, so filters of these leave few places where a frequent phrase can begin.
 2. Each task sorts the word sequences at these places and builds weighted
-   automata from them, one for each pair of first words.  An automaton is
+   automata from them, one for each range of prefixes.  An automaton is
    acyclic and grows sequence by sequence; a state is final once the sorted
    sequences have moved on, and equal states are kept once.  Its arcs carry
    words and the number of sequences that pass them.
-3. Automata with the same first words meet by prefix.  Their sequences come in
-   sorted order, so a merge adds up the weights and holds no table of them.
+3. Automata of the same range meet.  Their sequences come in sorted order, so
+   a merge adds up the weights and holds no table of them.
 4. The counts of a phrase's parts are found by composing the phrases with the
    counted phrases and words, once for heads and once for rests.
 
@@ -25,13 +25,14 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,10 +64,29 @@ class Run(NamedTuple):
     which: np.ndarray
     goes_on: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each word with its next one; meaningless where ``goes_on`` is false."""
+    def sequences(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each place on; meaningless where the piece ends before."""
         own = self.keys[self.which]
-        return mix(own * np.uint64(3) + mix(np.roll(own, -1)))
+        hashes = own
+        for k in range(1, size):
+            hashes = mix(hashes * np.uint64(3) + mix(np.roll(own, -k)))
+        return hashes
+
+    def frequent(self, filters: Sequence[np.ndarray]) -> np.ndarray:
+        """Where a sequence begins whose parts may all be frequent.
+
+        ``filters`` hold the frequent words, pairs and so on.  The sequences
+        have as many words as there are filters, which all have to hold them.
+        """
+        found = may_hold(filters[0], self.keys)[self.which]
+        for size, held in enumerate(filters[1:], 2):
+            found = self.longer(found)
+            found[found] = may_hold(held, self.sequences(size)[found])
+        return found
+
+    def longer(self, found: np.ndarray) -> np.ndarray:
+        """Where two of the places ``found`` follow each other in one piece."""
+        return found & np.roll(found, -1) & self.goes_on
 
 
 def _lang_hash(lang: str) -> int:
@@ -142,37 +162,37 @@ def read_automaton(states: list[tuple], at: int = -1, before: tuple[str, ...] =
         yield from read_automaton(states, to, (*before, word))
 
 
-def shard_automata(run: Run, linked: np.ndarray) -> Iterator[tuple[str, str, int, list[tuple]]]:
-    """Automata of the sequences that begin with the same two words: ``(lang, first words, how many, states)``.
+def shard_automata(run: Run, filters: Sequence[np.ndarray], ranges: int) -> Iterator[tuple[int, list[tuple]]]:
+    """Automata of all sequences that may begin a frequent phrase, as ``(range, states)``.
 
-    ``linked`` tells where a word and its next one may be part of a frequent phrase.
+    A sequence starts with its language.  Its range is told by its first two
+    words, so those that begin alike are in the same range of every run.
     """
-    starts = np.flatnonzero(linked)
+    pairs, triples = run.frequent(filters[:2]), run.frequent(filters[:3])
+    starts = np.flatnonzero(pairs)
     if not len(starts):
         return
-    reached = np.zeros((LONGEST, len(starts)), dtype=np.int64) - 1
+    reached = np.full((LONGEST, len(starts)), -1)
     inside = np.ones(len(starts), dtype=bool)
     for k in range(LONGEST):
-        at = starts[inside] + k
-        reached[k, inside] = run.which[at]
-        inside[inside] = linked[at]
+        if k > 1:
+            inside[inside] = triples[starts[inside] + k - 2]
+        reached[k, inside] = run.which[starts[inside] + k]
     used = np.unique(reached)
-    used = used[used >= 0].tolist()
     # Words are numbered in their order, with nothing before all of them.
-    ordered = sorted(used, key=run.words.__getitem__)
+    ordered = sorted(used[used >= 0].tolist(), key=run.words.__getitem__)
     place = np.zeros(len(run.keys) + 1, dtype=np.int64)
     place[ordered] = np.arange(1, len(ordered) + 1)
     names = ["", *(run.words[k].decode() for k in ordered)]
     langs, lang = np.unique(np.array([run.langs[k] for k in ordered], dtype=object), return_inverse=True)
-    rows = np.vstack([lang[place[reached[0]] - 1], place[reached]])
-    order = np.lexsort(rows[::-1])
-    rows = rows[:, order]
+    own_range = (run.sequences(2)[starts] >> np.uint64(32)).astype(np.int64) % ranges
+    rows = np.vstack([own_range, lang[place[reached[0]] - 1], place[reached]])
+    rows = rows[:, np.lexsort(rows[::-1])]
     fresh = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)))
     counts = np.diff(np.append(fresh, rows.shape[1])).tolist()
     distinct = zip(rows[:, fresh].T.tolist(), counts, strict=True)
-    for (own, a, b), same in groupby(distinct, key=lambda x: x[0][:3]):
-        tails = [(tuple(names[k] for k in row[3:] if k), n) for row, n in same]
-        yield langs[own], f"{names[a]} {names[b]}", sum(n for _, n in tails), build_automaton(tails)
+    for part, same in groupby(distinct, key=lambda x: x[0][0]):
+        yield part, build_automaton(((langs[row[1]], *(names[k] for k in row[2:] if k)), n) for row, n in same)
 
 
 def _batches(rows: Iterable[tuple], kinds: dict[str, pa.DataType], size: int = 10_000) -> Iterator[pa.RecordBatch]:
@@ -197,46 +217,47 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def count_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``(lang, phrase, n)`` of all phrases that occur ``least`` times; ``words`` comes from :func:`count_words`."""
-    share = texts.sparkSession.sparkContext.broadcast
-    frequent = share(hash_filter(words.where(F.col("n") >= least).select("key")))
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in word_runs(batches):
-            held = may_hold(frequent.value, run.keys)[run.which]
-            pairs, n = np.unique(run.pairs()[run.goes_on & held & np.roll(held, -1)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    pairs = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    linked = share(hash_filter(pairs.where(F.col("n") >= least).select("pair").checkpoint()))
+    spark = texts.sparkSession
+    filters = [hash_filter(words.where(F.col("n") >= least).select("key"))]
+    for size in (2, 3):
+        counts = _count_sequences(texts, size, spark.sparkContext.broadcast(filters))
+        filters = [*filters, hash_filter(counts.where(F.col("n") >= least).select("hash").checkpoint())]
+    shared = spark.sparkContext.broadcast(filters)
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in word_runs(batches):
-            yield from _batches(shard_automata(run, run.goes_on & may_hold(linked.value, run.pairs())), automaton_kinds)
+            yield from _batches(shard_automata(run, shared.value, ranges), {"range": pa.int32(), "states": states}, 16)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        yield from _batches(_frequent(rows, least), {"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
+        found = (x for _, same in groupby(rows, key=itemgetter("range")) for x in _frequent([row["states"] for row in same], least))
+        yield from _batches(found, {"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
 
-    arc = pa.struct([("word", pa.string()), ("weight", pa.int64()), ("to", pa.int32())])
-    automaton_kinds = {"lang": pa.string(), "first": pa.string(), "n": pa.int64(), "states": pa.list_(pa.list_(arc))}
-    automata = texts.mapInArrow(
-        build, "lang string, first string, n long, states array<array<struct<word:string,weight:long,to:int>>>"
-    )
-    met = automata.repartition("lang", "first").sortWithinPartitions("lang", "first")
+    states = pa.list_(pa.list_(pa.struct([("word", pa.string()), ("weight", pa.int64()), ("to", pa.int32())])))
+    automata = texts.mapInArrow(build, "range int, states array<array<struct<word:string,weight:long,to:int>>>")
+    met = automata.repartition("range").sortWithinPartitions("range")
     return met.mapInArrow(unite, "lang string, phrase string, n long")
 
 
-def _frequent(rows: Iterator[dict], least: int) -> Iterator[tuple[str, str, int]]:
-    """Unite automata with the same first words, which follow each other, and read the frequent phrases."""
-    for (lang, first), same in groupby(rows, key=itemgetter("lang", "first")):
-        parts = []
-        for row in same:
-            states = [tuple(tuple(arc.values()) for arc in arcs) for arcs in row["states"]]
-            parts.append(chain([((), row["n"])], read_automaton(states)))
-        for tail, alike in groupby(heapq.merge(*parts), key=itemgetter(0)):
-            n = sum(weight for _, weight in alike)
-            if n >= least:
-                yield lang, " ".join((first, *tail)), n
+def _count_sequences(texts: DataFrame, size: int, filters: Broadcast) -> DataFrame:
+    """``(hash, n)`` of all sequences of ``size`` words whose shorter parts may be frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in word_runs(batches):
+            hashes, n = np.unique(run.sequences(size)[run.longer(run.frequent(filters.value))], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _frequent(automata: list[list[list[dict]]], least: int) -> Iterator[tuple[str, str, int]]:
+    """Unite automata of one range and read its frequent phrases."""
+    parts = [read_automaton([tuple(tuple(arc.values()) for arc in arcs) for arcs in states]) for states in automata]
+    for (lang, *words), alike in groupby(heapq.merge(*parts), key=itemgetter(0)):
+        n = sum(weight for _, weight in alike)
+        if len(words) > 1 and n >= least:
+            yield lang, " ".join(words), n
 
 
 def find_phrases(
