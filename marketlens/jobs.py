@@ -581,3 +581,51 @@ def publish_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 category_rating_drift = _breakdown("category_rating_drift")
 feed_category_moves = _feed_batch("feed_category_moves")
+
+
+# Catalogue and market ------------------------------------------------------------------
+
+
+def _market(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        from marketlens.plans import market
+
+        return getattr(market, name)(_clean(spark, data_dir))
+
+    job.__name__ = name
+    job.__doc__ = f"Run ``market.{name}`` over the cleaned listings of ``data_dir``."
+    return job
+
+
+suspicious_review_counts = _market("suspicious_review_counts")
+install_concentration_per_category = _market("install_concentration_per_category")
+category_name_words = _market("category_name_words")
+
+
+def _catalogue(name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        from marketlens.plans import catalogue
+        from marketlens.sources.tables import listing_feed
+        from marketlens.streaming.feed import valid_events
+
+        return getattr(catalogue, name)(valid_events(listing_feed(spark, data_dir)))
+
+    job.__name__ = name
+    job.__doc__ = f"Run ``catalogue.{name}`` over the distinct valid feed events."
+    return job
+
+
+live_catalogue_by_day = _catalogue("live_catalogue_by_day")
+store_survival_per_category = _catalogue("store_survival_per_category")
+catalogue_changes_between_dates = _catalogue("catalogue_changes_between_dates")
+
+
+def unified_app_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per app, merged from the raw export, the export files and the feed."""
+    from marketlens.plans.catalogue import unified_app_catalogue as run
+    from marketlens.sources.csv_lines import read_listing_csv as parse
+    from marketlens.sources.tables import listing_feed, listing_lines
+    from marketlens.streaming.feed import current_listings, valid_events
+
+    current = current_listings(valid_events(listing_feed(spark, data_dir)))
+    return run(raw_listings(spark, data_dir), parse(listing_lines(spark, data_dir)), current)
