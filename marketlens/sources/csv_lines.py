@@ -14,7 +14,7 @@ by path, so a file of any size is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.schema import CSV_HEADER, RAW_COLUMNS
@@ -29,7 +29,17 @@ _FIELDS = rf",({_FIELD})"
 BYTE_ORDER_MARK = "﻿"
 
 
-def _decode(field):
+def is_well_formed(line: Column) -> Column:
+    """Whether a line splits into CSV fields."""
+    return line.rlike(_LINE)
+
+
+def split_fields(line: Column) -> Column:
+    """The raw fields of a well-formed line, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), 1)
+
+
+def decode_field(field: Column) -> Column:
     """Unquote one raw field: quoted -> inner text with ``""`` as ``"``; empty -> NULL."""
     quoted = field.startswith(F.lit('"'))
     inner = F.regexp_replace(F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0))), '""', '"')
@@ -54,11 +64,8 @@ def classify_lines(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
         lines.join(headers, "path", "left")
         .withColumn("header_valid", F.coalesce(F.col("header_valid"), F.lit(False)))
         .withColumn("_body", body)
-        .withColumn("_well_formed", F.col("_body").rlike(_LINE))
-        .withColumn(
-            "fields",
-            F.when(F.col("_well_formed"), F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit(_FIELDS), 1)),
-        )
+        .withColumn("_well_formed", F.is_valid_utf8("line") & is_well_formed(F.col("_body")))
+        .withColumn("fields", F.when(F.col("_well_formed"), split_fields(F.col("_body"))))
     )
     status = (
         F.when(first, F.lit("header"))
@@ -72,6 +79,7 @@ def classify_lines(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
         F.when(first, F.lit(None).cast("string"))
         .when(~F.col("header_valid"), F.lit("invalid_header"))
         .when((F.col("_body") == F.lit("")) | (F.col("_body") == F.lit(header)), F.lit(None))
+        .when(~F.is_valid_utf8("line"), F.lit("invalid_utf8"))
         .when(~F.col("_well_formed"), F.lit("malformed_quotes"))
         .when(
             F.size("fields") != F.lit(len(RAW_COLUMNS)),
@@ -87,7 +95,7 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
     return ok.select(
         "path",
         "line_no",
-        *[_decode(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_COLUMNS)],
+        *[decode_field(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(RAW_COLUMNS)],
     )
 
 
