@@ -9,21 +9,46 @@ logic lives in those modules.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import parsers as P
 from marketlens.operators import cleaning
 from marketlens.plans import reports
+from marketlens.session import shared_dir
 from marketlens.sources.tables import junk_values, raw_listings
 
 
+_CLEANED: dict[tuple[str, str, int, str], str] = {}
+
+
+def _cleaned(spark: SparkSession, data_dir: str, clean: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The table that ``clean`` makes of the raw listings of ``data_dir``.
+
+    The first job of an application that needs it writes it to the shared
+    folder, and all others read it there.  It is written anew when a file of the
+    raw tables has changed.
+    """
+    paths = [f"{data_dir}/{name}.parque[t]" for name in ("app_listings", "junk_values")]
+    # The listing only: contents are not read.
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    version = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    key = (spark.sparkContext.applicationId, data_dir, version, clean.__name__)
+    if key not in _CLEANED:
+        path = f"{shared_dir(spark, clean.__name__)}/{clean.__name__}"
+        clean(raw_listings(spark, data_dir), junk_values(spark, data_dir)).write.parquet(path)
+        _CLEANED[key] = path
+    return spark.read.parquet(_CLEANED[key])
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return _cleaned(spark, data_dir, cleaning.clean_listings)
 
 
 def _strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings_strict(raw_listings(spark, data_dir), junk_values(spark, data_dir))
+    return _cleaned(spark, data_dir, cleaning.clean_listings_strict)
 
 
 # Cleaning and column jobs -------------------------------------------------
@@ -31,21 +56,19 @@ def _strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and return the written table."""
-    from marketlens.session import shared_dir
-
     path = f"{shared_dir(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw listings and write the cleaned table every default report reads."""
-    return _land(_clean(spark, data_dir), "clean_listings")
+    """Clean the raw listings into the table that every default report reads."""
+    return _clean(spark, data_dir)
 
 
 def clean_listings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean strictly and write the table, with a free flag and a real date."""
-    return _land(_strict(spark, data_dir), "clean_listings_strict")
+    """Clean strictly into the table that every strict report reads, with a free flag and a real date."""
+    return _strict(spark, data_dir)
 
 
 def drop_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,8 +296,6 @@ def _report_program(apps: DataFrame, results: dict) -> DataFrame:
     shared folder, so the returned DataFrame no longer depends on the cache.
     """
     from marketlens.plans.suite import report_table
-    from marketlens.session import shared_dir
-
     spark = apps.sparkSession
     path = f"{shared_dir(spark, 'report_program')}/reports"
     try:
@@ -393,7 +414,6 @@ latest_listing_per_app = _breakdown("latest_listing_per_app", strict=True)
 
 def read_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse export lines; accepted rows land as the raw table, the rest in quarantine."""
-    from marketlens.session import shared_dir
     from marketlens.sources.csv_lines import land_listing_csv
     from marketlens.sources.tables import listing_lines
 
@@ -422,7 +442,6 @@ def _feed_tables(spark: SparkSession, data_dir: str):
     all tables of that one job, so the queries reading them share its run;
     the job's checkpoint lets a rerun pick up only files that arrived since.
     """
-    from marketlens.session import shared_dir
     from marketlens.streaming.feed_stream import FeedTables, feed_stream, run_feed_ingest
 
     key = (spark.sparkContext.applicationId, data_dir)
@@ -477,7 +496,6 @@ def feed_live_installs_per_category(spark: SparkSession, data_dir: str) -> DataF
 
 def feed_windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-category counts emitted by a watermarked streaming aggregation."""
-    from marketlens.session import shared_dir
     from marketlens.streaming.feed_stream import feed_stream, windowed_counts_with_watermark
 
     root = shared_dir(spark, "feed_windows")
@@ -572,7 +590,7 @@ def stratified_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write cleaned listings partitioned by year to the shared folder; rows per year."""
+    """Publish cleaned listings partitioned by year in the shared folder; rows per year."""
     from marketlens.plans.publish import publish_clean_listings as run
     from marketlens.session import published_path
 

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def publish_clean_listings(apps: DataFrame, path: str) -> DataFrame:
-    """Write ``apps`` under ``path`` partitioned by year; return rows written per year.
+    """Publish ``apps`` under ``path``, partitioned by year; return the rows written per year.
 
-    Partitions are overwritten dynamically: a rerun replaces exactly the
-    years it writes and leaves other years alone, so running the job twice
-    on the same input leaves the table unchanged instead of duplicating it.
-    Rows are clustered by year before the write so each task writes few
-    files; a large year is split over several tasks.  The report is read back from the written partitions.
+    Each run writes a folder of its own and then names it as the current one,
+    so readers see the old table or the new one, and a year that the new one
+    lacks is gone.  A run that fails leaves the old table in place.  Earlier
+    tables stay until whoever runs the store removes them.  Rows are clustered
+    by year before the write, and a large year is split over several tasks.
     """
-    years = apps.select("year").distinct()
-    (
-        apps.hint("rebalance", F.col("year"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
-    written = apps.sparkSession.read.parquet(path)
-    counts = written.groupBy("year").agg(F.count(F.lit(1)).alias("rows_written"))
-    return counts.join(years, "year", "left_semi").orderBy("year")
+    spark = apps.sparkSession
+    location = f"{path}/tables/{uuid.uuid4().hex}"
+    apps.hint("rebalance", F.col("year")).write.partitionBy("year").parquet(location)
+    current = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(location).alias("location"))
+    current.write.mode("append").parquet(f"{path}/versions")
+    return read_published(spark, path).groupBy("year").agg(F.count("*").alias("rows_written")).orderBy("year")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table published last under ``path``."""
+    latest = spark.read.parquet(f"{path}/versions").agg(F.max_by("location", "published_at")).first()[0]
+    return spark.read.parquet(latest)
