@@ -4,9 +4,10 @@ Texts are cut into overlapping windows of eight words, one at every place.  A
 window is described by MinHash values of its three-word shingles, each a band
 of its own, so a notice that shares half of its shingles with a window meets
 it in one of the ten bands with a probability over 99.9 percent.  Where bands
-meet, the shingles themselves are compared.  A license is reported when the
-document holds at least 90 percent of its template's shingles, or all but those
-that one changed word in every eight would cost.  Shingles with a number or a
+meet, the shingles themselves are compared.  A license is reported when a part
+of the document, twice as long as the template, holds at least 90 percent of the
+template's shingles, or all but those that one changed word in every eight
+would cost.  Shingles with a number or a
 license's name must all be there, since they tell similar notices apart.
 
 Words are compared in lower case and without punctuation.  Everything is built
@@ -212,13 +213,16 @@ def find_licenses(
     held = F.array_intersect(F.array_compact(F.array(*SHINGLES)), F.col("shingles"))
     met = ready_to_join(hits).join(bands, "band")
     facts = ["id", "key", "template", "license", "n_shingles", "n_telling", "spare"]
-    found = met.select(*facts, "at", "telling", F.explode(held).alias("shingle"))
+    # Parts overlap by half, so whatever is no longer than the template lies in one of them as a whole.
+    half = F.floor(F.col("at") / (F.col("n_shingles") + SHINGLE + WINDOW))
+    near = met.withColumn("part", F.explode(F.array(half, half - 1)))
+    found = near.select(*facts, "part", "at", "telling", F.explode(held).alias("shingle"))
     tells = F.array_contains("telling", F.col("shingle"))
     missing = F.col("n_shingles") - F.col("n")
     return (
-        found.groupBy(*facts, "shingle")
+        found.groupBy(*facts, "part", "shingle")
         .agg(F.min("at").alias("at"), F.max(tells.cast("int")).alias("tells"))
-        .groupBy(*facts)
+        .groupBy(*facts, "part")
         .agg(F.min("at").alias("at"), F.count("*").alias("n"), F.sum("tells").alias("told"))
         .withColumn("containment", F.col("n") / F.col("n_shingles"))
         .where((F.col("told") >= F.col("n_telling")) & ((F.col("containment") >= contained) | (missing <= F.col("spare"))))

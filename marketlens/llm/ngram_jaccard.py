@@ -184,12 +184,16 @@ def _open_pairs(rows: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     rows = rows[:, ~np.repeat(one_label, np.diff(lists))]
     if not rows.shape[1]:
         return
+    rows = rows[:, np.lexsort((rows[4], rows[2], rows[1], rows[0]))]
     shingle, n, place, ids, label = rows
     fresh = np.ones(len(shingle), dtype=bool)
     fresh[1:] = (shingle[1:] != shingle[:-1]) | (n[1:] != n[:-1]) | (place[1:] != place[:-1])
     head = np.flatnonzero(fresh)
     count = np.diff(np.append(head, len(shingle)))
     shingle, n, place = shingle[head], n[head], place[head]
+    # Each set's block and component in one number, which ascends with the rows.
+    names, own = np.unique(label, return_inverse=True)
+    code = np.repeat(np.arange(len(head)), count) * len(names) + own
     left = np.arange(len(head))
     for step in range(len(head)):
         left = left[left + step < len(head)]
@@ -197,16 +201,21 @@ def _open_pairs(rows: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
         if not len(left):
             return
         fits = left[_can_link(n, place, left, left + step, threshold)]
-        made = count[fits] * count[fits + step]
+        a = np.repeat(head[fits] - np.cumsum(count[fits]) + count[fits], count[fits]) + np.arange(count[fits].sum())
+        block = np.repeat(fits + step, count[fits])
+        # A set meets all of the other block but those of its own component.
+        begin, end = (np.searchsorted(code, block * len(names) + own[a], side) for side in ("left", "right"))
+        made = count[block] - (end - begin)
         ends = np.cumsum(made)
         at = 0
-        while at < len(fits):
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS_AT_ONCE)))
-            part = np.repeat(fits[at:to], made[at:to])
-            nth = np.arange(len(part)) - np.repeat(ends[at:to] - made[at:to] - (ends[at] - made[at]), made[at:to])
-            a, b = head[part] + nth // count[part + step], head[part + step] + nth % count[part + step]
-            keep = (label[a] != label[b]) & ((a < b) | (step > 0))
-            yield np.stack([ids[a[keep]], ids[b[keep]]])
+        while at < len(a):
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + PAIRS_AT_ONCE)))
+            part = np.repeat(np.arange(at, to), made[at:to])
+            b = head[block[part]] + np.arange(len(part)) + before - (ends - made)[part]
+            b += np.where(b >= begin[part], (end - begin)[part], 0)
+            keep = (a[part] < b) | (step > 0)
+            yield np.stack([ids[a[part][keep]], ids[b[keep]]])
             at = to
 
 
@@ -363,10 +372,11 @@ def link_documents(
     classes = sets.select(*key, "texts", "id")
     links = jaccard_links(texts, sets, words, threshold).distinct().checkpoint()
 
-    # An id that carries several texts joins their classes.
+    # An id that carries several texts joins all their classes.
     member = rows.join(classes.select(*key, F.col("id").alias("class_id")), key, "left")
-    shared = member.where(F.col("id").isNotNull() & F.col("class_id").isNotNull()).groupBy("id")
-    shared = shared.agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b").select("a", "b")
+    member = member.where(F.col("id").isNotNull() & F.col("class_id").isNotNull()).select("id", "class_id")
+    several = member.groupBy("id").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b")
+    shared = member.join(several.select("id", "a"), "id").where("a < class_id").select("a", F.col("class_id").alias("b")).distinct()
     labels = _components(links.unionByName(shared)).select(F.col("id").alias("class_id"), "label")
     facts = classes.join(labels, classes["id"] == labels["class_id"], "left").select(
         *key, F.coalesce("label", "id").alias("component_id"), "texts"

@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns and a semi-Markov random field.
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers.  The random field then reads the surroundings of every digit or at
-sign and chooses the best cut of them into spans and plain characters.  It
+numbers.  The random field then reads the surroundings of every digit, at sign
+and value given to a word such as "password", and chooses the best cut of them
+into spans and plain characters.  It
 scores a span as a whole (its shape, length, neighbours and the word before
 it), so it also finds what no pattern spells out, such as access tokens.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +38,7 @@ SAMPLE = 600
 PASSES = 4
 WEIGHTS = 1 << 14
 # Pieces (words, signs or spaces) in a span, and in one run of the dynamic program.
-MOST_PIECES = 12
+MOST_PIECES = 32
 RUN_PIECES = 400
 
 NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -46,6 +48,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SECRET = re.compile(r"(?i)\b(?:token|secret|password|api_?key)\s*[=:]\s*[\"']([^\"'\s]{8,})[\"']")
 SIGNAL = re.compile(r"[0-9@]+")
+NAMED = re.compile(r"(?i)(?:token|secret|password|api_?key)[\"']?\s*[=:]\s*[\"']?([^\"'\s]+)")
+SPACE = re.compile(r"\s")
 PIECE = re.compile(r"[^\W_]+|\s|[\W_]")
 
 
@@ -83,13 +87,25 @@ def fixed_spans(text: str) -> list[Span]:
     return found
 
 
+def signals(text: str, start: int = 0, end: int | None = None) -> list[tuple[int, int]]:
+    """Where personal data may be: digits, at signs, and values given to the name of a secret."""
+    end = len(text) if end is None else end
+    named = [m.span(1) for m in NAMED.finditer(text, start, end)]
+    return sorted([*(m.span() for m in SIGNAL.finditer(text, start, end)), *named])
+
+
 def surroundings(text: str, reach: int = 24) -> list[tuple[int, int]]:
-    """Parts of a text that lie near a digit or at sign and end outside words."""
+    """Parts of a text that lie near a signal; they begin and end at white space."""
     parts: list[list[int]] = []
-    for match in SIGNAL.finditer(text):
-        start, end = max(0, match.start() - reach), min(len(text), match.end() + reach)
+    for begin, stop in signals(text):
+        if parts and stop + reach <= parts[-1][1]:
+            continue
+        start = max(0, begin - reach)
+        start = max(text.rfind(space, 0, start) for space in " \n\t") + 1
+        space = SPACE.search(text, min(len(text), stop + reach))
+        end = space.start() if space else len(text)
         if parts and start <= parts[-1][1]:
-            parts[-1][1] = end
+            parts[-1][1] = max(end, parts[-1][1])
         else:
             parts.append([start, end])
     return [(start, end) for start, end in parts]
@@ -101,7 +117,11 @@ class Cut:
     def __init__(self, text: str, start: int, end: int):
         self.bounds = [m.span() for m in PIECE.finditer(text, start, end)]
         words = [text[a:b] for a, b in self.bounds]
-        signal = np.append(0, np.cumsum([bool(SIGNAL.search(w)) for w in words]))
+        signal = np.zeros(len(words) + 1, dtype=np.int64)
+        starts = [a for a, _ in self.bounds]
+        for first, last in signals(text, start, end):
+            signal[bisect_right(starts, first) : bisect_left(starts, last) + 1] = 1
+        signal = np.cumsum(signal)
         self.spans, features = [], []
         before = "^"
         for i, word in enumerate(words):
@@ -226,9 +246,12 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
 def labelled_surroundings(documents: DataFrame, sample: int = SAMPLE) -> list[tuple[str, list[Span]]]:
     """A bounded sample of surroundings with the spans of patterns and named secrets."""
     text = F.col("text")
-    rows = documents.where(text.rlike("[0-9@]")).select("text", F.xxhash64("text").alias("draw"))
+    rows = documents.where(text.rlike("[0-9@]") | text.rlike(NAMED.pattern)).select("text", F.xxhash64("text").alias("draw"))
+    # Texts are drawn by their hashes, and only the drawn ones are fetched.
+    last = rows.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    drawn = rows.where(F.col("draw") <= last).dropDuplicates(["draw"]).collect() if last is not None else []
     samples = []
-    for row in rows.orderBy("draw", "text").limit(sample).toLocalIterator():
+    for row in sorted(drawn, key=lambda row: row["draw"]):
         spans = fixed_spans(row["text"]) + [(4, *m.span(1)) for m in SECRET.finditer(row["text"])]
         for start, end in surroundings(row["text"])[:4]:
             inside = [(kind, a - start, b - start) for kind, a, b in spans if a >= start and b <= end]
@@ -246,8 +269,8 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
 
     Returns the id, counts of pattern matches by kind (``n_email``, ``n_ip``,
     ``n_card``, ``n_phone``), the SHA-256 of their list (``base_sha256``), the
-    list of all spans (``spans``, as ``kind:start:end``), and the number that
-    the random field added (``n_added``).
+    list of all spans (``spans``, as ``kind:start:end``), the number that the
+    random field added (``n_added``), and the number of all spans (``n_spans``).
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     weights = rows.sparkSession.sparkContext.broadcast(train(labelled_surroundings(rows)))
@@ -258,7 +281,7 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
             for value in batch.column(1):
                 text = value.as_py() or ""
                 base = added = []
-                if SIGNAL.search(text):
+                if SIGNAL.search(text) or NAMED.search(text):
                     base = fixed_spans(text)
                     covered = np.zeros(len(text) + 1, dtype=bool)
                     for _, start, end in base:
@@ -270,15 +293,15 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
                     ]
                 counts = [sum(kind == k for kind, _, _ in base) for k in range(FIXED)]
                 digest = hashlib.sha256(_joined(base).encode()).hexdigest()
-                out.append((*counts, digest, _joined(base + added), len(added)))
+                out.append((*counts, digest, _joined(base + added), len(added), len(base) + len(added)))
             columns = [pa.array(list(c)) for c in zip(*out, strict=True)]
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     counts = [f"n_{kind}" for kind in KINDS[:FIXED]]
-    names = ["id", *counts, "base_sha256", "spans", "n_added"]
+    names = ["id", *counts, "base_sha256", "spans", "n_added", "n_spans"]
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, {', '.join(f'{c} long' for c in counts)}, base_sha256 string, spans string, n_added long"
+    schema = f"id {kind}, {', '.join(f'{c} long' for c in counts)}, base_sha256 string, spans string, n_added long, n_spans long"
     return rows.mapInArrow(scan, schema).withColumnRenamed("id", id_column)
 
 
