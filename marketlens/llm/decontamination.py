@@ -11,9 +11,13 @@ scanned once: a bit array of fixed size, built from the benchmark, drops
 nearly all their seeds before any row is made, and only the remaining ones
 are joined.  Everything is built from Spark's own functions.
 
-NULL and blank texts match nothing.  Items with fewer words than a seed spans
-are too short to tell and match nothing.  Repeated rows match alike.  With an
-empty benchmark or no documents the result is empty.
+Items with fewer words than a seed spans match where a document holds all
+their words in a row, unchanged.  An item of one common word so matches every
+document with that word; leave such items out of the benchmark.
+
+NULL and blank texts match nothing.  Texts are read whole, however long.
+Repeated rows match alike.  Only the named columns are read, so others may have
+any name.  With an empty benchmark or no documents the result is empty.
 """
 
 from __future__ import annotations
@@ -38,12 +42,23 @@ def _seed(mask: int) -> Column:
     return F.xxhash64(F.lit(mask), *[word(k) for k in MASKS[mask]])
 
 
+def _whole(length: int) -> Column:
+    """Hash of an item of ``length`` words, all of them; negative numbers keep it apart from the masks."""
+    return F.xxhash64(F.lit(-length), *[word(k) for k in range(length)])
+
+
 def benchmark_seeds(benchmark: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
-    """Every seed of every item, with its place, the words around it (``i-4`` to ``i12``) and the item's length."""
+    """Every seed of every item, with its place, the words around it (``i-4`` to ``i12``) and the item's length.
+
+    An item shorter than a seed has one hash, of all its words.
+    """
     items = benchmark.select(F.col(id_column).alias("item_id"), plain_words(F.col(text_column)).alias("w"))
     rows = items.select("item_id", F.size("w").alias("item_length"), F.inline(places(F.col("w"), -REACH, RUN - 1)))
-    return rows.where(word(SPAN - 1).isNotNull()).select(
-        F.explode(F.array(*[_seed(m) for m in range(len(MASKS))])).alias("seed"),
+    seeds = F.when(word(SPAN - 1).isNotNull(), F.array(*[_seed(m) for m in range(len(MASKS))]))
+    for length in range(1, SPAN):
+        seeds = seeds.when((F.col("at") == 0) & (F.col("item_length") == length), F.array(_whole(length)))
+    return rows.select(
+        F.explode(seeds).alias("seed"),
         "item_id",
         F.col("at").alias("item_at"),
         "item_length",
@@ -67,6 +82,8 @@ def find_overlaps(
     """
     seeds = benchmark_seeds(benchmark, item_column, item_text_column)
     bits = hash_filter(seeds.select("seed"))
+    # Lengths of items shorter than a seed: eight at most, and mostly none.
+    short = [n for (n,) in seeds.where(F.col("item_length") < SPAN).select("item_length").distinct().collect()]
 
     # One short row per word place keeps hashing and filtering in generated code.
     text = F.col(text_column)
@@ -75,10 +92,13 @@ def find_overlaps(
         row_key(F.col(id_column), text).alias("text_key"),
         plain_words(text).alias("w"),
     ).select("id", "text_key", F.inline(places(F.col("w"), -REACH, RUN - 1)))
-    seeds_here = F.array(*[_seed(m) for m in range(len(MASKS))])
+    seeds_here = [_seed(m) for m in range(len(MASKS))]
+    if short:
+        seeds_here = [F.when(word(SPAN - 1).isNotNull(), seed) for seed in seeds_here]
+        seeds_here += [F.when(word(n - 1).isNotNull(), _whole(n)) for n in short]
     hits = (
-        rows.where(word(SPAN - 1).isNotNull())
-        .withColumn("seed", F.explode(seeds_here))
+        rows.where(word(min([SPAN, *short]) - 1).isNotNull())
+        .withColumn("seed", F.explode(F.array(*seeds_here)))
         .where(may_hold(bits, F.col("seed")))
     )
     equal = {

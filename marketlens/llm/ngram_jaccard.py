@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.hash_filters import hash_filter, may_hold
 from marketlens.llm.text_arrays import mix, shingle_hashes, text_pieces, words_of
 from marketlens.operators.graph import connected_components
 from marketlens.session import checkpoint_root
@@ -40,8 +41,6 @@ from marketlens.session import checkpoint_root
 SKETCH_POWER = 11
 SKETCH_BITS = 1 << SKETCH_POWER
 SKETCH_LONGS = SKETCH_BITS // 64
-# Bits of the filter that finds the texts to compare in full, as a power of two.
-FILTER_POWER = 24
 # A shingle in this share of the texts, or more, goes last in the shared order.
 COMMON_SHARE = 0.0002
 PAIRS_AT_ONCE = 500_000
@@ -271,36 +270,24 @@ def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").withColumn("overlap", shared).drop("_a", "_b")
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """Which hashed ids occur in ``ids``, as a bit array of fixed size."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_POWER))
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")))
-    set_bits = ids.groupBy((slot / 64).cast("int").alias("at")).agg(bits.alias("bits")).toPandas()
-    found = np.zeros((1 << FILTER_POWER) // 64, dtype=np.int64)
-    found[set_bits["at"].to_numpy(dtype=np.int64)] = set_bits["bits"].to_numpy(dtype=np.int64)
-    return np.unpackbits(found.view(np.uint8), bitorder="little")
-
-
 def _members(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """Whole shingle sets ``(id, shingles)`` of the given ids, and of few others.
 
-    A filter of fixed size picks the texts where they lie, so none are shuffled.
+    A filter that grows with the ids picks the texts where they lie, so none are shuffled.
     """
-    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(_id_filter(ids)))
+    wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(ids.select(F.xxhash64("id"))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(bits[batch.column(2).to_numpy()]))
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column(2).to_numpy().view(np.uint64))))
             for piece in text_pieces(batch.column(1)):
                 hashes, first = shingle_hashes(words_of(piece), words)
                 own = batch.column(0).slice(int(piece.rows[0]), len(piece.rows))
                 yield pa.RecordBatch.from_arrays([own, _lists(first, hashes.view(np.int64))], ["id", "shingles"])
 
-    slot = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_POWER)).alias("slot")
     return (
         texts.where(F.col("id").isNotNull())
-        .select("id", "text", slot)
+        .select("id", "text", F.xxhash64("id"))
         .mapInArrow(build, "id long, shingles array<long>")
     )
 

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 ROWS_PER_BLOCK = 50_000
+# numpy draws hypergeometric counts from fewer places than this.
+PLACES_AT_ONCE = 1_000_000_000
+DRAWN_AT_ONCE = 1_000_000
 
 
 def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -43,16 +46,19 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> np.nd
 
 def _hypergeometric(draw: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
     """How many of ``rows`` drawn places fall in each shard, of which ``room`` is left."""
-    counts = np.zeros(len(room), dtype=np.int64)
     left = int(room.sum())
-    for j, own in enumerate(room):
+    counts = np.zeros(len(room), dtype=np.int64)
+    while rows and left >= PLACES_AT_ONCE:
+        # Draw some places themselves, and see in which shards they lie.
+        some = min(rows, DRAWN_AT_ONCE)
+        places = draw.choice(left, size=some, replace=False, shuffle=False)
+        counts += np.bincount(np.searchsorted(np.cumsum(room - counts), places, side="right"), minlength=len(room))
+        rows, left = rows - some, left - some
+    for j, own in enumerate(room - counts):
         left -= int(own)
-        # numpy draws from under 10**9 places; beyond, a block is so small a part that the binomial limit serves.
-        if own + left >= 1_000_000_000:
-            counts[j] = min(int(own), max(rows - left, draw.binomial(rows, own / (own + left))))
-        else:
-            counts[j] = draw.hypergeometric(int(own), left, rows) if rows else 0
-        rows -= int(counts[j])
+        drawn = draw.hypergeometric(int(own), left, rows) if rows else 0
+        counts[j] += drawn
+        rows -= int(drawn)
     return counts
 
 
