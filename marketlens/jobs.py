@@ -86,6 +86,11 @@ def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.trim_strings(raw_listings(spark, data_dir))
 
 
+def repair_shifted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, with those that lost their category field moved back into place."""
+    return cleaning.repair_shifted_listings(raw_listings(spark, data_dir))
+
+
 def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw rows the default cleaning drops, with the first failed check, as a table."""
     rows = cleaning.quarantine_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir))
@@ -636,6 +641,7 @@ def _catalogue(name: str):
 live_catalogue_by_day = _catalogue("live_catalogue_by_day")
 store_survival_per_category = _catalogue("store_survival_per_category")
 catalogue_changes_between_dates = _catalogue("catalogue_changes_between_dates")
+daily_top_charts = _catalogue("daily_top_charts")
 
 
 def unified_app_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

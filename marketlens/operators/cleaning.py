@@ -170,3 +170,15 @@ def impute_missing_ratings(raw: DataFrame) -> DataFrame:
         .alias("rating"),
         (~F.col("_valid")).alias("imputed"),
     )
+
+
+def repair_shifted_listings(raw: DataFrame) -> DataFrame:
+    """Raw rows, with those that lost their category moved back one column to the right.
+
+    Such a row has its update date under ``genres`` and nothing under
+    ``android_ver``.  Its category stays NULL; ``repaired`` marks it.
+    """
+    shifted = P.update_date("genres").isNotNull() & F.col("android_ver").isNull()
+    moved = dict(zip(RAW_COLUMNS[2:], RAW_COLUMNS[1:]))
+    values = [F.when(~shifted, F.col(c)).otherwise(F.col(moved[c]) if c in moved else None).alias(c) for c in RAW_COLUMNS[1:]]
+    return raw.select(RAW_COLUMNS[0], *values, shifted.alias("repaired"))

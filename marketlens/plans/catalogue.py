@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsers import parse_installs, update_date
+from marketlens.functions.parsers import parse_installs, parse_reviews, update_date
 from marketlens.functions.text import name_key
 from marketlens.schema import RAW_COLUMNS
 from marketlens.streaming.feed import utc_date
 
+# Blocks of days reach 2^21 days, which is past the year 5000.
+DAY_LEVELS = 22
+
 
 def live_catalogue_by_day(events: DataFrame) -> DataFrame:
     """Packages on the store and their installs, per category at the end of every day with an event.
@@ -121,3 +124,56 @@ def unified_app_catalogue(export: DataFrame, files: DataFrame, current: DataFram
     )
     latest = F.max(F.struct("updated_on", "installs", "genres")).alias("latest")
     return dated.groupBy("name_key").agg(*[F.sum(name).alias(name) for name in sources], latest).select("name_key", *sources, "latest.*")
+
+
+def _day_blocks(first: Column, end: Column) -> Column:
+    """Days from ``first`` to before ``end``, as the fewest blocks of 2^k days that start at a multiple of 2^k."""
+    blocks = []
+    for k in range(DAY_LEVELS):
+        low, high = F.shiftright(first + F.lit((1 << k) - 1), k), F.shiftright(end, k)
+        odd_low, odd_high = low.bitwiseAND(F.lit(1)), high.bitwiseAND(F.lit(1))
+        for wanted, block in (((odd_low == 1) & (low < high), low), ((odd_high == 1) & (low + odd_low < high), high - 1)):
+            blocks.append(F.when(wanted, F.struct(F.lit(k).alias("level"), block.alias("block"))))
+    return F.array_compact(F.array(*blocks))
+
+
+def daily_top_charts(events: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most installed packages of every category at the end of every day, and their ranks the day before.
+
+    A package keeps its state until its next event.  Its stay is cut into a few
+    blocks of days, and only the leaders of each block are spread over its
+    days: whoever leads on a day also leads in the block that covers it.
+    """
+    figures = [parse_installs("installs").alias("installs"), parse_reviews("reviews").alias("reviews")]
+    state = F.struct("captured_at", "event_id", "op", "genres", *figures)
+    day = F.unix_date(utc_date("captured_at"))
+    daily = events.groupBy("package", day.alias("first")).agg(F.max(state).alias("state"))
+    # Plain columns from here on: Spark loses track of nested ones between a generator and a group limit.
+    daily = daily.select("package", "first", "state.*")
+    following = F.lead("first").over(Window.partitionBy("package").orderBy("first"))
+    days = events.select(day.alias("day")).distinct()
+    end = F.coalesce("until", days.select(F.max("day") + 1).scalar())
+    stays = daily.withColumn("until", following).where(F.col("op") == "upsert")
+    blocks = stays.select(
+        F.col("genres").alias("category"),
+        "package",
+        "installs",
+        "reviews",
+        F.inline(_day_blocks(F.col("first"), end)),
+    )
+    order = [F.desc_nulls_last("installs"), F.desc_nulls_last("reviews"), F.asc("package")]
+
+    def leaders(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("category", *keys).orderBy(*order))
+        return rows.withColumn("rank", place).where(F.col("rank") <= n)
+
+    start, length = (F.call_function("shiftleft", c, F.col("level")) for c in (F.col("block"), F.lit(1)))
+    spread = leaders(blocks, "level", "block").withColumn("day", F.explode(F.sequence(start, start + length - 1)))
+    # One row a day: each day with events, and the one before it.
+    known = days.withColumn("day_before", F.lag("day").over(Window.orderBy("day")))
+    charts = leaders(spread.join(known, "day"), "day")
+    earlier = Window.partitionBy("category", "package").orderBy("day")
+    previous = F.when(F.lag("day").over(earlier) == F.col("day_before"), F.lag("rank").over(earlier))
+    return charts.select(
+        F.date_from_unix_date("day").alias("day"), "category", "rank", "package", "installs", previous.alias("previous_rank")
+    )

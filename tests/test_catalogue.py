@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.functions.parsers import parse_installs, update_date
 from marketlens.operators.shares import reach_shares, value_range
+from marketlens.plans.catalogue import _day_blocks
 from marketlens.sources.csv_lines import read_listing_csv
 
 
@@ -61,3 +62,12 @@ def test_ranges_keep_the_order(spark):
     rows = spark.createDataFrame([(v,) for v in sorted(values)], "v long").select("v", value_range(F.col("v"))).collect()
     assert all(a[1] <= b[1] <= b[0] for a, b in zip(rows, rows[1:]))
     assert len({r[1] for r in rows}) < len(values)
+
+
+def test_stays_are_cut_into_blocks_that_cover_each_day_once(spark):
+    draw = random.Random(5)
+    stays = [(0, 1), (1, 2), (17_532, 17_897), *((a, a + draw.randint(1, 900)) for a in draw.sample(range(20_000), 200))]
+    rows = spark.createDataFrame(stays, "first int, until int").select("first", "until", _day_blocks(F.col("first"), F.col("until")))
+    for first, until, blocks in rows.collect():
+        assert sorted(day for k, b in blocks for day in range(b << k, (b + 1) << k)) == list(range(first, until))
+        assert len(blocks) <= 2 * (until - first).bit_length()
