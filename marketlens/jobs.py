@@ -492,6 +492,13 @@ def listing_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_intervals(spark, _feed_tables(spark, data_dir))
 
 
+def app_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each package was listed, removed or changed in any field, kept by the streaming job."""
+    from marketlens.streaming.feed_stream import read_change_log
+
+    return read_change_log(spark, _feed_tables(spark, data_dir))
+
+
 def feed_live_installs_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs per category over the current listings, as last updated by the stream."""
     from marketlens.streaming.feed_stream import read_live_report
@@ -623,6 +630,15 @@ def _market(name: str):
 suspicious_review_counts = _market("suspicious_review_counts")
 install_concentration_per_category = _market("install_concentration_per_category")
 category_name_words = _market("category_name_words")
+copycat_apps = _market("copycat_apps")
+field_rank_correlations = _market("field_rank_correlations")
+
+
+def android_version_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings of each category run on each Android version."""
+    from marketlens.plans.market import android_version_reach as run
+
+    return run(cleaning.kept_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir)))
 
 
 def _catalogue(name: str):
@@ -642,6 +658,7 @@ live_catalogue_by_day = _catalogue("live_catalogue_by_day")
 store_survival_per_category = _catalogue("store_survival_per_category")
 catalogue_changes_between_dates = _catalogue("catalogue_changes_between_dates")
 daily_top_charts = _catalogue("daily_top_charts")
+release_rating_effect = _catalogue("release_rating_effect")
 
 
 def unified_app_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,15 @@ def clean_listings(raw: DataFrame, junk: DataFrame) -> DataFrame:
     return parse_listing_columns(kept).dropna(how="any", subset=["size_kb", "installs", "price", "year"])
 
 
+def kept_listings(raw: DataFrame, junk: DataFrame) -> DataFrame:
+    """The raw rows that :func:`clean_listings` keeps, with all their raw columns."""
+    read = [P.parse_size("size"), P.parse_installs("installs"), P.parse_price("price"), P.update_year("last_updated")]
+    kept = drop_sentinels(raw, junk)
+    for value in read:
+        kept = kept.where(value.isNotNull())
+    return kept
+
+
 def clean_listings_strict(raw: DataFrame, junk: DataFrame) -> DataFrame:
     """Strict cleaning: complete rows only, trimmed, junk-free, with a real date.
 
@@ -134,6 +143,7 @@ __all__ = [
     "clean_with_quarantine",
     "drop_incomplete",
     "drop_sentinels",
+    "kept_listings",
     "materialize",
     "parse_listing_columns",
     "quarantine_listings",

@@ -96,99 +96,55 @@ def connected_components(
             return labels
 
 
-# Largest node count for which a rank vector is broadcast to every task.
-MAX_BROADCAST_NODES = 1_000_000
-# Largest number of entries a squared transition operator may hold.
-MAX_OPERATOR_ENTRIES = 5_000_000
-
-
-def _apply(operator: DataFrame, x: DataFrame, small: bool) -> DataFrame:
-    """``y(t) = sum_s w(s -> t) x(s)`` for an operator held as (src, dst, w) entries."""
-    vec = F.broadcast(x) if small else x
-    return (
-        operator.join(vec, operator["src"] == vec["node"])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum(F.col("w") * F.col("x")).alias("x"))
-    )
-
-
-def _square(operator: DataFrame) -> DataFrame:
-    """Entries of the operator applied twice: ``(s, t) = sum_m w(s, m) w(m, t)``."""
-    a = operator.select(F.col("src"), F.col("dst").alias("_mid"), F.col("w").alias("_wa"))
-    b = operator.select(F.col("src").alias("_mid"), F.col("dst"), F.col("w").alias("_wb"))
-    return a.join(b, "_mid").groupBy("src", "dst").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("w"))
-
-
-def _add(nodes: DataFrame, *vectors: DataFrame) -> DataFrame:
-    parts = [v.select("node", "x") for v in vectors]
-    total = parts[0]
-    for part in parts[1:]:
-        total = total.unionByName(part)
-    summed = total.groupBy("node").agg(F.sum("x").alias("x"))
-    return nodes.join(summed, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(0.0)).alias("x"))
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_rounds: int = 500,
-    max_squarings: int = 6,
+    max_steps: int = 500,
+    undirected: bool = False,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes jump uniformly.
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight``
     (directed; pass both directions for an undirected graph).
 
-    With dangling mass spread uniformly like the teleport, the stationary
-    vector is proportional to the "leaky" rank ``x = b + A x`` with
-    ``b = (1-d)/N`` and ``A = d P^T`` (dangling mass dropped), normalised once
-    at the end.  Instead of one Spark round per walk step, ``A`` is squared
-    up to ``max_squarings`` times (joins and group-bys, stopped early once an
-    operator would exceed ``MAX_OPERATOR_ENTRIES`` entries), giving
-    ``A^(2^J)`` and ``c = (I + A + ... + A^(2^J - 1)) b``; each round then
-    advances ``2^J`` steps exactly: ``x <- c + A^(2^J) x``.  Every operator
-    and vector is checkpointed, so plans stay shallow and a lost executor
-    repeats at most one step.  Stops when a round moves ``x`` by less than
-    ``tolerance`` in L1.
+    With dangling mass spread uniformly like the teleport, the ranks are
+    proportional to the solution of ``x = b + A x``, where ``b`` is the
+    teleport and ``A`` the damped walk along edges, so they are normalised once
+    at the end.  Each step joins the ranks with the edges, aggregates per node
+    and ends in a checkpoint, so a lost executor repeats one step at most.
+    ``undirected`` promises edges of equal weight both ways.  Such a walk has
+    real eigenvalues, and Chebyshev weights on the last two steps then reach
+    the solution in about a third of the steps.  Stops when a step moves ``x``
+    by less than ``tolerance`` in L1.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    small = n <= MAX_BROADCAST_NODES
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    operator = (
+    walk = (
         edges.join(out_weight, "src")
         .groupBy("src", "dst")
         .agg(F.sum(F.lit(damping) * F.col("weight") / F.col("_out")).alias("w"))
         .checkpoint()
     )
-    c = nodes.withColumn("x", F.lit((1.0 - damping) / n)).checkpoint()
-    for _ in range(max_squarings):
-        if operator.count() * 4 > MAX_OPERATOR_ENTRIES:
-            break
-        squared = _square(operator).checkpoint()
-        if squared.count() > MAX_OPERATOR_ENTRIES:
-            break
-        c = _add(nodes, c, _apply(operator, c, small)).checkpoint()
-        operator = squared
-    x = c
-    for _ in range(max_rounds):
-        updated = _add(nodes, c, _apply(operator, x, small)).checkpoint()
-        vec = F.broadcast(x) if small else x
-        moved = (
-            updated.join(vec.withColumnRenamed("x", "_old"), "node")
-            .select(F.sum(F.abs(F.col("x") - F.col("_old"))))
-            .first()[0]
+    teleport = (1.0 - damping) / n
+    ranks = nodes.withColumns({"x": F.lit(1.0 / n), "last": F.lit(0.0)}).checkpoint()
+    weight = 1.0
+    for step in range(max_steps):
+        if undirected and step:
+            weight = 1 / (1 - damping**2 * weight / (2 if step == 1 else 4))
+        stays = ranks.select("node", (weight * F.lit(teleport) + (1 - weight) * F.col("last")).alias("x"), F.col("x").alias("last"))
+        arrives = walk.join(ranks, F.col("src") == F.col("node")).select(
+            F.col("dst").alias("node"), (weight * F.col("w") * F.col("x")).alias("x"), F.lit(0.0).alias("last")
         )
-        x = updated
-        if moved is not None and moved < tolerance:
+        ranks = stays.unionByName(arrives).groupBy("node").agg(F.sum("x").alias("x"), F.sum("last").alias("last")).checkpoint()
+        if ranks.agg(F.sum(F.abs(F.col("x") - F.col("last")))).first()[0] < tolerance:
             break
     else:
-        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    total = x.select(F.sum("x")).scalar()
-    return x.select("node", (F.col("x") / total).alias("rank"))
+        raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
+    total = ranks.select(F.sum("x")).scalar()
+    return ranks.select("node", (F.col("x") / total).alias("rank"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsers import parse_installs, parse_reviews, update_date
+from marketlens.functions.parsers import parse_installs, parse_rating, parse_reviews, update_date
 from marketlens.functions.text import name_key
+from marketlens.operators.sequences import with_neighbors
 from marketlens.schema import RAW_COLUMNS
 from marketlens.streaming.feed import utc_date
 
@@ -177,3 +178,49 @@ def daily_top_charts(events: DataFrame, n: int = 10) -> DataFrame:
     return charts.select(
         F.date_from_unix_date("day").alias("day"), "category", "rank", "package", "installs", previous.alias("previous_rank")
     )
+
+
+def release_rating_effect(events: DataFrame) -> DataFrame:
+    """Every release of an app with its mean user rating and that of the release before.
+
+    A release is an unbroken run of observations with the same version.  Runs
+    are first found within each day.  Only the first and last run of a day can
+    go on in another one, so just these meet in a window per package.
+    """
+    seen = events.where((F.col("op") == "upsert") & (F.col("current_ver") != "Varies with device"))
+    rating = parse_rating("rating")
+    seen = seen.select(
+        "package",
+        F.struct("captured_at", "event_id").alias("at"),
+        F.col("current_ver").alias("version"),
+        F.when(rating.between(1, 5), rating).alias("rating"),
+        utc_date("captured_at").alias("day"),
+    )
+    in_day = Window.partitionBy("package", "day").orderBy("at")
+    starts = F.coalesce(F.lag("version").over(in_day) != F.col("version"), F.lit(True))
+    numbered = seen.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_day))
+
+    def figures(observations: Column, total: Column, rated: Column) -> list[Column]:
+        sums = {"observations": observations, "total": total, "rated": rated}
+        return [F.min("at").alias("at"), *[F.sum(c).alias(name) for name, c in sums.items()]]
+
+    runs = numbered.groupBy("package", "day", "run", "version").agg(
+        *figures(F.lit(1), F.col("rating"), F.col("rating").isNotNull().cast("int"))
+    )
+    at_edge = (F.col("run") == 1) | (F.col("run") == F.max("run").over(Window.partitionBy("package", "day")))
+    runs = runs.withColumn("at_edge", at_edge)
+    by_time = Window.partitionBy("package").orderBy("at")
+    goes_on = (F.lag("day").over(by_time) != F.col("day")) & (F.lag("version").over(by_time) == F.col("version"))
+    edges = runs.where("at_edge").withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    edges = edges.withColumn("release", F.sum("starts").over(by_time)).groupBy("package", "release", "version")
+    whole = edges.agg(*figures(F.col("observations"), F.col("total"), F.col("rated"))).drop("release")
+    releases = whole.unionByName(runs.where("NOT at_edge").select(*whole.columns)).select(
+        "package",
+        F.col("at.event_id").alias("first_event_id"),
+        F.col("at.captured_at").alias("released_at"),
+        "version",
+        "observations",
+        F.try_divide("total", "rated").alias("rating"),
+    )
+    linked = with_neighbors(releases, key="package", time_col="released_at", tiebreak="first_event_id", prev_cols=["rating"])
+    return linked.select(*releases.columns, F.col("prev_rating").alias("previous_rating"))

@@ -37,5 +37,5 @@ def genre_rank(apps: DataFrame, damping: float = 0.85) -> DataFrame:
             F.col("genre_b").alias("src"), F.col("genre_a").alias("dst"), F.col("rows").cast("double").alias("weight")
         )
     )
-    ranks = pagerank(nodes, edges, damping=damping)
+    ranks = pagerank(nodes, edges, damping=damping, undirected=True)
     return ranks.select(F.col("node").alias("genre"), "rank")

@@ -77,16 +77,23 @@ def current_listings(events: DataFrame) -> DataFrame:
     )
 
 
-def history_intervals(events: DataFrame, bucket: str = "day") -> DataFrame:
-    """Every event as a validity interval up to the package's next event."""
+def history_intervals(events: DataFrame, bucket: str = "day", new: str | None = None) -> DataFrame:
+    """Every event as a validity interval up to the package's next event.
+
+    ``new`` may name a boolean column that marks new events; then only
+    intervals that these events begin or end are returned.
+    """
+    marks = [new] if new else []
     linked = with_neighbors(
-        events.select("package", "event_id", "op", "captured_at"),
+        events.select("package", "event_id", "op", "captured_at", *marks),
         key="package",
         time_col="captured_at",
         tiebreak="event_id",
-        next_cols=["captured_at"],
+        next_cols=["captured_at", *marks],
         bucket=bucket,
     )
+    if new:
+        linked = linked.where(F.col(new) | F.coalesce(F.col(f"next_{new}"), F.lit(False)))
     return linked.select(
         "package",
         "event_id",
@@ -97,6 +104,44 @@ def history_intervals(events: DataFrame, bucket: str = "day") -> DataFrame:
     )
 
 
+def event_changes(events: DataFrame, bucket: str = "day", new: str | None = None) -> DataFrame:
+    """What each event changed for its package: ``(package, event_id, changed_at, changes)``.
+
+    ``changes`` holds ``listed``, ``removed``, or one entry per listing column
+    that differs from the package's previous event; it is empty if nothing
+    changed.  ``new`` may name a boolean column that marks new events; then only
+    these and the events right after them are returned.
+    """
+    marks = [new] if new else []
+    compared = ["op", *RAW_COLUMNS]
+    linked = with_neighbors(
+        events.select("package", "event_id", "captured_at", *compared, *marks),
+        key="package",
+        time_col="captured_at",
+        tiebreak="event_id",
+        prev_cols=[*compared, *marks],
+        bucket=bucket,
+    )
+    if new:
+        linked = linked.where(F.col(new) | F.coalesce(F.col(f"prev_{new}"), F.lit(False)))
+
+    def entry(change: str, old: F.Column, value: F.Column) -> F.Column:
+        return F.struct(F.lit(change).alias("change"), old.alias("old_value"), value.alias("new_value"))
+
+    nothing = F.lit(None).cast("string")
+    now, before = F.col("op") == "upsert", F.coalesce(F.col("prev_op") == "upsert", F.lit(False))
+    fields = [
+        F.when(now & before & ~F.col(c).eqNullSafe(F.col(f"prev_{c}")), entry(c, F.col(f"prev_{c}"), F.col(c)))
+        for c in RAW_COLUMNS
+    ]
+    moves = [
+        F.when(now & ~before, entry("listed", nothing, nothing)),
+        F.when(~now & before, entry("removed", nothing, nothing)),
+    ]
+    changes = F.array_compact(F.array(*moves, *fields))
+    return linked.select("package", "event_id", F.col("captured_at").alias("changed_at"), changes.alias("changes"))
+
+
 def feed_daily_category_counts(events: DataFrame) -> DataFrame:
     """Per capture day (UTC) and genres text: upsert events and distinct packages."""
     upserts = events.where(F.col("op") == F.lit("upsert"))

@@ -8,8 +8,10 @@ after a restart) and hands each micro-batch to ``foreachBatch``, which writes:
 * ``events/batch=<id>``: valid events (package and capture time present);
 * ``quarantine/batch=<id>``: events without one of them, with the reason;
 * ``current_log/batch=<id>``: each touched package's latest event of the batch;
-* ``intervals/batch=<id>``: the validity intervals of the touched packages,
-  recomputed from the event log so a late event re-closes older intervals;
+* ``intervals/batch=<id>``: the validity intervals that the batch's events
+  begin or end, so a late event closes an older interval anew;
+* ``changes/batch=<id>``: what each of the batch's events changed for its
+  package, and anew for the event right after it;
 * ``live_report/batch=<id>``: installs per category over the current listings,
   updated incrementally: the previous version plus, for each touched
   package, its new current state minus its state before the batch.
@@ -21,7 +23,7 @@ Each folder is written with ``overwrite``: if a micro-batch is replayed after
 a failure it rewrites the same folder with the same rows, so the sink is
 exactly-once together with the checkpoint.  The readers below resolve the
 tables from those folders: the current listings are the latest change per
-package (an associative ``max``), intervals the newest version per event.
+package (an associative ``max``), intervals and changes the newest version per event.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.schema import FEED_SCHEMA, RAW_COLUMNS
 from marketlens.streaming.feed import (
+    event_changes,
     history_intervals,
     is_valid_event,
     latest_per_package,
@@ -159,6 +162,13 @@ def read_intervals(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return newest.select("_v.package", "event_id", *[f"_v.{c}" for c in cols[1:]])
 
 
+def read_change_log(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """What happened to each package: one row per event and thing that it changed."""
+    cols = ["package", "changed_at", "changes"]
+    newest = _read(spark, tables.path("changes")).groupBy("event_id").agg(F.max(F.struct("batch", *cols)).alias("_v"))
+    return newest.select("_v.package", "event_id", "_v.changed_at", F.inline("_v.changes"))
+
+
 # Running sums kept per category by the live report.
 _REPORT_SCHEMA = "category string, packages bigint, installs_sum bigint, installs_known bigint"
 
@@ -218,10 +228,11 @@ def _process_batch(tables: FeedTables, history_bucket: str, buckets: int):
 
             touched = valid.select("package", "bucket").distinct()
             events = _read(spark, tables.path("events"), upto=batch_id)
-            history = events.join(touched, ["package", "bucket"], "left_semi").drop("batch", "bucket")
-            history_intervals(history, bucket=history_bucket).write.mode("overwrite").parquet(
-                tables.path("intervals", batch_id)
-            )
+            history = events.join(touched, ["package", "bucket"], "left_semi")
+            history = history.withColumn("is_new", F.col("batch") == batch_id).drop("batch", "bucket")
+            for table, view in (("intervals", history_intervals), ("changes", event_changes)):
+                rows = view(history, bucket=history_bucket, new="is_new")
+                rows.write.mode("overwrite").parquet(tables.path(table, batch_id))
 
             log = current_changes(spark, tables, upto=batch_id)
             log = log.join(touched, ["package", "bucket"], "left_semi")

@@ -9,6 +9,7 @@ from marketlens.streaming import feed as batch
 from marketlens.streaming.feed_stream import (
     FeedTables,
     feed_stream,
+    read_change_log,
     read_current_listings,
     read_events,
     read_intervals,
@@ -53,6 +54,8 @@ def test_stream_in_batches_with_restart(spark, data_root, scratch_dir):
     assert same(
         read_live_report(spark, tables), batch.live_installs_per_category(batch.current_listings(events))
     )
+    log = batch.event_changes(events).select("package", "event_id", "changed_at", F.inline("changes"))
+    assert same(read_change_log(spark, tables), log)
     quarantined = {r.event_id for r in read_quarantine(spark, tables).collect()}
     valid = {r.event_id for r in landed.select("event_id").collect()}
     everything = {r.event_id for r in feed.select("event_id").distinct().collect()}

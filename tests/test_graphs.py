@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import name_key_text
-from marketlens.operators.graph import connected_components, one_edit_links
+from marketlens.operators.graph import connected_components, one_edit_links, pagerank
 from marketlens.plans.breakdowns import genre_cooccurrence, genre_split_counts
 from marketlens.plans.graphs import app_name_clusters, genre_rank
 from marketlens.operators.cleaning import clean_listings
@@ -110,3 +110,19 @@ def test_genre_rank_matches_dense_power_method(spark, data_root):
     assert abs(sum(got.values()) - 1.0) < 1e-9 and min(got.values()) > 0
     for g, i in index.items():
         assert abs(got[g] - rank[i]) < 1e-9
+
+
+def test_pagerank_of_a_directed_graph_with_a_dead_end(spark):
+    links = [(0, 1, 2.0), (0, 2, 1.0), (1, 2, 1.0), (2, 0, 1.0), (2, 3, 3.0)]
+    nodes = spark.createDataFrame([(k,) for k in range(5)], "node long")
+    found = pagerank(nodes, spark.createDataFrame(links, "src long, dst long, weight double"), tolerance=1e-10).collect()
+    walk = np.full((5, 5), 0.2)
+    for src in (0, 1, 2):
+        walk[src] = 0
+        for a, b, weight in links:
+            if a == src:
+                walk[src, b] = weight / sum(w for s, _, w in links if s == src)
+    expected = np.full(5, 0.2)
+    for _ in range(300):
+        expected = 0.03 + 0.85 * expected @ walk
+    assert np.allclose([r["rank"] for r in sorted(found)], expected, atol=1e-8)
