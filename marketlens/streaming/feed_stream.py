@@ -77,6 +77,16 @@ def package_bucket(buckets: int = PACKAGE_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("package"), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(rows: DataFrame, path: str, order: str, buckets: int = PACKAGE_BUCKETS) -> None:
+    """Write rows partitioned by package bucket, in few files.
+
+    Ranges of (bucket, ``order``) give each task neighbouring buckets, so there are about as many
+    files as buckets and tasks together, and a bucket with a hot package is split over several tasks.
+    """
+    rows = rows.withColumn("bucket", package_bucket(buckets)).repartitionByRange("bucket", order)
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
 def _read(spark: SparkSession, path: str, upto: int | None = None, before: int | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     if upto is not None:
@@ -134,9 +144,7 @@ def compact_current_listings(spark: SparkSession, tables: FeedTables, upto: int
     if last is None:
         return None
     latest = latest_per_package(changes.drop("batch", "bucket"))
-    latest.withColumn("bucket", package_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-        tables.path("current_snapshot", last)
-    )
+    _write_buckets(latest, tables.path("current_snapshot", last), "package")
     return last
 
 
@@ -218,13 +226,11 @@ def _process_batch(tables: FeedTables, history_bucket: str, buckets: int):
         batch = batch.persist()
         try:
             valid = batch.where(is_valid_event()).withColumn("bucket", package_bucket(buckets))
-            valid.write.mode("overwrite").partitionBy("bucket").parquet(tables.path("events", batch_id))
+            _write_buckets(valid, tables.path("events", batch_id), "event_id", buckets)
             batch.where(~is_valid_event()).select(
                 "event_id", "ingested_at", quarantine_reason().alias("reason")
             ).write.mode("overwrite").parquet(tables.path("quarantine", batch_id))
-            latest_per_package(valid).withColumn("bucket", package_bucket(buckets)).write.mode(
-                "overwrite"
-            ).partitionBy("bucket").parquet(tables.path("current_log", batch_id))
+            _write_buckets(latest_per_package(valid), tables.path("current_log", batch_id), "package", buckets)
 
             touched = valid.select("package", "bucket").distinct()
             events = _read(spark, tables.path("events"), upto=batch_id)
