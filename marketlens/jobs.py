@@ -524,12 +524,12 @@ def feed_windowed_counts_with_watermark(spark: SparkSession, data_dir: str) -> D
     return spark.read.parquet(f"{root}/counts")
 
 
-def _feed_batch(name: str):
+def _feed_batch(name: str, *columns: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         from marketlens.sources.tables import listing_feed
         from marketlens.streaming import feed
 
-        events = feed.valid_events(listing_feed(spark, data_dir))
+        events = feed.valid_events(listing_feed(spark, data_dir), *columns)
         return getattr(feed, name)(events)
 
     job.__name__ = name
@@ -537,9 +537,9 @@ def _feed_batch(name: str):
     return job
 
 
-feed_daily_category_counts = _feed_batch("feed_daily_category_counts")
-feed_version_changes = _feed_batch("feed_version_changes")
-feed_late_arrivals = _feed_batch("feed_late_arrivals")
+feed_daily_category_counts = _feed_batch("feed_daily_category_counts", "op", "genres")
+feed_version_changes = _feed_batch("feed_version_changes", "op", "current_ver")
+feed_late_arrivals = _feed_batch("feed_late_arrivals", "ingested_at")
 
 
 def feed_duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -610,7 +610,7 @@ def publish_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 category_rating_drift = _breakdown("category_rating_drift")
-feed_category_moves = _feed_batch("feed_category_moves")
+feed_category_moves = _feed_batch("feed_category_moves", "op", "genres")
 
 
 # Catalogue and market ------------------------------------------------------------------
@@ -641,24 +641,24 @@ def android_version_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(cleaning.kept_listings(raw_listings(spark, data_dir), junk_values(spark, data_dir)))
 
 
-def _catalogue(name: str):
+def _catalogue(name: str, *columns: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         from marketlens.plans import catalogue
         from marketlens.sources.tables import listing_feed
         from marketlens.streaming.feed import valid_events
 
-        return getattr(catalogue, name)(valid_events(listing_feed(spark, data_dir)))
+        return getattr(catalogue, name)(valid_events(listing_feed(spark, data_dir), *columns))
 
     job.__name__ = name
     job.__doc__ = f"Run ``catalogue.{name}`` over the distinct valid feed events."
     return job
 
 
-live_catalogue_by_day = _catalogue("live_catalogue_by_day")
-store_survival_per_category = _catalogue("store_survival_per_category")
+live_catalogue_by_day = _catalogue("live_catalogue_by_day", "op", "genres", "installs")
+store_survival_per_category = _catalogue("store_survival_per_category", "op", "genres")
 catalogue_changes_between_dates = _catalogue("catalogue_changes_between_dates")
-daily_top_charts = _catalogue("daily_top_charts")
-release_rating_effect = _catalogue("release_rating_effect")
+daily_top_charts = _catalogue("daily_top_charts", "op", "genres", "installs", "reviews")
+release_rating_effect = _catalogue("release_rating_effect", "op", "current_ver", "rating")
 
 
 def unified_app_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,15 @@ def utc_date(c: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per event id.
+def distinct_events(feed: DataFrame, *columns: str) -> DataFrame:
+    """One row per event id, with all columns or with the id and ``columns``.
 
-    A redelivery repeats the whole row, so whole-row ``distinct`` keeps one
-    row per event id; it plans as a hash aggregate with map-side combining.
+    A redelivery repeats the whole row, so ``distinct`` keeps one row per
+    event id; it plans as a hash aggregate with map-side combining.  Spark
+    can't drop columns that a ``distinct`` compares, so a report that names
+    its columns reads and shuffles only these.
     """
-    return feed.distinct()
+    return (feed.select("event_id", *columns) if columns else feed).distinct()
 
 
 def is_valid_event() -> F.Column:
@@ -34,9 +36,13 @@ def is_valid_event() -> F.Column:
     return F.col("package").isNotNull() & F.col("captured_at").isNotNull()
 
 
-def valid_events(feed: DataFrame) -> DataFrame:
-    """Distinct events that carry both a package and a capture time."""
-    return distinct_events(feed).where(is_valid_event())
+def valid_events(feed: DataFrame, *columns: str) -> DataFrame:
+    """Distinct events that carry both a package and a capture time.
+
+    With ``columns``, these are returned beside the event id, package and
+    capture time; else all are.
+    """
+    return distinct_events(feed, *(["package", "captured_at", *columns] if columns else [])).where(is_valid_event())
 
 
 def quarantine_reason() -> F.Column:
@@ -48,7 +54,7 @@ def quarantine_reason() -> F.Column:
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Distinct events without a package or capture time, with the reason."""
-    events = distinct_events(feed).where(~is_valid_event())
+    events = distinct_events(feed, "package", "captured_at", "ingested_at").where(~is_valid_event())
     return events.select("event_id", "ingested_at", quarantine_reason().alias("reason"))
 
 
