@@ -4,6 +4,8 @@ Iterative jobs cut their lineage with ``checkpoint()`` (the session's shared
 checkpoint folder), so a lost executor recomputes at most one round and the
 plan does not grow with the number of rounds.  The only values that reach the
 driver are per-round scalars (how many labels changed, how far ranks moved).
+Tables of names and labels are joined with ``merge`` hints: Spark takes them for
+small by the size of compressed files and would broadcast them from the driver.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def one_edit_links(keys: DataFrame, key: str = "key", min_length: int = 8) -> Da
     shorter = eligible.select(F.col(key).alias("dst"))
     insertion = (
         variants.select(F.col(key).alias("src"), "variant")
-        .join(shorter, F.col("variant") == F.col("dst"))
+        .join(shorter.hint("merge"), F.col("variant") == F.col("dst"))
         .select("src", "dst")
     )
     return substitution.unionByName(insertion).distinct()
@@ -77,17 +79,17 @@ def connected_components(
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     while True:
-        offered = both.join(labels, both["src"] == labels["id"]).select(
+        offered = both.join(labels.hint("merge"), both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label")
         )
         merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         hop = merged.select(F.col("id").alias("_to"), F.col("label").alias("_label"))
-        jumped = merged.join(hop, merged["label"] == hop["_to"], "left").select(
+        jumped = merged.join(hop.hint("merge"), merged["label"] == hop["_to"], "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_label"), F.col("label"))).alias("label")
         )
         jumped = jumped.checkpoint()
         changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
+            jumped.join(labels.withColumnRenamed("label", "_old").hint("merge"), "id")
             .where(F.col("label") != F.col("_old"))
             .count()
         )

@@ -21,7 +21,8 @@ def app_name_clusters(raw: DataFrame, min_length: int = 8) -> DataFrame:
     keys = keyed.select(F.col("name_key").alias("key")).distinct()
     links = one_edit_links(keys, "key", min_length)
     labels = connected_components(keys.select(F.col("key").alias("id")), links)
-    return keyed.join(labels, keyed["name_key"] == labels["id"], "left").select(
+    # The labels grow with the names, so they are never broadcast.
+    return keyed.join(labels.hint("merge"), keyed["name_key"] == labels["id"], "left").select(
         "app", "name_key", F.coalesce(F.col("label"), F.col("name_key")).alias("cluster")
     )
 

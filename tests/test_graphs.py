@@ -126,3 +126,10 @@ def test_pagerank_of_a_directed_graph_with_a_dead_end(spark):
     for _ in range(300):
         expected = 0.03 + 0.85 * expected @ walk
     assert np.allclose([r["rank"] for r in sorted(found)], expected, atol=1e-8)
+
+
+def test_names_are_not_broadcast(spark):
+    """Names look small as compressed files, so only the plan tells whether the driver has to hold them."""
+    keys = spark.createDataFrame([("abcdefgh",), ("abcdefgx",), ("abcdefghi",)], "key string").checkpoint()
+    plan = one_edit_links(keys, "key")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
