@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import name_key
 from marketlens.operators.ranking import ratio, with_running_total
 from marketlens.operators.shares import reach_shares, value_range
+from marketlens.session import checkpoint_root
 
 # A word of an app name: letters, combining marks and decimal digits.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
@@ -174,14 +175,26 @@ def field_rank_correlations(apps: DataFrame) -> DataFrame:
     rating = F.when(F.col("rating").between(1, 5), F.col("rating"))
     fields = {c: rating if c == "rating" else F.col(c) for c in COMPARED_FIELDS}
     # Whole part and rest: one type that holds all fields without rounding large counts.
-    values = {c: F.when(v.isNotNull(), F.struct(F.floor(v).cast("bigint").alias("whole"), (v - F.floor(v)).cast("double").alias("rest"))) for c, v in fields.items()}
+    values = apps.select(
+        *[F.floor(v).cast("bigint").alias(c) for c, v in fields.items()],
+        *[(v - F.floor(v)).cast("double").alias(f"{c}_rest") for c, v in fields.items()],
+    )
     names = list(combinations(COMPARED_FIELDS, 2))
-    pairs = F.array(*[F.struct(F.lit(k).alias("pair"), values[a].alias("a"), values[b].alias("b")) for k, (a, b) in enumerate(names)])
-    counts = apps.select(F.inline(pairs)).where("a IS NOT NULL AND b IS NOT NULL").groupBy("pair", "a", "b").agg(F.count("*").alias("n"))
+    pairs = F.array(
+        *[
+            F.struct(F.lit(k).alias("pair"), F.col(a).alias("a"), F.col(f"{a}_rest").alias("a_rest"), F.col(b).alias("b"), F.col(f"{b}_rest").alias("b_rest"))
+            for k, (a, b) in enumerate(names)
+        ]
+    )
+    counts = values.select(F.inline(pairs)).where("a IS NOT NULL AND b IS NOT NULL").groupBy("pair", "a", "a_rest", "b", "b_rest").agg(F.count("*").alias("n"))
+    # Both ranks and their products start from these counts, the only step that reads all listings.
+    checkpoint_root(apps.sparkSession)
+    counts = counts.persist()
 
     def ranks(side: str) -> DataFrame:
         """Each value's mean rank, less the mean of all ranks."""
-        single = counts.groupBy("pair", side).agg(F.sum("n").alias("same")).withColumn("range", value_range(F.col(side)["whole"]))
+        value = [side, f"{side}_rest"]
+        single = counts.groupBy("pair", *value).agg(F.sum("n").alias("same")).withColumn("range", value_range(F.col(side)))
         earlier = Window.partitionBy("pair").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
         ranges = single.groupBy("pair", "range").agg(F.sum("same").alias("size")).select(
             "pair",
@@ -189,13 +202,16 @@ def field_rank_correlations(apps: DataFrame) -> DataFrame:
             F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("below"),
             F.sum("size").over(Window.partitionBy("pair")).alias("all"),
         )
-        inside = F.sum("same").over(Window.partitionBy("pair", "range").orderBy(side))
+        inside = F.sum("same").over(Window.partitionBy("pair", "range").orderBy(*value))
         rank = F.col("below") + F.col("inside") - (F.col("same") - 1) / 2 - (F.col("all") + 1) / 2
-        return single.withColumn("inside", inside).join(ranges, ["pair", "range"]).select("pair", side, rank.alias(f"rank_{side}"))
+        return single.withColumn("inside", inside).join(ranges, ["pair", "range"]).select("pair", *value, rank.alias(f"rank_{side}"))
 
-    ranked = counts.join(ranks("a"), ["pair", "a"]).join(ranks("b"), ["pair", "b"])
+    ranked = counts.join(ranks("a"), ["pair", "a", "a_rest"]).join(ranks("b"), ["pair", "b", "b_rest"])
     a, b, n = F.col("rank_a"), F.col("rank_b"), F.col("n")
     spread = F.sqrt(F.sum(n * a * a)) * F.sqrt(F.sum(n * b * b))
     found = ranked.groupBy("pair").agg(F.sum("n").alias("rows"), F.try_divide(F.sum(n * a * b), spread).alias("correlation"))
     listed = apps.sparkSession.createDataFrame([(k, *pair) for k, pair in enumerate(names)], "pair int, column_a string, column_b string")
-    return listed.join(found, "pair", "left").select("column_a", "column_b", F.coalesce("rows", F.lit(0)).alias("rows"), "correlation")
+    try:
+        return listed.join(found, "pair", "left").select("column_a", "column_b", F.coalesce("rows", F.lit(0)).alias("rows"), "correlation").checkpoint()
+    finally:
+        counts.unpersist()
