@@ -43,6 +43,8 @@ def test_stream_in_batches_with_restart(spark, data_root, scratch_dir):
         feed_stream(spark, f"{scratch_dir}/landing", max_files_per_trigger=2), tables, checkpoint
     )
     again.awaitTermination()
+    # Copies are found in the landed tables, not in state that grows with the feed.
+    assert again.lastProgress["stateOperators"] == []
     events = batch.valid_events(feed)
     landed = read_events(spark, tables)
     assert landed.groupBy("event_id").count().where("count > 1").count() == 0
