@@ -141,3 +141,13 @@ def test_compaction_between_runs(spark, data_root, scratch_dir):
     events = batch.valid_events(feed)
     assert same(read_current_listings(spark, tables), batch.current_listings(events))
     assert same(read_live_report(spark, tables), batch.live_installs_per_category(batch.current_listings(events)))
+
+
+def test_batch_tasks_stay_small_enough_to_sort_in_memory(spark):
+    from marketlens.session import adaptive_execution
+
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(name) for name in names]
+    with adaptive_execution(spark):
+        assert [spark.conf.get(name) for name in names] == ["16m", "16m"]
+    assert [spark.conf.get(name) for name in names] == before
