@@ -3,12 +3,17 @@
 Each job splits by update year (2018 and later is the test set), fits a
 distributed MLlib model on the training rows and reports test error next to
 a simple baseline, as one row.  Features are assembled with MLlib
-transformers (string indexing, one-hot encoding, vector assembly), so rows
-never leave the JVM.
+transformers (string indexing, one-hot encoding, vector assembly).  The
+segments come from k-means over blocks of plain numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -171,13 +176,37 @@ def _fit_paid_model(rows: DataFrame, reg_param: float, max_iter: int) -> DataFra
     )
 
 
+def _lloyd(blocks: RDD, centres: np.ndarray, max_iter: int) -> np.ndarray:
+    """Move centres to the means of their nearest points until none moves.
+
+    A block has one row per feature.  Returns, per centre, the number and the
+    sums of the points nearest to it; ties go to the first centre.
+    """
+
+    def nearest_sums(points: np.ndarray, at: np.ndarray) -> np.ndarray:
+        apart = sum((points[i] - at[:, i : i + 1]) ** 2 for i in range(len(points)))
+        nearest = apart.argmin(axis=0)
+        return np.stack([np.bincount(nearest, w, minlength=len(at)) for w in (None, *points)], axis=1)
+
+    for _ in range(max_iter):
+        sums = blocks.map(lambda points, at=centres: nearest_sums(points, at)).reduce(np.add)
+        filled = sums[:, :1] > 0
+        moved = np.where(filled, sums[:, 1:] / np.where(filled, sums[:, :1], 1), centres)
+        if np.array_equal(moved, centres):
+            return sums
+        centres = moved
+    raise RuntimeError(f"k-means has not reached a fixed point after {max_iter} iterations")
+
+
 def listing_segments_kmeans(apps: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 500) -> DataFrame:
     """Segment listings by installs, reviews, size and price with k-means.
 
     Features are log10(1 + installs), log10(1 + reviews) (NULL as 0),
     log10(1 + size_kb) and price, each standardised by its mean and
-    population deviation.  Lloyd iterations run to a fixed point (tolerance
-    0; an error if ``max_iter`` comes first), and each reported centre is the mean of the rows assigned to it.
+    population deviation.  MLlib picks the first centres (k-means||).  Lloyd
+    iterations over all rows, held as blocks of plain numbers, then run to a
+    fixed point (an error if ``max_iter`` comes first), so each reported
+    centre is the mean of the rows assigned to it.
     """
     raw = apps.select(
         F.log10(F.lit(1.0) + F.col("installs").cast("double")).alias("f1"),
@@ -195,16 +224,23 @@ def listing_segments_kmeans(apps: DataFrame, k: int = 8, seed: int = 7, max_iter
             for c in names
         ]
     )
-    features = VectorAssembler(inputCols=names, outputCol="features").transform(scaled).persist()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.stack([column.to_numpy() for column in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array([points.tobytes()])], ["block"])
+
+    features = VectorAssembler(inputCols=names, outputCol="features").transform(scaled).select("features").persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
-        if model.summary.numIter >= max_iter:
-            raise RuntimeError(f"k-means has not reached a fixed point after {max_iter} iterations")
-        assigned = model.transform(features)
-        result = assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.avg(c).alias(f"c{i + 1}") for i, c in enumerate(names)],
-        )
-        return result.orderBy("cluster").checkpoint()
+        first = KMeans(k=k, seed=seed, maxIter=0, featuresCol="features").fit(features).clusterCenters()
     finally:
         features.unpersist()
+    packed = scaled.mapInArrow(pack, "block binary").rdd
+    blocks = packed.map(lambda row: np.frombuffer(row.block).reshape(len(names), -1))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sums = _lloyd(blocks, np.array(first), max_iter)
+    finally:
+        blocks.unpersist()
+    rows = [(j, int(own[0]), *(own[1:] / own[0]).tolist()) for j, own in enumerate(sums) if own[0] > 0]
+    return apps.sparkSession.createDataFrame(rows, "cluster int, rows long, c1 double, c2 double, c3 double, c4 double")
