@@ -351,11 +351,13 @@ def link_documents(
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     common = common_shingles(texts, words)
-    rows = shingle_sets(texts, words, threshold, common).checkpoint()
+    described = shingle_sets(texts, words, threshold, common)
     key = ["n", "digest", "digest2"]
-    usable = rows.where(F.col("id").isNotNull() & (F.col("n") > 0))
+    usable = described.where(F.col("id").isNotNull() & (F.col("n") > 0))
     first = F.min(F.struct("id", "sketch", "listed")).alias("first")
     sets = usable.groupBy(*key).agg(first, F.count("*").alias("texts")).select(*key, "texts", "first.*").checkpoint()
+    # Sketches and lists take most of the space, so they are stored for the classes only; texts are read again.
+    rows = described.select("id", *key).checkpoint()
     classes = sets.select(*key, "texts", "id")
     links = jaccard_links(texts, sets, words, threshold).distinct().checkpoint()
 

@@ -73,3 +73,23 @@ def test_secrets_of_all_shapes_are_found(spark, prose):
         else:
             assert row["n_spans"] == 0
     assert all(n >= 180 for n in caught.values()), caught
+
+
+def test_copies_are_stored_without_their_shingles(spark):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from marketlens.llm.ngram_jaccard import link_documents
+    from marketlens.session import checkpoint_root
+
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(file.stat().st_size for file in root.rglob("part-*"))
+
+    text = " ".join(f"word{i}" for i in range(300))
+    before = stored()
+    found = link_documents(spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")))
+    assert stored() - before < 1_000_000
+    assert found.where("component_id = 0 and n_equal = 5000").count() == 5_000
