@@ -151,3 +151,35 @@ def test_batch_tasks_stay_small_enough_to_sort_in_memory(spark):
     with adaptive_execution(spark):
         assert [spark.conf.get(name) for name in names] == ["16m", "16m"]
     assert [spark.conf.get(name) for name in names] == before
+
+
+def test_large_batches_are_shuffled_into_more_partitions(spark, scratch_dir, monkeypatch):
+    from marketlens import session
+    from marketlens.streaming import feed_stream as job
+
+    # Made-up observations for the test: 1,000 events of ten packages.
+    events = spark.range(1000).selectExpr(
+        "id AS event_id",
+        "concat('app.example.', id % 10) AS package",
+        "timestamp_seconds(1514764800 + id) AS captured_at",
+        "timestamp_seconds(1514764900 + id) AS ingested_at",
+        "'upsert' AS op",
+    )
+    landing = f"{scratch_dir}/landing"
+    events.where("event_id < 600").coalesce(1).write.parquet(landing)
+    seen, write = [], job._write_buckets
+
+    def spy(rows, *args):
+        seen.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        write(rows, *args)
+
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    monkeypatch.setattr(job, "_write_buckets", spy)
+    tables = FeedTables(f"{scratch_dir}/tables")
+    for _ in range(2):
+        start_feed_ingest(feed_stream(spark, landing), tables, f"{scratch_dir}/checkpoint").awaitTermination()
+        events.where("event_id >= 600").coalesce(1).write.mode("append").parquet(landing)
+    # The second batch also sorts what the first one landed.
+    assert seen == ["30", "30", "50", "50"]
+    assert read_events(spark, tables).count() == 1000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
