@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import listing_feed
@@ -83,8 +85,6 @@ def test_bounded_dedup_state_gives_same_events(spark, data_root, scratch_dir):
 
 
 def test_windowed_counts_drop_late_events(spark, scratch_dir):
-    import datetime as dt
-
     from marketlens.schema import FEED_SCHEMA
     from marketlens.streaming.feed_stream import windowed_counts_with_watermark
 
@@ -183,3 +183,25 @@ def test_large_batches_are_shuffled_into_more_partitions(spark, scratch_dir, mon
     assert seen == ["30", "30", "50", "50"]
     assert read_events(spark, tables).count() == 1000
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_live_report_reads_only_its_own_columns(spark, scratch_dir):
+    from marketlens.schema import FEED_SCHEMA
+    from marketlens.streaming.feed_stream import _report_terms
+
+    at = dt.datetime(2018, 3, 1)
+    # Made-up observations for the test: one package moves to another category, one is removed.
+    rows = [
+        (i, package, at + dt.timedelta(hours=i), at, op, *[None] * 5, installs, *[None] * 3, genres, *[None] * 3)
+        for i, package, op, installs, genres in [
+            (1, "app.example.one", "upsert", "1,000+", "Tools"),
+            (2, "app.example.one", "upsert", "5,000+", "Puzzle"),
+            (3, "app.example.two", "upsert", "10+", "Tools"),
+            (4, "app.example.two", "delete", None, None),
+        ]
+    ]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{scratch_dir}/log")
+    terms = _report_terms(spark.read.parquet(f"{scratch_dir}/log"), 1)
+    assert [tuple(r) for r in terms.collect()] == [("Puzzle", 1, 5000, 1)]
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    assert "installs" in plan and "android_ver" not in plan
